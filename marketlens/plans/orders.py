@@ -81,17 +81,15 @@ def order_value_vs_state_avg(spark: SparkSession, source: str | Tables) -> DataF
     """
     t = as_tables(spark, source)
     values = _order_values(t)
-    states = values.groupBy("customer_state").agg(
+    states = values.groupBy(F.col("customer_state").alias("_state")).agg(
         F.sum("_value").alias("_state_sum"), F.count("_value").alias("_state_n")
     )
-    joined = values.join(states, values["customer_state"].eqNullSafe(states["customer_state"]), "inner").drop(
-        states["customer_state"]
-    )
+    joined = values.join(states, F.col("customer_state").eqNullSafe(F.col("_state")), "inner")
     diff_num = F.col("_value") * F.col("_state_n") - F.col("_state_sum")
     return joined.select(
         "order_id",
         "customer_unique_id",
-        values["customer_state"],
+        "customer_state",
         as_double(F.col("_value")).alias("order_value"),
         mean_half_up(F.col("_state_sum"), F.col("_state_n")).alias("state_avg_order_value"),
         ratio_half_up(diff_num, F.col("_state_n"), 2).alias("diff_from_state_avg"),
