@@ -15,19 +15,29 @@ folder is the shared location a cluster already names for managed tables.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = "run_id string, path string, format string, row_count bigint, committed_at timestamp"
 
 
-def output_root(spark: SparkSession, root: str | None = None) -> str:
+def output_root(spark: SparkSession, root: str | None = None, dataset: str | None = None) -> str:
+    """``root`` when given, else the warehouse folder's ``marketlens`` area,
+    with one subfolder per source dataset so outputs of different datasets
+    never replace one another."""
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlens"
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlens"
+    if dataset is None:
+        return base
+    name = dataset.rstrip("/").rsplit("/", 1)[-1] or "data"
+    digest = hashlib.sha1(dataset.rstrip("/").encode()).hexdigest()[:10]
+    return f"{base}/{name}-{digest}"
 
 
 def _run_id() -> str:
@@ -70,9 +80,14 @@ def commits(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def current(spark: SparkSession, root: str, name: str) -> dict:
     """The latest committed run of ``name`` as a dict (run_id, path, format, row_count)."""
-    log = commits(spark, root, name)
-    # The commit log holds one small row per run.
-    last = log.orderBy(F.col("run_id").desc()).limit(1).collect()
+    try:
+        log = commits(spark, root, name)
+        # The commit log holds one small row per run.
+        last = log.orderBy(F.col("run_id").desc()).limit(1).collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        last = []
     if not last:
         raise FileNotFoundError(f"output '{name}' has no committed run under {root}")
     return last[0].asDict()
