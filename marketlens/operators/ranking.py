@@ -1,15 +1,21 @@
 """Exact global ranking without collapsing the data to one partition.
 
 A window with an ORDER BY but no PARTITION BY (ranks, NTILE, running totals
-over all customers) makes Spark move every row into a single task.  Here the
-rows are range-partitioned on the full sort key instead: Spark samples the
-key to pick balanced boundaries, and because the key ends with a unique
-tie-breaker even a value shared by a third of the rows is split across
-ranges.  Each range is sorted locally; a row's position inside its range is
-read from ``monotonically_increasing_id`` (partition index in the high bits,
-row index in the low 33 bits), and the ranges' sizes give each range its
-offset.  The offset table has one row per range and is the only thing
-broadcast, so no step needs a second shuffle of the data.
+over all customers) makes Spark move every row into a single task, and a
+window partitioned by a hot group (one buyer holding a third of all orders)
+does the same for that group.  Here the total order is cut into buckets of
+bounded size instead:
+
+1. a small sample of the sort keys (the same sampling Spark's own range
+   partitioner does) gives bucket boundaries; the sample is bounded by the
+   bucket count, never by the data;
+2. each row's bucket is a pure function of its key (a binary search over the
+   boundaries, compiled into one expression), so every evaluation of the plan
+   agrees on it, whatever the order in which rows reach a task;
+3. positions inside a bucket come from ``row_number`` over that bucket (a
+   bounded slice of the order, since the key ends with a unique tie-breaker a
+   value shared by many rows still spreads over many buckets), and per-bucket
+   row counts give each bucket its offset.
 
 Order statistics (the rows at a few positions, e.g. a quantile or the
 boundary of a score band) reuse the same machinery and return only those
@@ -23,62 +29,94 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROW_BITS = 33
+# Sampled keys per bucket when choosing boundaries.
+SAMPLE_PER_BUCKET = 40
+SAMPLE_SEED = 1729
 
 
-def _parts(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _indexed(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order`` with ``_part`` and the
-    0-based position ``_local`` inside the partition."""
-    parted = df.repartitionByRange(_parts(df, partitions), *order).sortWithinPartitions(*order)
-    part = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), ROW_BITS)
-    return parted.select("*", part.alias("_part"), local.alias("_local"))
-
-
-def _offsets(indexed: DataFrame, group: str | None, sums: Sequence[str] = ()) -> DataFrame:
-    """One row per (range, group) present: ``_first`` = local position of the
-    group's first row in the range, ``_offset`` = rows of the group in earlier
-    ranges, ``_total`` = rows of the group, and per name in ``sums`` the sum
-    of that column over the group's rows in earlier ranges."""
-    keys = ["_part"] + ([group] if group else [])
-    aggs = [F.count(F.lit(1)).alias("_size"), F.min("_local").alias("_first")]
-    aggs += [F.sum(c).alias(f"_s{c}") for c in sums]
-    sizes = indexed.groupBy(*keys).agg(*aggs)
-    by_group = Window.partitionBy(*([group] if group else [F.lit(0)]))
-    before = by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    cols = [
-        *keys,
-        "_first",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(by_group).alias("_total"),
-    ]
-    cols += [F.sum(f"_s{c}").over(before).alias(f"_o{c}") for c in sums]
-    # One row per range (times groups present in it): bounded by the
-    # partition count for a global order, by partitions x groups otherwise.
-    return F.broadcast(sizes.select(*cols))
+def _key(order: Sequence[Column]) -> Column:
+    return F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
+
+
+def _bucket_of(df: DataFrame, order: Sequence[Column], buckets: int) -> Column:
+    """Expression giving each row's bucket 0..b-1 in the ascending order of ``order``.
+
+    Boundaries are read from a sample of about ``SAMPLE_PER_BUCKET`` keys per
+    bucket; only the sample (bounded by the bucket count) reaches the driver.
+    """
+    if buckets <= 1:
+        return F.lit(0)
+    keyed = df.select(_key(order).alias("_s"))
+    n = keyed.count()
+    if n <= buckets:
+        return F.lit(0)
+    frac = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
+    sample = [r["_s"] for r in keyed.sample(False, frac, SAMPLE_SEED).orderBy("_s").collect()]
+    if len(sample) < 2:
+        return F.lit(0)
+    step = len(sample) / buckets
+    bounds = []
+    for i in range(1, buckets):
+        b = sample[min(len(sample) - 1, int(i * step))]
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    fields = keyed.schema["_s"].dataType.fields
+    key = F.col("_s_key")
+
+    def lit(row) -> Column:
+        return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+
+    def search(lo: int, hi: int) -> Column:
+        # bucket = number of bounds strictly below the key, among bounds[lo:hi]
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > lit(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))
 
 
 def _ranked(
-    df: DataFrame, order: Sequence[Column], group: str | None, partitions: int | None, sums: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[Column],
+    group: str | None,
+    buckets: int | None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
-    full = ([F.col(group).asc_nulls_first()] if group else []) + list(order)
-    indexed = _indexed(df, full, partitions)
-    keys = ["_part"] + ([group] if group else [])
-    offsets = _offsets(indexed, group, sums)
-    cond = [indexed["_part"] == offsets["_part"]]
+    """``df`` with ``_bucket``, ``_rank`` (1-based within group), ``_total`` (rows
+    of the group) and, per name in ``sums``, ``_o<name>`` = its sum over the
+    group's rows in earlier buckets."""
+    full = ([F.col(group)] if group else []) + list(order)
+    bucket = _bucket_of(df, full, _buckets(df, buckets))
+    b = df.withColumn("_s_key", _key(full)).withColumn("_bucket", bucket.cast("int")).drop("_s_key")
+    gkeys = [group] if group else []
+    local = Window.partitionBy("_bucket", *gkeys).orderBy(*order)
+    b = b.withColumn("_local", F.row_number().over(local))
+    aggs = [F.count(F.lit(1)).alias("_size")] + [F.sum(c).alias(f"_s{c}") for c in sums]
+    sizes = b.groupBy("_bucket", *gkeys).agg(*aggs)
+    by_group = Window.partitionBy(*(gkeys or [F.lit(0)]))
+    before = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("_bucket").alias("_ob"),
+        *[F.col(g).alias("_og") for g in gkeys],
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(by_group).alias("_total"),
+        *[F.sum(f"_s{c}").over(before).alias(f"_o{c}") for c in sums],
+    )
+    if not group:
+        # one row per bucket: bounded by the bucket count
+        offsets = F.broadcast(offsets)
+    cond = [F.col("_bucket") == F.col("_ob")]
     if group:
-        cond.append(indexed[group].eqNullSafe(offsets[group]))
-    joined = indexed.join(offsets, cond, "inner")
-    for k in keys:
-        joined = joined.drop(offsets[k])
-    rank = F.col("_local") - F.col("_first") + F.col("_offset") + 1
-    return joined.withColumn("_rank", rank.cast("bigint"))
+        cond.append(F.col(group).eqNullSafe(F.col("_og")))
+    joined = b.join(offsets, cond, "inner").drop("_ob", *(["_og"] if group else []))
+    return joined.withColumn("_rank", (F.col("_local") + F.col("_offset")).cast("bigint"))
 
 
 def global_rank(
@@ -90,14 +128,16 @@ def global_rank(
     partitions: int | None = None,
     group: str | None = None,
 ) -> DataFrame:
-    """Add the 1-based position of each row in the total order ``order``,
-    counted within ``group`` when given.
+    """Add the 1-based position of each row in the ascending order of the key
+    expressions ``order``, counted within ``group`` when given.
 
     ``order`` must be a total order within a group (end it with a unique
-    column).  A group is never sent to one task: a hot group spans as many
-    ranges as its size needs.  With ``count_col`` the number of rows of the
-    group is added to every row.  ``running`` maps output names to columns
-    whose running sum in that order is wanted (this and all earlier rows).
+    column); nulls sort first.  A group is never sent to one task: a hot group
+    spans as many buckets as its size needs.  With ``count_col`` the number of
+    rows of the group is added to every row.  ``running`` maps output names to
+    columns whose running sum in that order is wanted (this and all earlier
+    rows).  ``partitions`` sets the number of buckets (default: the shuffle
+    partition count).
     """
     running = running or {}
     src = df
@@ -108,15 +148,13 @@ def global_rank(
     if count_col:
         out = out.withColumn(count_col, F.col("_total").cast("bigint"))
     if running:
-        # Running sums inside a range follow the local position; a range is one
-        # balanced slice of the order, so this window never holds a hot group.
-        keys = ["_part"] + ([group] if group else [])
-        local = Window.partitionBy(*keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+        keys = ["_bucket"] + ([group] if group else [])
+        upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         for name in running:
             v = f"_v{name}"
             prior = F.coalesce(F.col(f"_o{v}"), F.lit(0).cast(src.schema[v].dataType))
-            out = out.withColumn(name, F.sum(v).over(local) + prior)
-    drop = ["_part", "_local", "_first", "_offset", "_total"] + sums + [f"_o{v}" for v in sums]
+            out = out.withColumn(name, F.sum(v).over(upto) + prior)
+    drop = ["_bucket", "_local", "_offset", "_total"] + sums + [f"_o{v}" for v in sums]
     return out.drop(*drop)
 
 
@@ -133,7 +171,7 @@ def rows_at_positions(
     ``positions(n)`` maps a name to a position expression in terms of the row
     count ``n`` of the group.  The result has one row per (name, position)
     that exists, with columns ``position_name``, ``position``, ``n`` and the
-    input columns.  Only these rows leave the ranged partitions.
+    input columns.  Only these rows leave the ranking.
     """
     ranked = _ranked(df, order, group, partitions)
     n = F.col("_total").cast("bigint")
@@ -179,7 +217,7 @@ def interpolated_quantiles(
     vals = df.where(F.col(value).isNotNull()).select(
         *keep, F.col(value).cast("double").alias("_v"), F.col(tiebreak).alias("_id")
     )
-    order = [F.col("_v").asc(), F.col("_id").asc()]
+    order = [F.col("_v"), F.col("_id")]
 
     def positions(n: Column) -> dict[str, Column]:
         out = {}

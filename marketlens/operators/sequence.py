@@ -24,7 +24,7 @@ def with_previous(
     """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the previous
     row of the same ``group`` in ``order`` (ascending, must be unique within a
     group), null on a group's first row."""
-    sort = [F.col(c).asc() for c in order]
+    sort = [F.col(c) for c in order]
     ranked = global_rank(df, sort, rank_col="_pos", count_col=None, group=group)
     before = ranked.select(
         F.col(group).alias("_g"),

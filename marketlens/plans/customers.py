@@ -36,7 +36,7 @@ def high_value_customers(t: Tables, share: float = 0.8) -> tuple[DataFrame, Data
         F.col("customer_unique_id").alias("_id"),
     )
     picked = rows_at_positions(
-        keyed, [F.col("_k").asc(), F.col("_id").asc()], lambda n: {"thr": F.floor(n * F.lit(share)) + 1}
+        keyed, [F.col("_k"), F.col("_id")], lambda n: {"thr": F.floor(n * F.lit(share)) + 1}
     )
     threshold = picked.agg(F.max(F.when(F.col("_k") >= 0, F.col("_k"))).alias("threshold"))
     hv = attach_row(spend, threshold).where(F.col("total_spent") >= F.col("threshold"))

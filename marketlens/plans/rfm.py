@@ -133,7 +133,7 @@ def _bands(base: DataFrame) -> DataFrame:
         .select(F.col("_e.metric").alias("metric"), F.col("_e.k").alias("k"), "customer_unique_id")
     )
     picked = rows_at_positions(
-        long, [F.col("k").asc(), F.col("customer_unique_id").asc()], _band_positions, group="metric"
+        long, [F.col("k"), F.col("customer_unique_id")], _band_positions, group="metric"
     )
 
     def at(metric: str, name: str, col: str) -> F.Column:
@@ -260,7 +260,7 @@ def nearest_rank_threshold(df: DataFrame, key: F.Column, tiebreak: str, share: f
     in ascending order (ties by ``tiebreak``); null when that position is past n."""
     keyed = df.select(key.alias("_k"), F.col(tiebreak).alias("_id"))
     picked = rows_at_positions(
-        keyed, [F.col("_k").asc(), F.col("_id").asc()], lambda n: {"thr": F.floor(n * F.lit(share)) + 1}
+        keyed, [F.col("_k"), F.col("_id")], lambda n: {"thr": F.floor(n * F.lit(share)) + 1}
     )
     return picked.agg(F.max("_k").alias("_thr"))
 
@@ -306,7 +306,7 @@ def lorenz_curve(spark: SparkSession, source: str | Tables) -> DataFrame:
     total = base.agg(F.sum("_m").alias("_all"))
     ranked = global_rank(
         base.select("customer_unique_id", "_m"),
-        [_sort_keys()["m"].asc(), F.col("customer_unique_id").asc()],
+        [_sort_keys()["m"], F.col("customer_unique_id")],
         rank_col="position",
         running={"_cum": F.coalesce(F.col("_m"), F.lit(0).cast("decimal(28,2)"))},
     )
