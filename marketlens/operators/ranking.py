@@ -32,6 +32,20 @@ from pyspark.sql import functions as F
 # Sampled keys per bucket when choosing boundaries.
 SAMPLE_PER_BUCKET = 40
 SAMPLE_SEED = 1729
+# Inputs up to this many rows are ranked as one bucket: one task sorts them
+# easily, and no sample is taken.
+SINGLE_BUCKET_ROWS = 200_000
+
+
+def _stable(df: DataFrame) -> DataFrame:
+    """``df`` materialized once in the cluster's checkpoint folder, when the
+    session names one, so the count, the sample and the ranking read the same
+    files instead of each re-running the plan that produced them."""
+    try:
+        folder = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a driver-side context (Spark Connect)
+        folder = None
+    return df.checkpoint(eager=True) if folder else df
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -54,7 +68,7 @@ def _bucket_of(df: DataFrame, order: Sequence[Column], buckets: int) -> Column:
         return F.lit(0)
     keyed = df.select(_key(order).alias("_s"))
     n = keyed.count()
-    if n <= buckets:
+    if n <= max(buckets, SINGLE_BUCKET_ROWS):
         return F.lit(0)
     frac = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
     sample = [r["_s"] for r in keyed.sample(False, frac, SAMPLE_SEED).orderBy("_s").collect()]
@@ -92,6 +106,7 @@ def _ranked(
     """``df`` with ``_bucket``, ``_rank`` (1-based within group), ``_total`` (rows
     of the group) and, per name in ``sums``, ``_o<name>`` = its sum over the
     group's rows in earlier buckets."""
+    df = _stable(df)
     full = ([F.col(group)] if group else []) + list(order)
     bucket = _bucket_of(df, full, _buckets(df, buckets))
     b = df.withColumn("_s_key", _key(full)).withColumn("_bucket", bucket.cast("int")).drop("_s_key")

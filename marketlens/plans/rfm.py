@@ -136,38 +136,46 @@ def _bands(base: DataFrame) -> DataFrame:
         long, [F.col("k"), F.col("customer_unique_id")], _band_positions, group="metric"
     )
 
-    def at(metric: str, name: str, col: str) -> F.Column:
-        hit = (F.col("metric") == metric) & (F.col("position_name") == name)
-        return F.max(F.when(hit, F.col(col)))
+    def at(metric: str, name: str, col: str) -> str:
+        return f"max(CASE WHEN metric = '{metric}' AND position_name = '{name}' THEN {col} END)"
 
-    aggs = [F.max(F.when(F.col("metric") == "r", F.col("n"))).alias("n")]
+    # Written as SQL text: one expression per aggregate instead of a chain of
+    # column calls, which keeps planning time flat in the number of bands.
+    aggs = ["max(CASE WHEN metric = 'r' THEN n END) AS n"]
     for m in keys:
         for s in range(1, BANDS):
             for rule in ("q", "e"):
-                aggs.append(at(m, f"{rule}{s}", "k").alias(f"_{m}{rule}{s}_k"))
-                aggs.append(at(m, f"{rule}{s}", "customer_unique_id").alias(f"_{m}{rule}{s}_id"))
+                aggs.append(f"{at(m, f'{rule}{s}', 'k')} AS _{m}{rule}{s}_k")
+                aggs.append(f"{at(m, f'{rule}{s}', 'customer_unique_id')} AS _{m}{rule}{s}_id")
     aggs += [
-        at("mv", "h_lo", "k").cast("double").alias("_h_lo"),
-        at("mv", "h_hi", "k").cast("double").alias("_h_hi"),
-        F.max(F.when(F.col("metric") == "mv", F.lit(HIGH_VALUE_QUANTILE) * (F.col("n") - 1))).alias("_h_pos"),
+        f"CAST({at('mv', 'h_lo', 'k')} AS DOUBLE) AS _h_lo",
+        f"CAST({at('mv', 'h_hi', 'k')} AS DOUBLE) AS _h_hi",
+        f"max(CASE WHEN metric = 'mv' THEN {HIGH_VALUE_QUANTILE} * (n - 1) END) AS _h_pos",
     ]
-    one = picked.agg(*aggs)
+    one = picked.agg(*[F.expr(a) for a in aggs])
     a, b = F.col("_h_lo"), F.col("_h_hi")
     frac = F.col("_h_pos") - F.floor(F.col("_h_pos"))
     q80 = F.when(frac >= 0.5, b - (b - a) * (1 - frac)).otherwise(a + (b - a) * frac)
     return one.withColumn("_q80", q80)
 
 
+# SQL text of the scoring-order key of each metric (see ``_sort_keys``).
+_KEY_SQL = {
+    "r": f"CAST(-recency AS {KEY})",
+    "f": f"CAST(frequency AS {KEY})",
+    "m": f"CAST(coalesce(_m, {MISSING_MONEY}) AS {KEY})",
+}
+
+
 def _band_score(metric: str, rule: str) -> F.Column:
     """1 + number of band ends that the row's (key, id) lies after."""
-    k = _sort_keys()[metric]
-    cid = F.col("customer_unique_id")
-    score = F.lit(1)
-    for s in range(1, BANDS):
-        bk, bid = F.col(f"_{metric}{rule}{s}_k"), F.col(f"_{metric}{rule}{s}_id")
-        after = (k > bk) | ((k == bk) & (cid > bid))
-        score = score + after.cast("int")
-    return score.cast("int")
+    k = _KEY_SQL[metric]
+    terms = [
+        f"CAST(({k} > _{metric}{rule}{s}_k OR ({k} = _{metric}{rule}{s}_k"
+        f" AND customer_unique_id > _{metric}{rule}{s}_id)) AS INT)"
+        for s in range(1, BANDS)
+    ]
+    return F.expr("CAST(1 + " + " + ".join(terms) + " AS INT)")
 
 
 def _scored(t: Tables) -> DataFrame:
