@@ -64,3 +64,22 @@ def sales_lines(t: Tables, timed: bool = False, buyer: bool = True) -> DataFrame
 
 def monthly(df: DataFrame, ts: str = "purchase_ts", name: str = "order_month") -> DataFrame:
     return df.withColumn(name, month_key(ts))
+
+
+def review_scores(t: Tables) -> DataFrame:
+    """(review_id, order_id, review_score) of each review, identical repeated
+    rows counted once.
+
+    Copies are recognised on every column, but the comment texts enter the
+    comparison only as a 64-bit hash, so the shuffle carries a few short
+    columns instead of messages of up to thousands of characters.
+    """
+    texts = F.xxhash64(F.col("review_comment_title"), F.col("review_comment_message")).alias("_texts")
+    keys = ["review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"]
+    return (
+        t.raw("reviews")
+        .select(*keys, texts)
+        .dropDuplicates(keys + ["_texts"])
+        .select("review_id", "order_id", "review_score")
+    )
+

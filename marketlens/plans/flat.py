@@ -20,7 +20,7 @@ from marketlens.functions.money import cents
 from marketlens.functions.regions import flat_region
 from marketlens.functions.times import days_floor, parse_time
 from marketlens.plans.cohorts import customer_cohorts
-from marketlens.plans.common import orders
+from marketlens.plans.common import orders, review_scores
 from marketlens.plans.rfm import rfm_segments
 from marketlens.sources.schemas import FLAT_COLUMNS, FLAT_EXPORT
 from marketlens.sources.tables import Tables, as_tables
@@ -47,7 +47,7 @@ def order_payments(t: Tables) -> DataFrame:
 
 def order_reviews(t: Tables) -> DataFrame:
     """order_id -> mean review score over the order's distinct reviews."""
-    return t.reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
+    return review_scores(t).groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
 def flat_lines(t: Tables) -> DataFrame:

@@ -92,7 +92,10 @@ class Tables:
         """
         from marketlens.operators.joins import broadcast_if_small
 
-        return broadcast_if_small(self.clean("category_names"), max_rows=10_000)
+        if "_category_names" not in self._raw:
+            # the size check runs once per Tables, not once per use
+            self._raw["_category_names"] = broadcast_if_small(self.clean("category_names"), max_rows=10_000)
+        return self._raw["_category_names"]
 
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
