@@ -2,7 +2,7 @@
 
 ``lag`` over ``Window.partitionBy(group)`` sends a whole group to one task;
 when one customer holds a large share of all orders that task holds it all.
-Here rows are ranked within their group with the range-partitioned
+Here rows are ranked within their group with the bucketed
 ``global_rank`` (a hot group spans many ranges) and each row is joined to the
 row ranked just before it on (group, position); the positions spread a hot
 group over all join tasks.

@@ -9,7 +9,7 @@ Distinct counts per group run as Spark's two-level distinct aggregate: rows
 are first reduced to one per (group, id) before the group key is shuffled, so
 a state or category holding a third of all rows is pre-aggregated map-side.
 Top-k lists use ``orderBy().limit()``, which Spark plans as a per-partition
-top-k merged on the driver side of one small task.
+top-k whose small partial results are merged in one task.
 """
 
 from __future__ import annotations
@@ -140,13 +140,15 @@ def _delivery_values(flat: DataFrame) -> DataFrame:
 def delivery_distribution(spark: SparkSession, source) -> DataFrame:
     """Count, mean, interpolated median and 95th percentile of delivery days in (0, 60).
 
-    The quantiles come from a range-partitioned ranking of the values, so they
+    The quantiles come from a bucketed distributed ranking of the values, so they
     are exact without gathering the values in one task.
     """
     flat = flat_rows(spark, source)
-    vals = _delivery_values(flat).select(
-        "delivery_days", F.monotonically_increasing_id().alias("_row")
-    )
+    # Ties are broken by a hash of the whole row: deterministic, so a
+    # recomputed partition ranks its rows the same way, and rows sharing a
+    # hash are identical, so their order cannot change a quantile.
+    kept = _delivery_values(flat)
+    vals = kept.select("delivery_days", F.xxhash64(*kept.columns).alias("_row"))
     moments = vals.agg(
         F.count(F.lit(1)).alias("count"), F.avg(F.col("delivery_days").cast("double")).alias("mean")
     )

@@ -1,7 +1,7 @@
 """Recency / frequency / monetary scoring, segments and revenue concentration.
 
 Scores come from each customer's position in three total orders.  Positions
-are computed with ``global_rank`` (range partitioning on the sort key), so
+are computed with ``global_rank`` (bounded buckets of the sort order), so
 scoring millions of customers never funnels them through one task, and the
 quantiles (interpolated 0.80 threshold, quartiles) are read from the same
 positions instead of a separate sort.
@@ -119,7 +119,7 @@ def _bands(base: DataFrame) -> DataFrame:
     score band, the customer count ``n`` and the interpolated 0.80 quantile
     ``_q80`` of the non-missing monetary values.
 
-    All metrics are ranked in one range-partitioned pass over a long form
+    All metrics are ranked in one bucketed pass over a long form
     (customer, metric, key); only the few boundary rows come out of it.
     """
     keys = _sort_keys()
@@ -306,7 +306,7 @@ def pareto_share_interpolated(spark: SparkSession, source: str | Tables) -> Data
 def lorenz_curve(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Cumulative % of customers against cumulative % of revenue, ascending monetary.
 
-    One row per customer: the running revenue comes from the range-partitioned
+    One row per customer: the running revenue comes from the bucketed
     ``global_rank``, never from a window over all customers in one task.
     """
     t = as_tables(spark, source)
