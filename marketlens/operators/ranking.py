@@ -48,10 +48,15 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True) if folder else df
 
 
+# Upper bound on buckets: it bounds the boundary sample kept on the driver
+# (SAMPLE_PER_BUCKET keys each) and the size of the bucket expression.
+MAX_BUCKETS = 1024
+
+
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(buckets, MAX_BUCKETS)
+    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
 
 
 def _key(order: Sequence[Column]) -> Column:
