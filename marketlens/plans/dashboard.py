@@ -453,3 +453,14 @@ def category_delivery_vs_review(spark: SparkSession, source) -> DataFrame:
         F.avg("review_score").alias("avg_review_score"),
         as_double(_revenue()).alias("revenue"),
     )
+
+
+def segment_delivery_scatter(spark: SparkSession, source) -> DataFrame:
+    """Per segment: mean delivery days against revenue, the points of the
+    segment delivery chart."""
+    flat = flat_rows(spark, source)
+    return flat.groupBy("rfm_segment").agg(
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        as_double(_revenue()).alias("revenue"),
+        F.count_distinct("customer_id").alias("customers"),
+    )

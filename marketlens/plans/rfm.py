@@ -385,3 +385,9 @@ def top_high_value(spark: SparkSession, source: str | Tables, k: int = 50) -> Da
     )
 
 
+
+
+def rfm_scatter_points(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Recency, monetary value and segment of every scored customer: the points
+    of the recency-against-spend chart, one row per customer."""
+    return rfm_segments(spark, source).select("customer_unique_id", "recency", "monetary", "rfm_segment")

@@ -116,3 +116,12 @@ def test_executive_kpis(spark, flat):
     y17 = pdf.loc[pdf["order_year"] == 2017, "total_item_value"].sum()
     y18 = pdf.loc[pdf["order_year"] == 2018, "total_item_value"].sum()
     assert _close(row["yoy_total_growth_pct"], round(100 * (y18 - y17) / y17, 1), tol=1e-3)
+
+
+def test_segment_delivery_scatter(spark, flat):
+    sdf, pdf = flat
+    got = {r["rfm_segment"]: r for r in dashboard.segment_delivery_scatter(spark, sdf).collect()}
+    for key, g in pdf.groupby("rfm_segment"):
+        assert _close(got[key]["revenue"], g["total_item_value"].sum())
+        assert _close(got[key]["avg_delivery_days"], g["delivery_days"].mean())
+        assert got[key]["customers"] == g["customer_id"].nunique()
