@@ -46,6 +46,18 @@ def stream_key(source: str) -> str:
     return f"{name}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:10]}"
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the path's own file system
+    (local, HDFS or object store) through the session's Hadoop configuration."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+    except Exception:  # sessions without a driver-side JVM (Spark Connect)
+        return os.path.isfile(path)
+
+
 def table_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw table ``name`` of dataset folder ``source`` as a stream.
 
@@ -58,7 +70,7 @@ def table_stream(spark: SparkSession, source: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
     return reader.parquet(path)
 
