@@ -1,28 +1,27 @@
-"""Results kept current from streamed input.
-
-Each function lands whatever has arrived on its input streams (see
-``landing``) and evaluates its analysis over all landed rows.  Late rows are
-simply more landed rows: an order line that arrives before its order counts
-once the order lands, a payment or review arriving after its line changes
-that line's reporting row on the next evaluation, and repeated copies are
-removed by the same keyed de-duplication the batch analyses use.  The result
-after all input has landed is therefore the batch result over the full
-tables.
+"""Reporting rows kept current from streamed input.
+
+The order-line reporting rows combine eight tables with left joins: a payment
+or review that arrives after its line must revise that line's row, which an
+append-only stream cannot do.  So the input streams are landed exactly once
+(see ``landing``) and the rows are evaluated over all landed rows.  The sales
+views that only ever add to their totals are maintained incrementally
+instead (see ``incremental``).
+
+Late rows are simply more landed rows: a line that arrives before its order
+appears once the order lands, a payment or review arriving after its line
+changes that line's row on the next evaluation, and repeated copies are
+removed by the same keyed de-duplication the batch analyses use.  After all
+input has landed the rows equal the batch rows over the full tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.functions.money import as_double
-from marketlens.plans.common import sales_lines
 from marketlens.plans.flat import flat_lines
-from marketlens.plans.kpis import monthly_revenue_trend
 from marketlens.sources.outputs import output_root, publish, read_current
 from marketlens.streaming.landing import stream_key, land_tables
 
-SALES_TABLES = ("purchases", "buyers", "order_lines")
 FLAT_TABLES = ("purchases", "buyers", "order_lines", "products", "payments", "reviews", "sellers", "category_names")
 STREAM_FLAT_COLUMNS = [
     "order_id",
@@ -43,27 +42,6 @@ STREAM_FLAT_COLUMNS = [
 ]
 
 
-def stream_monthly_revenue(
-    spark: SparkSession, source: str, landing: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
-    """Monthly orders and revenue over every purchase and line streamed in so far."""
-    t = land_tables(spark, source, SALES_TABLES, landing, checkpoint)
-    return monthly_revenue_trend(spark, t)
-
-
-def stream_daily_kpis(
-    spark: SparkSession, source: str, landing: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
-    """Per purchase day: valid orders with lines, their customers and revenue."""
-    t = land_tables(spark, source, SALES_TABLES, landing, checkpoint)
-    lines = sales_lines(t, timed=True)
-    return lines.groupBy(F.to_date("purchase_ts").alias("day")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_unique_id").alias("customers"),
-        as_double(F.sum("revenue")).alias("revenue"),
-    )
-
-
 def stream_flat_enrichment(
     spark: SparkSession,
     source: str,

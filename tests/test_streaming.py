@@ -1,42 +1,36 @@
-"""Streamed views: late files, reruns without new input, equality with batch."""
+"""Streamed reporting rows: late payments and reviews revise rows, restarts add nothing."""
 
 import os
 
 import pyarrow.parquet as pq
 
-from marketlens.plans.kpis import monthly_revenue_trend
-from marketlens.streaming.views import stream_daily_kpis, stream_monthly_revenue
 from helpers import assert_same_rows
+from marketlens.plans.flat import flat_lines
+from marketlens.sources.tables import Tables
+from marketlens.streaming.views import FLAT_TABLES, STREAM_FLAT_COLUMNS, stream_flat_enrichment
 
-
-def _split_copy(source: str, target: str, late_share: int = 3) -> dict:
-    """Copy purchases, buyers and order lines into folders of files, holding
-    back every ``late_share``-th row of each as a later file."""
-    held = {}
-    for name in ("purchases", "buyers", "order_lines"):
-        table = pq.read_table(f"{source}/{name}.parquet")
-        os.makedirs(f"{target}/{name}.parquet")
-        keep = [i for i in range(table.num_rows) if i % late_share]
-        late = [i for i in range(table.num_rows) if not i % late_share]
-        pq.write_table(table.take(keep), f"{target}/{name}.parquet/part-0.parquet")
-        held[name] = table.take(late)
-    return held
+LATE = ("order_lines", "payments", "reviews")
 
 
-def test_late_rows_and_restart(spark, data_dir, scratch):
+def test_late_payments_and_reviews_revise_rows(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
-    dataset = f"{scratch}/stream-source"
-    landing, checkpoint = f"{scratch}/stream-landing", f"{scratch}/stream-checkpoints"
-    held = _split_copy(source, dataset)
-    early = stream_monthly_revenue(spark, dataset, landing, checkpoint).toPandas()
-    assert len(early) > 0
+    dataset = f"{scratch}/flat-stream-source"
+    landing, checkpoint = f"{scratch}/flat-landing", f"{scratch}/flat-checkpoints"
+    root = f"{scratch}/flat-stream-out"
+    held = {}
+    for name in FLAT_TABLES:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        os.makedirs(f"{dataset}/{name}.parquet")
+        keep = [i for i in range(table.num_rows) if name not in LATE or i % 2]
+        pq.write_table(table.take(keep), f"{dataset}/{name}.parquet/part-0.parquet")
+        if name in LATE:
+            held[name] = table.take([i for i in range(table.num_rows) if not i % 2])
+    early = stream_flat_enrichment(spark, dataset, landing, checkpoint, root).toPandas()
     for name, table in held.items():
         pq.write_table(table, f"{dataset}/{name}.parquet/part-1.parquet")
-    final = stream_monthly_revenue(spark, dataset, landing, checkpoint).toPandas()
-    batch = monthly_revenue_trend(spark, source).toPandas()
-    assert_same_rows(final, batch)
-    # A restart with no new input counts nothing twice.
-    again = stream_monthly_revenue(spark, dataset, landing, checkpoint).toPandas()
-    assert_same_rows(again, batch)
-    daily = stream_daily_kpis(spark, dataset, landing, checkpoint).toPandas()
-    assert abs(daily["revenue"].sum() - batch["monthly_revenue"].sum()) < 0.05
+    final = stream_flat_enrichment(spark, dataset, landing, checkpoint, root).toPandas()
+    expected = flat_lines(Tables(spark, source)).select(*STREAM_FLAT_COLUMNS).toPandas()
+    assert len(early) < len(final)
+    assert_same_rows(final, expected)
+    again = stream_flat_enrichment(spark, dataset, landing, checkpoint, root).toPandas()
+    assert_same_rows(again, expected)
