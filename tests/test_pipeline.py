@@ -18,7 +18,8 @@ def test_refresh_and_rerun_after_stop(spark, data_dir, scratch):
     first = {r["output_name"]: r["row_count"] for r in pipeline.refresh_all_outputs(spark, source, root).collect()}
     assert first["rfm_segments"] == rfm_segments(spark, source).count()
     # A run stopped after writing data but before its commit leaves files
-    # that readers must never see.
+    # that readers must never see; this stray run and its content are made up
+    # for the test.
     stray = f"{root}/flat_export/data/run=99999999T999999999999-stopped"
     os.makedirs(stray)
     with open(f"{stray}/part-00000.csv", "w") as fh:

@@ -18,6 +18,7 @@ def many_buckets(monkeypatch):
 
 
 def _rows(n=600, seed=7):
+    """Rows made up for the test."""
     rnd = random.Random(seed)
     out = []
     for i in range(n):
