@@ -1,9 +1,10 @@
 """Access to the raw tables of one dataset folder.
 
 ``Tables`` reads each table with its declared schema and hands out
-deduplicated frames.  Copies are removed with a keyed ``dropDuplicates``:
-Spark combines copies map-side before the shuffle, so even a group of copies
-holding a large share of the table never lands whole on one task.
+deduplicated frames.  Keyed tables are hash-partitioned on their leading key
+(an order or a per-order buyer record, a handful of rows each) and copies are
+removed with a keyed ``dropDuplicates`` within those partitions; the
+following joins and aggregates on the same key reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -49,7 +50,14 @@ class Tables:
         if name in UNIQUE_TABLES:
             return df
         keys = COPY_KEYS.get(name)
-        return df.dropDuplicates(keys) if keys else df.distinct()
+        if not keys:
+            return df.distinct()
+        # Hash-partition on the leading key only: that both groups the copies
+        # for the de-duplication and is the partitioning the next join or
+        # aggregate on that key needs, so the table is shuffled once instead
+        # of twice.  Copies are rare, so nothing is lost by not combining
+        # them before the shuffle.
+        return df.repartition(keys[0]).dropDuplicates(keys)
 
     # Shorthands for the deduplicated tables.
     @property
