@@ -3,8 +3,8 @@
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame
-from marketlens.plans import dashboard, kpis, orders, rfm
-from marketlens.plans.cohorts import cohort_period_counts
+from marketlens.plans import dashboard, growth, kpis, orders, rfm
+from marketlens.plans.cohorts import cohort_period_counts, cohort_retention_rates
 from marketlens.plans.reference_sql import reference_sql
 
 PLANS = {
@@ -22,6 +22,10 @@ PLANS = {
     "revenue_by_state": dashboard.revenue_by_state,
     "payment_type_split": dashboard.payment_type_split,
     "delivery_days_by_state": dashboard.delivery_days_by_state,
+    "cohort_retention_rates": cohort_retention_rates,
+    "monthly_running_revenue": kpis.monthly_running_revenue,
+    "state_new_customer_yoy": growth.state_new_customer_yoy,
+    "top_products_per_category": orders.top_products_per_category,
 }
 
 
