@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame
-from marketlens.plans import dashboard, growth, kpis, orders, rfm
+from marketlens.plans import customers, dashboard, growth, kpis, orders, rfm
 from marketlens.plans.cohorts import cohort_period_counts, cohort_retention_rates
 from marketlens.plans.reference_sql import reference_sql
 
@@ -26,6 +26,8 @@ PLANS = {
     "monthly_running_revenue": kpis.monthly_running_revenue,
     "state_new_customer_yoy": growth.state_new_customer_yoy,
     "top_products_per_category": orders.top_products_per_category,
+    "category_yoy_growth": growth.category_yoy_growth,
+    "high_value_summary": customers.high_value_summary,
 }
 
 
