@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, simhash
+from marketlens.llm import bpe, simhash, toxicity
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -28,3 +28,18 @@ def token_digests(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_column(spark, "ids", path), 256).alias("decoded_sha256"),
     )
+
+
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether the checksum of an id falls into one of `folds` equal parts."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity of every document by a model that has not seen the labels of the held-out third."""
+    documents = table(spark, source, "documents").select("doc_id", "text")
+    labels = table(spark, source, "labels").where(~in_fold("doc_id", 3, 1)).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.join(labels, "doc_id"))
+    return model.score(documents).select(
+        "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
