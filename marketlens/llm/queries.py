@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, simhash, toxicity
+from marketlens.llm import bpe, line_dedup, mixing, quality, simhash, toxicity, url_filter
+from marketlens.llm.stored import stored
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -43,3 +44,33 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return model.score(documents).select(
         "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Quality of every document by a model that has not seen the labels of the held-out fifth."""
+    documents = table(spark, source, "documents").select("doc_id", quality.statistics_column("text").alias("statistics"))
+    documents = stored(documents)
+    labels = table(spark, source, "labels").where(~in_fold("doc_id", 5, 0)).select("doc_id", "quality")
+    model = quality.fit_quality(documents.join(labels, "doc_id"))
+    return documents.select(
+        "doc_id", in_fold("doc_id", 5, 0).alias("held_out"), model.score_column("statistics").alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
+    """Documents after removal of the lines that many sources share."""
+    return line_dedup.drop_widespread_lines(table(spark, source, "documents"))
+
+
+def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The order in which a mixture of all sources reads the documents: block by block, by place within a block."""
+    return mixing.mix_sources(table(spark, source, "documents")).select("doc_id", "source", "block", "place")
+
+
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the site rules allow or block each page."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(table(spark, source, "pages").select("page_id", "url"), rules).drop("url")

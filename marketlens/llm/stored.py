@@ -1,10 +1,13 @@
-"""Intermediate results that outlive lost executors."""
+"""Intermediate results that outlive lost executors, and joins with small ones."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 50_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,3 +20,8 @@ def stored(df: DataFrame) -> DataFrame:
     if context._jsc.sc().getCheckpointDir().isEmpty():
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
+
+
+def hint_small(df: DataFrame, rows: int) -> DataFrame:
+    """`df`, whose row count is known, marked for a broadcast join if it is small enough for one."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
