@@ -47,7 +47,8 @@ def drop_widespread_lines(documents: DataFrame, site: str = "source", min_sites:
     """`documents` without repeated boilerplate in the column `text`; all rows and other columns stay."""
     lines = stored(line_table(documents, site))
     cut = lines.join(widespread_lines(lines, min_sites), "line").where(F.col("doc_id") != F.col("first"))
-    cut = cut.groupBy("doc_id").agg(F.collect_set("line").alias("cut_lines"))
-    kept = f"array_join(filter(split(text, '\\n'), line -> NOT array_contains(cut_lines, {LINE_HASH})), '\\n')"
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.expr(kept))
+    name = "cut_lines" + "_" * max((len(c) for c in documents.columns), default=0)  # longer than any column's name
+    cut = cut.groupBy("doc_id").agg(F.collect_set("line").alias(name))
+    kept = f"array_join(filter(split(text, '\n'), line -> NOT array_contains({name}, {LINE_HASH})), '\n')"
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(F.expr(kept))
     return documents.join(cut, "doc_id", "left").withColumn("text", text).select(documents.columns)

@@ -88,7 +88,7 @@ def last_places(sizes: DataFrame, seed: int) -> DataFrame:
 def mix_sources(
     documents: DataFrame, source: str = "source", max_repeats: float = MAX_REPEATS, target_entropy: float | None = None, seed: int = 0
 ) -> DataFrame:
-    """Rows of `documents` as often as the mixture reads them, with `block`, from 0, and `place`, the order within a block."""
+    """Each row of `documents`, as the struct `document`, as often as the mixture reads it, with `block`, from 0, and `place` in the block."""
     key = F.struct(F.col(source).alias("source")).alias("mix_key")
     sizes = stored(documents.select("doc_id", key, token_count().alias("tokens")))
     totals = stored(sizes.groupBy("mix_key").agg(F.sum("tokens").alias("tokens")).coalesce(8))
@@ -96,6 +96,6 @@ def mix_sources(
     repeats = mixture_repeats(totals, max_repeats, target_entropy)
     plan = hint_small(repeats.selectExpr("mix_key", "CAST(floor(repeats) AS INT) AS blocks", "(repeats % 1) * tokens AS budget"), count)
     plan = stored(plan.join(last_places(sizes.join(plan, "mix_key"), seed), "mix_key", "left").select("mix_key", "blocks", "cut"))
-    rows = documents.withColumn("mix_key", key).join(hint_small(plan, count), "mix_key")
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", key).join(hint_small(plan, count), "mix_key")
     rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks")))).withColumn("place", place_in(F.col("block"), seed))
-    return rows.where("block < blocks OR place <= cut").select(*(c for c in documents.columns if c not in ("block", "place")), "block", "place")
+    return rows.where("block < blocks OR place <= cut").select("document", "block", "place")

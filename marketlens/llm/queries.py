@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, line_dedup, mixing, quality, simhash, toxicity, url_filter
+from marketlens.llm import bpe, line_dedup, mixing, neighbours, quality, simhash, toxicity, url_filter
 from marketlens.llm.stored import stored
 
 
@@ -64,7 +64,7 @@ def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame
 
 def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
     """The order in which a mixture of all sources reads the documents: block by block, by place within a block."""
-    return mixing.mix_sources(table(spark, source, "documents")).select("doc_id", "source", "block", "place")
+    return mixing.mix_sources(table(spark, source, "documents")).select("document.doc_id", "document.source", "block", "place")
 
 
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -74,3 +74,8 @@ def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Whether the site rules allow or block each page."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(table(spark, source, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest(table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)
