@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 BULK_BYTES = 64
-GROUP_CHARS = 4_000_000
-TREE_CELLS = 1 << 22
+GROUP_CHARS = 1_000_000
+TREE_CELLS = 1 << 19
 
 
 def vocabulary_file(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> str:
@@ -169,7 +170,6 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.merges = Merges(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
 
@@ -195,8 +195,20 @@ class Encoder:
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.packed([text])[0], np.int32).tolist()
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+
+def token_table(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each token, at the place of its id."""
+    tokens = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
+
+
+def decode_lists(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of token ids."""
+    starts = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())]
+    found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), tokens.take(ids.flatten()), mask=ids.is_null())
+    return pc.binary_join(found, b"")
 
 
 _loaded: dict[int, Encoder] = {}
@@ -237,8 +249,8 @@ def decode_column(spark: SparkSession, ids: str | Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(lines.value)
+        tokens = token_table(parse_ranks(lines.value))
         for lists in batches:
-            yield pa.array((None if x is None else encoder.decode(x) for x in lists.to_pylist()), pa.binary())
+            yield decode_lists(lists, tokens)
 
     return decode(ids)
