@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows``.
-
-    Beyond the bound the frame is returned unchanged and Spark chooses the
-    join at run time (adaptive execution still broadcasts it when its
-    measured size is under the broadcast threshold).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row frame (a global aggregate such as a
     total, a snapshot time or a threshold) to every row of ``df``.

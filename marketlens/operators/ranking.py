@@ -6,12 +6,10 @@ window partitioned by a hot group (one buyer holding a third of all orders)
 does the same for that group.  Here the total order is cut into buckets of
 bounded size instead:
 
-1. a small sample of the sort keys (the same sampling Spark's own range
-   partitioner does) gives bucket boundaries; the sample is bounded by the
-   bucket count, never by the data;
-2. each row's bucket is a pure function of its key (a binary search over the
-   boundaries, compiled into one expression), so every evaluation of the plan
-   agrees on it, whatever the order in which rows reach a task;
+1. Spark's range partitioner deals the rows out by their sort key, and the
+   number of the partition a row lands in is its bucket;
+2. that result is written once before anything reads it, because a second
+   partitioning could choose other boundaries;
 3. positions inside a bucket come from ``row_number`` over that bucket (a
    bounded slice of the order, since the key ends with a unique tie-breaker a
    value shared by many rows still spreads over many buckets), and per-bucket
@@ -29,77 +27,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled keys per bucket when choosing boundaries.
-SAMPLE_PER_BUCKET = 40
-SAMPLE_SEED = 1729
-# Inputs up to this many rows are ranked as one bucket: one task sorts them
-# easily, and no sample is taken.
-SINGLE_BUCKET_ROWS = 200_000
-
-
-def _stable(df: DataFrame) -> DataFrame:
-    """``df`` materialized once in the cluster's checkpoint folder, when the
-    session names one, so the count, the sample and the ranking read the same
-    files instead of each re-running the plan that produced them."""
-    try:
-        folder = df.sparkSession.sparkContext.getCheckpointDir()
-    except Exception:  # sessions without a driver-side context (Spark Connect)
-        folder = None
-    return df.checkpoint(eager=True) if folder else df
-
-
-# Upper bound on buckets: it bounds the boundary sample kept on the driver
-# (SAMPLE_PER_BUCKET keys each) and the size of the bucket expression.
-MAX_BUCKETS = 1024
-
-
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return min(buckets, MAX_BUCKETS)
-    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-
-
-def _key(order: Sequence[Column]) -> Column:
-    return F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
-
-
-def _bucket_of(df: DataFrame, order: Sequence[Column], buckets: int) -> Column:
-    """Expression giving each row's bucket 0..b-1 in the ascending order of ``order``.
-
-    Boundaries are read from a sample of about ``SAMPLE_PER_BUCKET`` keys per
-    bucket; only the sample (bounded by the bucket count) reaches the driver.
-    """
-    if buckets <= 1:
-        return F.lit(0)
-    keyed = df.select(_key(order).alias("_s"))
-    n = keyed.count()
-    if n <= max(buckets, SINGLE_BUCKET_ROWS):
-        return F.lit(0)
-    frac = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
-    sample = [r["_s"] for r in keyed.sample(False, frac, SAMPLE_SEED).orderBy("_s").collect()]
-    if len(sample) < 2:
-        return F.lit(0)
-    step = len(sample) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    fields = keyed.schema["_s"].dataType.fields
-    key = F.col("_s_key")
-
-    def lit(row) -> Column:
-        return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-
-    def search(lo: int, hi: int) -> Column:
-        # bucket = number of bounds strictly below the key, among bounds[lo:hi]
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > lit(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
+from marketlens.operators.stored import stored
 
 def _ranked(
     df: DataFrame,
@@ -111,10 +39,9 @@ def _ranked(
     """``df`` with ``_bucket``, ``_rank`` (1-based within group), ``_total`` (rows
     of the group) and, per name in ``sums``, ``_o<name>`` = its sum over the
     group's rows in earlier buckets."""
-    df = _stable(df)
     full = ([F.col(group)] if group else []) + list(order)
-    bucket = _bucket_of(df, full, _buckets(df, buckets))
-    b = df.withColumn("_s_key", _key(full)).withColumn("_bucket", bucket.cast("int")).drop("_s_key")
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = stored(df.repartitionByRange(buckets, *full).withColumn("_bucket", F.spark_partition_id()))
     gkeys = [group] if group else []
     local = Window.partitionBy("_bucket", *gkeys).orderBy(*order)
     b = b.withColumn("_local", F.row_number().over(local))
@@ -130,7 +57,7 @@ def _ranked(
         *[F.sum(f"_s{c}").over(before).alias(f"_o{c}") for c in sums],
     )
     if not group:
-        # one row per bucket: bounded by the bucket count
+        # one row per bucket, of which there are as many as shuffle partitions
         offsets = F.broadcast(offsets)
     cond = [F.col("_bucket") == F.col("_ob")]
     if group:
@@ -213,11 +140,6 @@ def rows_at_positions(
     )
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """One-row frame with the row count ``n``."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-
-
 def interpolated_quantiles(
     df: DataFrame,
     value: str,

@@ -22,11 +22,15 @@ def is_valid(status: str = "order_status", excluded=EXCLUDED_STATUSES) -> Column
 
 def orders(t: Tables) -> DataFrame:
     """Deduplicated purchases with the purchase time parsed (``purchase_ts``)."""
-    return t.purchases.withColumn("purchase_ts", parse_time("order_purchase_timestamp"))
+    return with_purchase_time(t.purchases)
+
+
+def with_purchase_time(purchases: DataFrame) -> DataFrame:
+    return purchases.withColumn("purchase_ts", parse_time("order_purchase_timestamp"))
 
 
 def valid_orders(t: Tables, timed: bool = False) -> DataFrame:
-    df = orders(t).where(is_valid())
+    df = with_purchase_time(t.clean("purchases", where=is_valid()))
     return df.where(F.col("purchase_ts").isNotNull()) if timed else df
 
 
@@ -67,19 +71,5 @@ def monthly(df: DataFrame, ts: str = "purchase_ts", name: str = "order_month") -
 
 
 def review_scores(t: Tables) -> DataFrame:
-    """(review_id, order_id, review_score) of each review, identical repeated
-    rows counted once.
-
-    Copies are recognised on every column, but the comment texts enter the
-    comparison only as a 64-bit hash, so the shuffle carries a few short
-    columns instead of messages of up to thousands of characters.
-    """
-    texts = F.xxhash64(F.col("review_comment_title"), F.col("review_comment_message")).alias("_texts")
-    keys = ["review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"]
-    return (
-        t.raw("reviews")
-        .select(*keys, texts)
-        .dropDuplicates(keys + ["_texts"])
-        .select("review_id", "order_id", "review_score")
-    )
-
+    """(review_id, order_id, review_score) of each review, rows that repeat in every column counted once."""
+    return t.reviews.select("review_id", "order_id", "review_score")

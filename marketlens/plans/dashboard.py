@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.labels import delivery_bucket, signed_percent
 from marketlens.functions.money import as_double, cents, half_up, ratio_half_up
 from marketlens.operators.joins import attach_row
-from marketlens.operators.ranking import interpolated_quantiles
-from marketlens.plans.flat import flat_table
-from marketlens.sources.tables import Tables
+from marketlens.plans.flat import flat_lines, flat_table, typed
+from marketlens.sources.tables import Tables, as_tables
 
 # The dashboard's date table covers these calendar years.
 CALENDAR_FIRST_YEAR = 2016
@@ -42,6 +41,14 @@ def flat_rows(spark: SparkSession, source: "str | Tables | DataFrame") -> DataFr
     return flat_table(spark, source)
 
 
+def sales_rows(spark: SparkSession, source: "str | Tables | DataFrame") -> DataFrame:
+    """As ``flat_rows``, for measures that use neither segment, high-value flag nor cohort,
+    which are then not computed."""
+    if isinstance(source, DataFrame):
+        return source
+    return typed(flat_lines(as_tables(spark, source)))
+
+
 def _revenue() -> Column:
     """Exact sum of total_item_value (decimal)."""
     return F.sum(cents("total_item_value"))
@@ -57,18 +64,16 @@ def _group_sales(flat: DataFrame, key: str) -> DataFrame:
 def executive_kpis(spark: SparkSession, source) -> DataFrame:
     """Revenue, orders, true mean order value, customers, categories, states,
     rows and the 2017 -> 2018 revenue growth of the flat table."""
-    flat = flat_rows(spark, source)
-    per_order = flat.groupBy("order_id").agg(_revenue().alias("_order_total"))
-    order_mean = per_order.agg(
-        ratio_half_up(F.sum("_order_total"), F.count("_order_total"), 2).alias("avg_order_value")
-    )
+    flat = sales_rows(spark, source)
     yr = F.col("order_year")
     totals = flat.agg(
         _revenue().alias("_all"),
         F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct(F.when(F.col("total_item_value").isNotNull(), F.col("order_id"))).alias("_priced_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("product_category_english").alias("product_categories"),
-        F.count_distinct("customer_state").alias("states_covered"),
+        # short lists of names
+        F.size(F.collect_set("product_category_english")).cast("bigint").alias("product_categories"),
+        F.size(F.collect_set("customer_state")).cast("bigint").alias("states_covered"),
         F.count(F.lit(1)).alias("export_rows"),
         F.sum(F.when(yr == 2017, cents("total_item_value"))).alias("_y17"),
         F.sum(F.when(yr == 2018, cents("total_item_value"))).alias("_y18"),
@@ -79,10 +84,11 @@ def executive_kpis(spark: SparkSession, source) -> DataFrame:
         (F.col("_n17") > 0) & (F.col("_n18") > 0),
         ratio_half_up((F.coalesce("_y18", F.lit(0)) - F.coalesce("_y17", F.lit(0))) * 100, F.col("_y17"), 1),
     )
-    return attach_row(totals, order_mean).select(
+    return totals.select(
         half_up(F.col("_all"), 2).alias("total_revenue"),
         "total_orders",
-        "avg_order_value",
+        # the mean of the orders' totals
+        ratio_half_up(F.col("_all"), F.col("_priced_orders"), 2).alias("avg_order_value"),
         "total_customers",
         "product_categories",
         "states_covered",
@@ -140,25 +146,21 @@ def _delivery_values(flat: DataFrame) -> DataFrame:
 def delivery_distribution(spark: SparkSession, source) -> DataFrame:
     """Count, mean, interpolated median and 95th percentile of delivery days in (0, 60).
 
-    The quantiles come from a bucketed distributed ranking of the values, so they
-    are exact without gathering the values in one task.
+    There are at most 59 different values, so rows are first counted per value.
     """
-    flat = flat_rows(spark, source)
-    # Ties are broken by a hash of the whole row: deterministic, so a
-    # recomputed partition ranks its rows the same way, and rows sharing a
-    # hash are identical, so their order cannot change a quantile.
-    kept = _delivery_values(flat)
-    vals = kept.select("delivery_days", F.xxhash64(*kept.columns).alias("_row"))
-    moments = vals.agg(
-        F.count(F.lit(1)).alias("count"), F.avg(F.col("delivery_days").cast("double")).alias("mean")
+    per_value = _delivery_values(sales_rows(spark, source)).groupBy("delivery_days").agg(F.count("*").alias("rows"))
+    days, rows = F.col("delivery_days").cast("double"), F.col("rows")
+    found = per_value.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("count"),
+        (F.sum(days * rows) / F.sum("rows")).alias("mean"),
+        F.percentile(days, F.array(F.lit(0.5), F.lit(0.95)), rows).alias("quantiles"),
     )
-    quants = interpolated_quantiles(vals, "delivery_days", "_row", {"median": 0.5, "p95": 0.95})
-    return attach_row(moments, quants).select("count", "mean", "median", "p95")
+    return found.select("count", "mean", F.get("quantiles", F.lit(0)).alias("median"), F.get("quantiles", F.lit(1)).alias("p95"))
 
 
 def delivery_histogram(spark: SparkSession, source, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins between the smallest and largest delivery time in (0, 60)."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     vals = _delivery_values(flat).select(F.col("delivery_days").cast("double").alias("d"))
     bounds = vals.agg(F.min("d").alias("_lo"), F.max("d").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
@@ -174,7 +176,7 @@ def delivery_histogram(spark: SparkSession, source, bins: int = HISTOGRAM_BINS)
 
 def review_score_distribution(spark: SparkSession, source) -> DataFrame:
     """Flat rows per review score, with the mean score over all scored rows."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     scored = flat.where(F.col("review_score").isNotNull())
     mean = scored.agg(F.avg("review_score").alias("mean_score"))
     per = scored.groupBy("review_score").agg(F.count(F.lit(1)).alias("rows"))
@@ -215,7 +217,7 @@ def headline_measures(flat: DataFrame) -> DataFrame:
 
 
 def dashboard_headline_measures(spark: SparkSession, source) -> DataFrame:
-    return headline_measures(flat_rows(spark, source))
+    return headline_measures(sales_rows(spark, source))
 
 
 def slicer_filtered_measures(
@@ -250,7 +252,7 @@ def slicer_filtered_measures(
 
 def current_vs_prior_year_revenue(spark: SparkSession, source) -> DataFrame:
     """Revenue of the calendar's last year against the year before it."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     yr = F.year("order_date")
     cy, py = CALENDAR_LAST_YEAR, CALENDAR_LAST_YEAR - 1
     one = flat.agg(
@@ -287,7 +289,7 @@ def high_value_measures(spark: SparkSession, source) -> DataFrame:
 
 def monthly_calendar_revenue(spark: SparkSession, source) -> DataFrame:
     """Revenue and orders for every month of the 2016-2018 date table, empty months included."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     d = F.col("order_date")
     lo = F.make_timestamp_ntz(F.lit(CALENDAR_FIRST_YEAR), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     hi = F.make_timestamp_ntz(F.lit(CALENDAR_LAST_YEAR + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
@@ -313,17 +315,41 @@ def monthly_calendar_revenue(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def calendar_dimension(
+    spark: SparkSession, source, first_day: str = "2016-01-01", last_day: str = "2018-12-31"
+) -> DataFrame:
+    """The day-level date table, with the items, orders and revenue of each day; days without sales are included."""
+    span = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    days = spark.range(1).select(F.explode(span).alias("calendar_date"))
+    day = F.col("order_date").cast("date")
+    sales = sales_rows(spark, source).where(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    sales = sales.groupBy(day.alias("calendar_date")).agg(
+        F.count("*").alias("items_sold"), F.count_distinct("order_id").alias("orders"), as_double(_revenue()).alias("revenue")
+    )
+    return days.join(sales, "calendar_date", "left").select(
+        "calendar_date",
+        F.year("calendar_date").alias("year"),
+        F.quarter("calendar_date").alias("quarter"),
+        F.month("calendar_date").alias("month"),
+        F.date_format("calendar_date", "MMM yyyy").alias("month_label"),
+        F.date_format("calendar_date", "EEEE").alias("weekday"),
+        F.coalesce("items_sold", F.lit(0)).alias("items_sold"),
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        "revenue",
+    )
+
+
 def revenue_by_state(spark: SparkSession, source) -> DataFrame:
-    return _group_sales(flat_rows(spark, source), "customer_state")
+    return _group_sales(sales_rows(spark, source), "customer_state")
 
 
 def revenue_by_region_flat(spark: SparkSession, source) -> DataFrame:
-    return _group_sales(flat_rows(spark, source), "customer_region")
+    return _group_sales(sales_rows(spark, source), "customer_region")
 
 
 def category_price_volume(spark: SparkSession, source) -> DataFrame:
     """Per category: revenue, items sold, mean item price and orders."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     return flat.groupBy("product_category_english").agg(
         as_double(_revenue()).alias("revenue"),
         F.count(F.lit(1)).alias("items_sold"),
@@ -339,7 +365,7 @@ def _top_keys(per: DataFrame, key: str, measure: str, k: int) -> DataFrame:
 
 def top5_category_monthly(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """Monthly revenue of the ``k`` categories with the most revenue."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     cat = "product_category_english"
     per_cat = flat.groupBy(cat).agg(_revenue().alias("_rev"))
     top = _top_keys(per_cat, cat, "_rev", k).select(cat)
@@ -348,14 +374,17 @@ def top5_category_monthly(spark: SparkSession, source, k: int = 5) -> DataFrame:
 
 
 def region_state_city_rollup(spark: SparkSession, source) -> DataFrame:
-    """Revenue and orders at region/state/city, region/state, region and total level."""
-    flat = flat_rows(spark, source)
+    """Revenue and orders at region/state/city, region/state, region and total level.
+
+    An order has one buyer and so one city: orders are counted per city and added up from there.
+    """
     keys = ["customer_region", "customer_state", "customer_city"]
+    per_city = sales_rows(spark, source).groupBy(*keys).agg(_revenue().alias("_rev"), F.count_distinct("order_id").alias("_orders"))
     grouped_out = sum(F.grouping(k).cast("int") for k in keys)
-    per = flat.rollup(*keys).agg(
+    per = per_city.rollup(*keys).agg(
         (F.lit(len(keys)) - grouped_out).cast("int").alias("level"),
-        as_double(_revenue()).alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
+        as_double(F.sum("_rev")).alias("revenue"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders"),
     )
     return per.select("level", *keys, "revenue", "orders")
 
@@ -415,14 +444,14 @@ def cohort_orders_and_size(spark: SparkSession, source) -> DataFrame:
 
 def delivery_bucket_histogram(spark: SparkSession, source) -> DataFrame:
     """Flat rows per delivery-time bucket; a missing time falls in the first bucket."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     label, order = delivery_bucket(F.col("delivery_days"), blank_as_zero=True)
     return flat.groupBy(label.alias("bucket"), order.alias("bucket_order")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def review_by_top_categories(spark: SparkSession, source, k: int = 20) -> DataFrame:
     """Mean review score of the ``k`` categories with the most orders."""
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     cat = "product_category_english"
     per = flat.groupBy(cat).agg(
         F.count_distinct("order_id").alias("orders"), F.avg("review_score").alias("avg_review_score")
@@ -431,14 +460,14 @@ def review_by_top_categories(spark: SparkSession, source, k: int = 20) -> DataFr
 
 
 def delivery_days_by_state(spark: SparkSession, source) -> DataFrame:
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     return flat.groupBy("customer_state").agg(
         F.avg("delivery_days").alias("avg_delivery_days"), F.count(F.lit(1)).alias("rows")
     )
 
 
 def payment_type_split(spark: SparkSession, source) -> DataFrame:
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     return flat.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("rows"),
         as_double(_revenue()).alias("revenue"),
@@ -447,7 +476,7 @@ def payment_type_split(spark: SparkSession, source) -> DataFrame:
 
 
 def category_delivery_vs_review(spark: SparkSession, source) -> DataFrame:
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     return flat.groupBy("product_category_english").agg(
         F.avg("delivery_days").alias("avg_delivery_days"),
         F.avg("review_score").alias("avg_review_score"),

@@ -5,8 +5,8 @@ reduced to one row per order *before* they meet the lines (payment sum and
 the type of the first payment, mean review score), so no join multiplies
 lines.  Customer-level facts (segment, cohort) attach by the person id.
 
-Dimension joins are left to Spark: the category list is broadcast after a
-size check, and the product and seller joins rely on adaptive execution to
+Dimension joins are left to Spark: the category list is broadcast by its
+size, and the product and seller joins rely on adaptive execution to
 broadcast a small side or split a hot key (one product or seller can carry a
 large share of all lines) instead of routing it to one task.
 """
@@ -107,14 +107,17 @@ def flat_lines(t: Tables) -> DataFrame:
     )
 
 
-def flat_table(spark: SparkSession, source: str | Tables) -> DataFrame:
-    """The 28-column reporting table: lines with segment, high-value flag and cohort."""
-    t = as_tables(spark, source)
-    seg = rfm_segments(spark, t).select(
-        "customer_unique_id", "rfm_segment", F.col("is_high_value").alias("is_high_value_customer")
-    )
-    cohorts = customer_cohorts(t).withColumnRenamed("cohort_month", "customer_cohort_month")
-    rows = flat_lines(t).join(seg, "customer_unique_id", "left").join(cohorts, "customer_unique_id", "left")
+def customer_facts(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Segment and high-value flag, and cohort month, of each customer."""
+    return rfm_segments(spark, t), customer_cohorts(t)
+
+
+def with_customer_facts(lines: DataFrame, segments: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The 28-column reporting table from ``flat_lines`` and a segment and a cohort table,
+    computed just now or saved by an earlier run; customers missing there get defaults."""
+    seg = segments.select("customer_unique_id", "rfm_segment", F.col("is_high_value").alias("is_high_value_customer"))
+    cohort = cohorts.select("customer_unique_id", F.col("cohort_month").alias("customer_cohort_month"))
+    rows = lines.join(seg, "customer_unique_id", "left").join(cohort, "customer_unique_id", "left")
     rows = rows.withColumns(
         {
             "rfm_segment": F.coalesce("rfm_segment", F.lit(UNSCORED)),
@@ -122,7 +125,18 @@ def flat_table(spark: SparkSession, source: str | Tables) -> DataFrame:
             "customer_cohort_month": F.coalesce("customer_cohort_month", F.lit(UNKNOWN_COHORT)),
         }
     )
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_EXPORT.fields])
+    return typed(rows)
+
+
+def typed(rows: DataFrame) -> DataFrame:
+    """Those reporting columns that ``rows`` has, in order and with their declared types."""
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_EXPORT.fields if f.name in rows.columns])
+
+
+def flat_table(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """The 28-column reporting table: lines with segment, high-value flag and cohort."""
+    t = as_tables(spark, source)
+    return with_customer_facts(flat_lines(t), *customer_facts(spark, t))
 
 
 __all__ = ["FLAT_COLUMNS", "flat_lines", "flat_table", "order_payments", "order_reviews"]

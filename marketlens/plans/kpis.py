@@ -106,14 +106,15 @@ def monthly_revenue_2017_2018(spark: SparkSession, source: str | Tables) -> Data
 def top_sellers(spark: SparkSession, source: str | Tables, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the most revenue from valid orders."""
     t = as_tables(spark, source)
-    lines = sales_lines(t).join(t.sellers, "seller_id", "inner")
-    summary = lines.groupBy("seller_id", "seller_state", "seller_city").agg(
+    # reduced to a row per seller before the join, so a seller with very many lines is no hot key
+    summary = sales_lines(t).groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("revenue").alias("_rev_exact"),
         mean_half_up(F.sum("price_c"), F.count("price_c")).alias("avg_price_per_item"),
     )
     return (
-        summary.orderBy(F.col("_rev_exact").desc_nulls_last(), F.col("seller_id").asc())
+        summary.join(t.sellers, "seller_id", "inner")
+        .orderBy(F.col("_rev_exact").desc_nulls_last(), F.col("seller_id").asc())
         .limit(k)
         .select(
             "seller_id",

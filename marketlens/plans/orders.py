@@ -20,11 +20,12 @@ from marketlens.sources.tables import Tables, as_tables
 
 
 def _product_revenue(t: Tables) -> DataFrame:
-    lines = sales_lines(t).join(categories(t), "product_id", "inner")
-    return lines.groupBy("category", "product_id").agg(
+    # reduced to a row per product before the join, so a product with very many lines is no hot key
+    per_product = sales_lines(t).groupBy("product_id").agg(
         F.sum("revenue").alias("_rev"),
         F.count_distinct("order_id").alias("orders_count"),
     )
+    return per_product.join(categories(t), "product_id", "inner")
 
 
 def _top_products(products: DataFrame, k: int) -> DataFrame:

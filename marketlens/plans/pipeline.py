@@ -13,12 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
+from marketlens.functions.money import cents, pct_half_up
 from marketlens.functions.times import parse_time
+from marketlens.operators.joins import attach_row
 from marketlens.plans.cohorts import avg_retention_rounded, customer_cohorts
 from marketlens.plans.dashboard import executive_kpis
-from marketlens.plans.flat import flat_table
-from marketlens.plans.rfm import SEGMENT_COLUMNS, pareto_share_interpolated, rfm_segments
+from marketlens.plans.flat import flat_lines, flat_table, with_customer_facts
+from marketlens.plans.rfm import SEGMENT_COLUMNS, rfm_segments
 from marketlens.sources.outputs import current, output_root, publish, read_current
 from marketlens.sources.schemas import FLAT_COLUMNS, FLAT_EXPORT, PURCHASE_TIME_COLUMNS, RAW_SCHEMAS
 from marketlens.sources.tables import Tables, as_tables
@@ -44,9 +47,17 @@ TOP50 = "top50_high_value_customers"
 FLAT_EXPORT_NAME = "flat_export"
 SUMMARY = "kpi_summary"
 LOAD_REPORT = "load_report"
+LOAD_RESULT = "load_result"
 
 # The export is CSV with a header; times are written in the raw tables' layout.
-CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+# Spaces and empty texts are kept as they are, and a null is written as \\N.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
 
 
 def outputs_of(spark: SparkSession, source: str | Tables, root: str | None = None) -> str:
@@ -78,8 +89,8 @@ def load_raw_tables(
     and report each table's row count (repeats included) against its minimum.
 
     A missing table raises ``MissingTableError`` naming it before anything is
-    written.  The report is itself published (``load_report``); the load as a
-    whole passes when every row has ``passed``.
+    written.  The report is itself published (``load_report``), and so is whether
+    the load as a whole passes (``load_result``): it does if every row has ``passed``.
     """
     t = as_tables(spark, source)
     mins = {**MINIMUM_ROWS, **(minimum_rows or {})}
@@ -93,6 +104,7 @@ def load_raw_tables(
         "passed", F.col("row_count") >= F.col("minimum_rows")
     )
     publish(report, base, LOAD_REPORT, fmt="json", partitions=1)
+    publish(load_passed(report), base, LOAD_RESULT, fmt="json", partitions=1)
     return read_current(spark, base, LOAD_REPORT, schema=report.schema)
 
 
@@ -110,10 +122,31 @@ def build_customer_cohorts(spark: SparkSession, source: str | Tables, root: str
 
 
 def build_rfm_segments(spark: SparkSession, source: str | Tables, root: str | None = None) -> DataFrame:
-    """Write the RFM segment table and return it as written."""
+    """Write the RFM segment table, record its segment counts in the summary and return it as written."""
     base = outputs_of(spark, source, root)
-    publish(rfm_segments(spark, as_tables(spark, source)), base, SEGMENTS)
-    return read_current(spark, base, SEGMENTS)
+    t = as_tables(spark, source)
+    publish(rfm_segments(spark, t), base, SEGMENTS)
+    segments = read_current(spark, base, SEGMENTS)
+    record_segment_counts(spark, t, base, segments)
+    return segments
+
+
+def segment_counts(segments: DataFrame) -> DataFrame:
+    """One row with the map ``segment_counts`` from segment to customers."""
+    per = segments.groupBy("rfm_segment").count()
+    return per.agg(F.map_from_entries(F.collect_list(F.struct("rfm_segment", "count"))).alias("segment_counts"))
+
+
+def record_segment_counts(spark: SparkSession, t: Tables, base: str, segments: DataFrame) -> None:
+    """Put the counts into the current summary document, or begin one."""
+    schema = summary_schema(spark, t)
+    try:
+        summary = read_current(spark, base, SUMMARY, schema=schema)
+    except FileNotFoundError:
+        summary = spark.createDataFrame([[None] * len(schema)], schema)
+    summary = attach_row(summary.drop("segment_counts"), segment_counts(segments))
+    summary = summary.withColumn("generated_at", F.localtimestamp())
+    publish(summary.select(schema.names), base, SUMMARY, fmt="json", partitions=1)
 
 
 def top_high_value_from(segments: DataFrame, k: int = 50) -> DataFrame:
@@ -188,6 +221,7 @@ def build_flat_export(
     root: str | None = None,
     min_rows: int = EXPORT_MINIMUM_ROWS,
     strict: bool = False,
+    flat: DataFrame | None = None,
 ) -> DataFrame:
     """Write the 28-column flat table as CSV with a header, read it back typed
     and validate it.
@@ -195,10 +229,11 @@ def build_flat_export(
     The validation is published next to the export (``flat_export_checks``).
     Structural failures (column list, no scored or no cohort-known rows)
     always raise; a row count under ``min_rows`` raises only with ``strict``,
-    since small samples of the data legitimately fall under it.
+    since small samples of the data legitimately fall under it.  ``flat`` gives
+    the rows when the caller has them, else they are built from ``source``.
     """
     base = outputs_of(spark, source, root)
-    publish(flat_table(spark, as_tables(spark, source)), base, FLAT_EXPORT_NAME, fmt="csv", options=CSV_OPTIONS)
+    publish(flat_table(spark, source) if flat is None else flat, base, FLAT_EXPORT_NAME, fmt="csv", options=CSV_OPTIONS)
     export = read_current(spark, base, FLAT_EXPORT_NAME, schema=FLAT_EXPORT, options=CSV_OPTIONS)
     # Only the header line is read: no schema inference over the data.
     header = spark.read.options(**CSV_OPTIONS).csv(current(spark, base, FLAT_EXPORT_NAME)["path"]).columns
@@ -211,29 +246,42 @@ def build_flat_export(
     return export
 
 
-def summary_document(spark: SparkSession, source: str | Tables, root: str | None = None) -> DataFrame:
+def summary_schema(spark: SparkSession, t: Tables) -> StructType:
+    """Schema of the summary document."""
+    return (
+        StructType()
+        .add("row_counts", StructType([StructField(name, LongType()) for name in RAW_SCHEMAS]))
+        .add("retention", avg_retention_rounded(spark, t).schema)
+        .add("segment_counts", MapType(StringType(), LongType()))
+        .add("high_value_revenue_pct", DoubleType())
+        .add("executive_kpis", executive_kpis(spark, t).schema)
+        .add("generated_at", TimestampNTZType())
+    )
+
+
+def summary_document(
+    spark: SparkSession, source: str | Tables, segments: DataFrame | None = None, flat: DataFrame | None = None
+) -> DataFrame:
     """One nested row: raw row counts, rounded retention averages, segment counts,
-    high-value revenue share and the executive KPIs of the flat table."""
+    high-value revenue share and the executive KPIs of the flat table.
+
+    ``segments`` and ``flat`` are the written tables when the caller has them."""
     t = as_tables(spark, source)
+    segments = rfm_segments(spark, t) if segments is None else segments
     counts = None
     for name in RAW_SCHEMAS:
         one = t.raw(name).agg(F.count(F.lit(1)).alias(name))
         counts = one if counts is None else counts.unionByName(one, allowMissingColumns=True)
     retention = avg_retention_rounded(spark, t)
-    seg_counts = (
-        rfm_segments(spark, t)
-        .groupBy("rfm_segment")
-        .count()
-        .agg(F.map_from_entries(F.collect_list(F.struct("rfm_segment", "count"))).alias("segment_counts"))
-    )
-    hv = pareto_share_interpolated(spark, t)
-    kpis = executive_kpis(spark, flat_table(spark, t))
+    total, high = F.sum(cents("monetary")), F.sum(F.when(F.col("is_high_value") == 1, cents("monetary")))
+    hv = segments.agg(pct_half_up(F.coalesce(high, F.lit(0)), total, 1).alias("hv_pct"))
+    kpis = executive_kpis(spark, t if flat is None else flat)
     # Each part is one row; stacking them and taking each column's only
     # non-null value merges them without a join.
     parts = [
         counts.agg(*[F.max(n).alias(n) for n in RAW_SCHEMAS]).select(F.struct(*RAW_SCHEMAS).alias("row_counts")),
         retention.select(F.struct(*retention.columns).alias("retention")),
-        seg_counts,
+        segment_counts(segments),
         hv.select(F.col("hv_pct").alias("high_value_revenue_pct")),
         kpis.select(F.struct(*kpis.columns).alias("executive_kpis")),
     ]
@@ -245,10 +293,16 @@ def summary_document(spark: SparkSession, source: str | Tables, root: str | None
     return doc.withColumn("generated_at", F.localtimestamp())
 
 
-def kpi_summary_document(spark: SparkSession, source: str | Tables, root: str | None = None) -> DataFrame:
+def kpi_summary_document(
+    spark: SparkSession,
+    source: str | Tables,
+    root: str | None = None,
+    segments: DataFrame | None = None,
+    flat: DataFrame | None = None,
+) -> DataFrame:
     """Write the nested summary document as JSON and return it as written."""
     base = outputs_of(spark, source, root)
-    doc = summary_document(spark, source, root)
+    doc = summary_document(spark, source, segments, flat)
     publish(doc, base, SUMMARY, fmt="json", partitions=1)
     return read_current(spark, base, SUMMARY, schema=doc.schema)
 
@@ -258,16 +312,15 @@ def refresh_all_outputs(spark: SparkSession, source: str | Tables, root: str | N
 
     Each step commits a new run of its output; an interrupted refresh leaves
     the previous runs current, and rerunning it commits complete new ones.
-    The segment table is built once and the top-50 list and the summary's
-    inputs are read from what was written.
+    Cohorts, segments and flat rows are computed once; later steps read what was written.
     """
     t = as_tables(spark, source)
     base = outputs_of(spark, source, root)
-    build_customer_cohorts(spark, t, base)
+    cohorts = build_customer_cohorts(spark, t, base)
     segments = build_rfm_segments(spark, t, base)
     publish(top_high_value_from(segments), base, TOP50, partitions=1)
-    build_flat_export(spark, t, base)
-    kpi_summary_document(spark, t, base)
+    export = build_flat_export(spark, t, base, flat=with_customer_facts(flat_lines(t), segments, cohorts))
+    kpi_summary_document(spark, t, base, segments, export)
     rows = []
     for name in (COHORTS, SEGMENTS, TOP50, FLAT_EXPORT_NAME):
         rows.append((name, int(current(spark, base, name)["row_count"])))

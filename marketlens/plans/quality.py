@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import TIME_FORMAT, month_key, parse_time
 from marketlens.plans.common import orders, valid_orders, with_buyer
-from marketlens.plans.dashboard import flat_rows
+from marketlens.plans.dashboard import sales_rows
 from marketlens.sources.outputs import publish
 from marketlens.sources.schemas import PURCHASE_TIME_COLUMNS, PURCHASES
 from marketlens.sources.tables import Tables, as_tables
@@ -113,7 +113,7 @@ def approx_delivery_quantiles(spark: SparkSession, source, accuracy: int = 10_00
     ``percentile_approx`` merges fixed-size summaries; with ``accuracy`` A the
     rank error is at most n/A, inside the 1% rank tolerance for A >= 100.
     """
-    flat = flat_rows(spark, source)
+    flat = sales_rows(spark, source)
     d = F.col("delivery_days")
     vals = flat.where(d.isNotNull() & (d > 0) & (d < 60))
     return vals.agg(

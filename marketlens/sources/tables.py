@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketlens.sources.schemas import COPY_KEYS, RAW_SCHEMAS, UNIQUE_TABLES
 
@@ -43,9 +43,12 @@ class Tables:
             self._raw[name] = df
         return self._raw[name]
 
-    def clean(self, name: str) -> DataFrame:
-        """The table with identical repeated rows counted once."""
-        df = self.raw(name)
+    def clean(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table with identical repeated rows counted once.
+
+        ``where`` keeps only some rows before copies are removed, so that it can reach the scan.
+        """
+        df = self.raw(name) if where is None else self.raw(name).where(where)
         if name in UNIQUE_TABLES:
             return df
         keys = COPY_KEYS.get(name)
@@ -86,16 +89,8 @@ class Tables:
 
     @property
     def category_names(self) -> DataFrame:
-        """Category translation; a fixed list of about seventy names.
-
-        Broadcast only after checking that it really is small.
-        """
-        from marketlens.operators.joins import broadcast_if_small
-
-        if "_category_names" not in self._raw:
-            # the size check runs once per Tables, not once per use
-            self._raw["_category_names"] = broadcast_if_small(self.clean("category_names"), max_rows=10_000)
-        return self._raw["_category_names"]
+        """Category translation, a short fixed list that Spark broadcasts by its size."""
+        return self.clean("category_names")
 
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:

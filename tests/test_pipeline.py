@@ -6,10 +6,11 @@ import shutil
 import pytest
 
 from marketlens.plans import pipeline
+from marketlens.plans.flat import flat_table
 from marketlens.plans.rfm import rfm_segments
-from marketlens.sources.outputs import current
+from marketlens.sources.outputs import current, read_current
 from marketlens.sources.schemas import FLAT_COLUMNS
-from marketlens.sources.tables import MissingTableError
+from marketlens.sources.tables import MissingTableError, Tables
 
 
 def test_refresh_and_rerun_after_stop(spark, data_dir, scratch):
@@ -59,3 +60,24 @@ def test_export_checks(spark, data_dir, scratch):
     assert wrong["column_list"] is False and wrong["row_count_minimum"] is False
     with pytest.raises(pipeline.ExportValidationError):
         pipeline.build_flat_export(spark, source, f"{scratch}/export", min_rows=10**9, strict=True)
+
+
+def test_export_keeps_every_cell(spark, odd, scratch):
+    export = pipeline.read_typed_export(spark, odd, f"{scratch}/export-cells")
+    built = flat_table(spark, odd)
+    assert export.dtypes == built.dtypes
+    assert export.exceptAll(built).count() == 0 and built.exceptAll(export).count() == 0
+
+
+def test_segment_counts_and_load_result_are_recorded(spark, data_dir, scratch):
+    source, root = f"{data_dir}/sf0.001", f"{scratch}/recorded"
+    segments = pipeline.build_rfm_segments(spark, source, root)
+    expected = {r["rfm_segment"]: r["count"] for r in segments.groupBy("rfm_segment").count().collect()}
+    schema = pipeline.summary_schema(spark, Tables(spark, source))
+    assert read_current(spark, root, "kpi_summary", schema=schema).first()["segment_counts"] == expected
+    pipeline.kpi_summary_document(spark, source, root)
+    pipeline.build_rfm_segments(spark, source, root)
+    summary = read_current(spark, root, "kpi_summary", schema=schema).first()
+    assert summary["segment_counts"] == expected and summary["row_counts"]["purchases"] > 0
+    pipeline.load_raw_tables(spark, source, root)
+    assert read_current(spark, root, "load_result").first()["passed"] is False

@@ -1,22 +1,15 @@
 """Distributed ranking against sorting in Python, on small built inputs with a
-hot group, nulls and ties, forced to use many buckets."""
+hot group, nulls and ties, over several buckets."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import ranking
 from marketlens.operators.ranking import global_rank, interpolated_quantiles, rows_at_positions
 from marketlens.operators.sequence import with_previous
 
 
-@pytest.fixture()
-def many_buckets(monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_BUCKET_ROWS", 0)
-    monkeypatch.setattr(ranking, "SAMPLE_PER_BUCKET", 5)
-
-
 def _rows(n=600, seed=7):
     """Rows made up for the test."""
     rnd = random.Random(seed)
@@ -34,7 +27,7 @@ def _sort_key(r):
     return tuple((x is not None, x) for x in r)
 
 
-def test_global_rank_with_running_sum(spark, many_buckets):
+def test_global_rank_with_running_sum(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v int, id string, w double")
     out = global_rank(df, [F.col("v"), F.col("id")], running={"cum": F.col("w")}, partitions=7).collect()
@@ -50,7 +43,7 @@ def test_global_rank_with_running_sum(spark, many_buckets):
         assert r["cum"] == pytest.approx(want[r["id"]][1])
 
 
-def test_grouped_rank_spreads_hot_group(spark, many_buckets):
+def test_grouped_rank_spreads_hot_group(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v int, id string, w double")
     out = global_rank(df, [F.col("v"), F.col("id")], group="g", partitions=6).collect()
@@ -64,7 +57,7 @@ def test_grouped_rank_spreads_hot_group(spark, many_buckets):
     assert {r["id"]: (r["rank"], r["n"]) for r in out} == want
 
 
-def test_rows_at_positions_and_quantiles(spark, many_buckets):
+def test_rows_at_positions_and_quantiles(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v int, id string, w double")
     picked = rows_at_positions(
@@ -83,7 +76,7 @@ def test_rows_at_positions_and_quantiles(spark, many_buckets):
         assert q[name] == pytest.approx(values[lo] + (values[hi] - values[lo]) * (pos - lo))
 
 
-def test_with_previous_matches_lag(spark, many_buckets):
+def test_with_previous_matches_lag(spark):
     rows = [(r[0], r[2], i) for i, r in enumerate(_rows(300))]
     df = spark.createDataFrame(rows, "g string, id string, t int")
     out = {r["id"]: r["prev_t"] for r in with_previous(df, "g", ["t", "id"], ["t"]).collect()}
