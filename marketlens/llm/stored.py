@@ -1,25 +1,15 @@
-"""Intermediate results that outlive lost executors, and joins with small ones."""
+"""Joins with intermediate results of known size."""
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 50_000
-
+from marketlens.operators.stored import stored
 
-def stored(df: DataFrame) -> DataFrame:
-    """`df` computed once and written to the session's checkpoint folder.
+__all__ = ["hint_small", "stored"]
 
-    A cluster names a shared folder in `spark.checkpoint.dir`; a session without one, such as a
-    notebook on one machine, gets a temporary folder.
-    """
-    context = df.sparkSession.sparkContext
-    if context._jsc.sc().getCheckpointDir().isEmpty():
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+BROADCAST_ROWS = 50_000
 
 
 def hint_small(df: DataFrame, rows: int) -> DataFrame:
