@@ -6,26 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quantile_score(rank: Column, n: Column, buckets: int = 5) -> Column:
-    """Score of 1-based rank ``rank`` among ``n`` by cutting ranks into equal ranges.
-
-    max(1, ceil(buckets*(rank-1)/(n-1))); a single customer scores 1.
-    """
-    raw = F.ceil((rank - 1) * F.lit(buckets) / (n - 1))
-    return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw)).cast("int")
-
-
-def ntile_group(rank: Column, n: Column, buckets: int = 5) -> Column:
-    """Group 1..buckets of 1-based rank among n, sizes differing by at most one,
-    larger groups first (the NTILE rule), from the rank alone."""
-    q = F.floor(n / buckets)
-    r = n - q * buckets
-    big = r * (q + 1)
-    first = F.floor((rank - 1) / (q + 1)) + 1
-    rest = r + F.floor((rank - 1 - big) / F.greatest(q, F.lit(1))) + 1
-    return F.when(rank <= big, first).otherwise(rest).cast("int")
-
-
 def segment_label(r: Column | str, f: Column | str, m: Column | str) -> Column:
     """Segment by the first matching rule on the three scores."""
     r = F.col(r) if isinstance(r, str) else r

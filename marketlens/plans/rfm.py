@@ -372,21 +372,6 @@ def rfm_score_distribution(spark: SparkSession, source: str | Tables) -> DataFra
     )
 
 
-def top_high_value(spark: SparkSession, source: str | Tables, k: int = 50) -> DataFrame:
-    """The ``k`` high-value customers with the largest monetary value."""
-    seg = rfm_segments(spark, source)
-    return (
-        seg.where(F.col("is_high_value") == 1)
-        .orderBy(F.col("monetary").desc(), F.col("customer_unique_id").asc())
-        .limit(k)
-        .select(
-            "customer_unique_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_segment"
-        )
-    )
-
-
-
-
 def rfm_scatter_points(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Recency, monetary value and segment of every scored customer: the points
     of the recency-against-spend chart, one row per customer."""
