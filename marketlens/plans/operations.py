@@ -109,7 +109,7 @@ def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     a, b = F.radians(lat_a), F.radians(lat_b)
     half = lambda x: F.pow(F.sin(x / 2), 2)
     chord = half(b - a) + F.cos(a) * F.cos(b) * half(F.radians(lng_b) - F.radians(lng_a))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))  # null without coordinates
 
 
 def shipping_route_profile(spark: SparkSession, source: str | Tables) -> DataFrame:

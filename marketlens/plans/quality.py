@@ -93,7 +93,7 @@ def timestamp_quality_report(spark: SparkSession, source: str | Tables, root: st
     return timestamp_quality(t)
 
 
-def approx_monthly_unique_customers(spark: SparkSession, source: str | Tables, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_unique_customers(spark: SparkSession, source: str | Tables, rsd: float = 0.005) -> DataFrame:
     """Distinct customers per purchase month estimated with HyperLogLog++.
 
     Each task keeps a fixed-size sketch per month and only sketches are

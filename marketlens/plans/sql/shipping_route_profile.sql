@@ -8,8 +8,10 @@ p AS (
 ),
 j AS (
   SELECT s.seller_state, b.customer_state, l.freight_value, p.days,
-         acos(least(1, sin(radians(f.lat)) * sin(radians(t.lat))
-              + cos(radians(f.lat)) * cos(radians(t.lat)) * cos(radians(f.lng - t.lng)))) * 6371 AS km
+         CASE WHEN f.lat IS NOT NULL AND t.lat IS NOT NULL THEN
+           acos(least(1, sin(radians(f.lat)) * sin(radians(t.lat))
+                + cos(radians(f.lat)) * cos(radians(t.lat)) * cos(radians(f.lng - t.lng)))) * 6371
+         END AS km
   FROM (SELECT DISTINCT * FROM order_lines) l JOIN p USING (order_id) JOIN (SELECT DISTINCT * FROM buyers) b USING (customer_id)
   JOIN sellers s USING (seller_id) LEFT JOIN g f ON f.zip = s.seller_zip_code LEFT JOIN g t ON t.zip = b.customer_zip_code
 )

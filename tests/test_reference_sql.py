@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame
-from marketlens.plans import customers, dashboard, growth, kpis, orders, rfm
+from marketlens.plans import customers, dashboard, growth, kpis, operations, orders, reviews, rfm
 from marketlens.plans.cohorts import cohort_period_counts, cohort_retention_rates
 from marketlens.plans.reference_sql import reference_sql
 
@@ -31,6 +31,11 @@ PLANS = {
     "order_value_vs_state_avg": orders.order_value_vs_state_avg,
     "retained_customers_two_years": customers.retained_customers_two_years,
     "high_value_preferred_category": customers.high_value_preferred_category,
+    "payment_reconciliation": operations.payment_reconciliation,
+    "products_bought_together": operations.products_bought_together,
+    "seller_scorecard": operations.seller_scorecard,
+    "shipping_route_profile": operations.shipping_route_profile,
+    "review_words_by_score": reviews.review_words_by_score,
 }
 
 
