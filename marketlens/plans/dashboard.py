@@ -220,7 +220,7 @@ def dashboard_headline_measures(spark: SparkSession, source) -> DataFrame:
     return headline_measures(sales_rows(spark, source))
 
 
-def slicer_filtered_measures(
+def selected_rows(
     spark: SparkSession,
     source,
     years: Iterable[int] | None = None,
@@ -230,12 +230,12 @@ def slicer_filtered_measures(
     statuses: Iterable[str] | None = None,
     categories: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Headline measures over the rows kept by the slicer selections.
+    """The flat rows kept by the slicer selections.
 
-    A selection left as ``None`` keeps every row; a given set keeps rows whose
-    value is in it.  The selections become one pushed-down filter.
+    A selection left as ``None`` keeps every row; a given set keeps rows whose value is in it.
+    Segments are computed only if some are selected.
     """
-    flat = flat_rows(spark, source)
+    flat = (sales_rows if segments is None else flat_rows)(spark, source)
     selections = {
         "order_year": years,
         "customer_region": regions,
@@ -247,7 +247,44 @@ def slicer_filtered_measures(
     for col, chosen in selections.items():
         if chosen is not None:
             flat = flat.where(F.col(col).isin(list(chosen)))
-    return headline_measures(flat)
+    return flat
+
+
+def slicer_filtered_measures(spark: SparkSession, source, **selections) -> DataFrame:
+    """Headline measures over the rows that ``selected_rows`` keeps."""
+    return headline_measures(selected_rows(spark, source, **selections))
+
+
+# Columns that each visual of a category's page groups by.
+CATEGORY_VISUALS = {
+    "total": [],
+    "month": ["order_month_label"],
+    "region": ["customer_region"],
+    "state": ["customer_region", "customer_state"],
+    "city": ["customer_region", "customer_state", "customer_city"],
+}
+
+
+def category_drillthrough(spark: SparkSession, source, **selections) -> DataFrame:
+    """Every category's page: total, monthly trend and regional drill-down of the rows that ``selected_rows`` keeps.
+
+    An order has one buyer and one month, so rows are reduced to one per category and order first,
+    and orders are then counted as rows.
+    """
+    cat, parts = "product_category_english", ["order_month_label", *CATEGORY_VISUALS["city"]]
+    per_order = selected_rows(spark, source, **selections).groupBy(cat, "order_id", *parts).agg(
+        _revenue().alias("_revenue"), F.count("*").alias("_items"), F.sum("price").alias("_price"), F.count("price").alias("_priced")
+    )
+    grouped_out = {name: sum(1 << i for i, c in enumerate(reversed(parts)) if c not in by) for name, by in CATEGORY_VISUALS.items()}
+    visual = F.create_map(*(F.lit(x) for name, bits in grouped_out.items() for x in (bits, name)))
+    measures = per_order.groupingSets([[cat, *by] for by in CATEGORY_VISUALS.values()], cat, *parts).agg(
+        F.grouping_id().cast("int").alias("_visual"),
+        as_double(F.sum("_revenue")).alias("revenue"),
+        F.count("*").alias("orders"),
+        F.sum("_items").alias("items_sold"),
+        (F.sum("_price") / F.nullif(F.sum("_priced"), F.lit(0))).alias("avg_item_price"),
+    )
+    return measures.select(cat, visual[F.col("_visual")].alias("visual"), *parts, "revenue", "orders", "items_sold", "avg_item_price")
 
 
 def current_vs_prior_year_revenue(spark: SparkSession, source) -> DataFrame:

@@ -50,8 +50,12 @@ def order_reviews(t: Tables) -> DataFrame:
     return review_scores(t).groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
-def flat_lines(t: Tables) -> DataFrame:
-    """The reporting rows without segment and cohort (28 minus 3 columns)."""
+def flat_lines(t: Tables, numbered: bool = False) -> DataFrame:
+    """The reporting rows without segment and cohort (28 minus 3 columns).
+
+    ``numbered`` adds ``order_item_id``, which with ``order_id`` identifies a line.
+    """
+    key = ["order_id", "order_item_id"] if numbered else ["order_id"]
     o = orders(t).select(
         "order_id",
         "customer_id",
@@ -69,7 +73,7 @@ def flat_lines(t: Tables) -> DataFrame:
     )
     sellers = t.sellers.select("seller_id", "seller_state")
     rows = (
-        t.lines.select("order_id", "product_id", "seller_id", "price", "freight_value")
+        t.lines.select(*key, "product_id", "seller_id", "price", "freight_value")
         .join(o, "order_id", "inner")
         .join(buyers, "customer_id", "left")
         .join(products, "product_id", "left")
@@ -79,7 +83,7 @@ def flat_lines(t: Tables) -> DataFrame:
     )
     d = F.col("order_date")
     return rows.select(
-        "order_id",
+        *key,
         "order_date",
         F.year(d).alias("order_year"),
         F.month(d).alias("order_month"),

@@ -11,6 +11,9 @@ committed files instead of re-running the plan that produced them.
 
 from __future__ import annotations
 
+import warnings
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
@@ -45,6 +48,7 @@ COHORTS = "customer_cohorts"
 SEGMENTS = "rfm_segments"
 TOP50 = "top50_high_value_customers"
 FLAT_EXPORT_NAME = "flat_export"
+SAVED_EXPORT = "flat_export_saved_segments"
 SUMMARY = "kpi_summary"
 LOAD_REPORT = "load_report"
 LOAD_RESULT = "load_result"
@@ -108,6 +112,36 @@ def load_raw_tables(
     return read_current(spark, base, LOAD_REPORT, schema=report.schema)
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """``column_name``, ``row_count``, ``filled`` and ``distinct_values`` of each column.
+
+    Values are counted per column and value first, so no task gets a whole column.
+    """
+    names = df.sparkSession.createDataFrame([[c] for c in df.columns], "column_name string")
+    cells = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns))))
+    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n")).groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"), F.count("value").alias("distinct_values")
+    )
+    return names.join(counts, "column_name", "left").na.fill(0)
+
+
+def load_csv_files(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Load the nine raw tables from the ``<table>.csv`` files in ``source``, write them typed and profile every column.
+
+    A missing file raises ``MissingTableError`` naming it before anything is written.
+    """
+    t = Tables(spark, source, "csv")
+    base = outputs_of(spark, source, root)
+    for name in RAW_SCHEMAS:
+        t.raw(name)
+    profiles = []
+    for name in RAW_SCHEMAS:
+        publish(typed_table(t, name), base, f"typed/{name}")
+        profile = column_profile(read_current(spark, base, f"typed/{name}"))
+        profiles.append(profile.select(F.lit(name).alias("table_name"), *profile.columns))
+    return reduce(DataFrame.union, profiles)
+
+
 def load_passed(report: DataFrame) -> DataFrame:
     """One row: whether every table of a load report reached its minimum."""
     return report.agg(F.bool_and("passed").alias("passed"))
@@ -246,6 +280,28 @@ def build_flat_export(
     return export
 
 
+def read_saved(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The current run of output ``name``, or no rows, with a warning, if there is none."""
+    try:
+        return read_current(spark, root, name)
+    except FileNotFoundError as missing:
+        warnings.warn(f"{missing}; its columns get their defaults", stacklevel=3)
+        return spark.createDataFrame([], schema)
+
+
+def export_with_saved_segments(spark: SparkSession, source: str | Tables, saved: str, root: str | None = None) -> DataFrame:
+    """Export the flat table with the segments and cohorts that an earlier run saved under ``saved``.
+
+    Nothing is scored anew: customers that the saved tables don't know, and all if a table is
+    missing, get the defaults ``Unscored``, 0 and ``Unknown``.
+    """
+    segments = read_saved(spark, saved, SEGMENTS, "customer_unique_id string, rfm_segment string, is_high_value int")
+    cohorts = read_saved(spark, saved, COHORTS, "customer_unique_id string, cohort_month string")
+    base = outputs_of(spark, source, root)
+    publish(with_customer_facts(flat_lines(as_tables(spark, source)), segments, cohorts), base, SAVED_EXPORT, fmt="csv", options=CSV_OPTIONS)
+    return read_current(spark, base, SAVED_EXPORT, schema=FLAT_EXPORT, options=CSV_OPTIONS)
+
+
 def summary_schema(spark: SparkSession, t: Tables) -> StructType:
     """Schema of the summary document."""
     return (
@@ -334,7 +390,9 @@ __all__ = [
     "build_flat_export",
     "build_rfm_segments",
     "build_top50_high_value",
+    "export_with_saved_segments",
     "kpi_summary_document",
+    "load_csv_files",
     "load_passed",
     "load_raw_tables",
     "read_typed_export",

@@ -7,6 +7,8 @@ to a profile adds an aggregate expression, not another pass over the data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,9 +125,59 @@ def approx_delivery_quantiles(spark: SparkSession, source, accuracy: int = 10_00
     )
 
 
+# Child table and column, parent table and column.
+RELATIONS = [
+    ("purchases", "customer_id", "buyers", "customer_id"),
+    ("order_lines", "order_id", "purchases", "order_id"),
+    ("payments", "order_id", "purchases", "order_id"),
+    ("reviews", "order_id", "purchases", "order_id"),
+    ("order_lines", "product_id", "products", "product_id"),
+    ("order_lines", "seller_id", "sellers", "seller_id"),
+    ("products", "product_category_name", "category_names", "product_category_name"),
+    ("buyers", "customer_zip_code", "geolocation", "zip_code_prefix"),
+    ("sellers", "seller_zip_code", "geolocation", "zip_code_prefix"),
+]
+
+
+def relation_counts(t: Tables, child: str, column: str, parent: str, parent_column: str) -> DataFrame:
+    """One row for a key relation. Both sides are reduced to a row per key before they meet."""
+    children = t.clean(child).groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
+    parents = t.raw(parent).select(F.col(parent_column).alias("key")).dropna().distinct().withColumn("known", F.lit(True))
+    orphan = F.col("key").isNotNull() & F.col("known").isNull()
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    return children.join(parents, "key", "full").agg(
+        F.lit(child).alias("child_table"),
+        F.lit(column).alias("child_column"),
+        F.lit(parent).alias("parent_table"),
+        total("n").alias("row_count"),
+        total(F.when(F.col("key").isNull(), F.col("n"))).alias("null_rows"),
+        total(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_values"),
+        F.count_if(F.col("n").isNull()).alias("unused_parents"),
+    )
+
+
+def orphans(t: Tables, child: str, column: str, parent: str, parent_column: str) -> DataFrame:
+    """Rows of ``child`` whose key no row of ``parent`` has; null keys are not orphans."""
+    parents = t.raw(parent).select(F.col(parent_column).alias(column))
+    return t.clean(child, F.col(column).isNotNull()).join(parents, column, "left_anti").select(t.raw(child).columns)
+
+
+def foreign_key_report(spark: SparkSession, source: str | Tables, root: str | None = None) -> DataFrame:
+    """Count the rows without a match in every key relation between the raw tables, and write
+    them to the quarantine tables ``orphans/<child table>_<column>``."""
+    from marketlens.plans.pipeline import outputs_of
+
+    t = as_tables(spark, source)
+    for relation in RELATIONS:
+        publish(orphans(t, *relation), outputs_of(spark, t, root), f"orphans/{relation[0]}_{relation[1]}")
+    return reduce(DataFrame.union, (relation_counts(t, *relation) for relation in RELATIONS))
+
+
 __all__ = [
     "approx_delivery_quantiles",
     "approx_monthly_unique_customers",
+    "foreign_key_report",
     "orders_profile",
     "quarantined_purchases",
     "timestamp_quality",

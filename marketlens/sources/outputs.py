@@ -93,6 +93,16 @@ def current(spark: SparkSession, root: str, name: str) -> dict:
     return last[0].asDict()
 
 
+def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of all committed runs of ``name``, oldest first; the log holds one small row per run."""
+    try:
+        return [r["path"] for r in commits(spark, root, name).orderBy("run_id").collect()]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return []
+
+
 def read_current(
     spark: SparkSession, root: str, name: str, schema: StructType | None = None, options: dict | None = None
 ) -> DataFrame:

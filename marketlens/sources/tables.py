@@ -11,31 +11,48 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlens.sources.schemas import COPY_KEYS, RAW_SCHEMAS, UNIQUE_TABLES
 
 
+# Fields may hold line breaks; a quote inside a quoted field is doubled.
+CSV_INPUT = {"header": "true", "multiLine": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
+
 class MissingTableError(FileNotFoundError):
     """A raw table the analysis needs is not present."""
 
 
 @dataclass
 class Tables:
-    """The raw tables under ``base``, one ``<name>.parquet`` each."""
+    """The raw tables under ``base``, one ``<name>.parquet`` each, or ``<name>.csv`` with ``suffix="csv"``.
+
+    Each is a file or a folder of files. A CSV file is read by one task, so a large table is best given
+    as a folder. CSV has no empty text: empty fields are null.
+    """
 
     spark: SparkSession
     base: str
+    suffix: str = "parquet"
     _raw: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
-        return f"{self.base.rstrip('/')}/{name}.parquet"
+        return f"{self.base.rstrip('/')}/{name}.{self.suffix}"
+
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(RAW_SCHEMAS[name])
+        if self.suffix == "parquet":
+            return reader.parquet(self.path(name))
+        texts = [f.name for f in RAW_SCHEMAS[name] if isinstance(f.dataType, StringType)]
+        return reader.options(**CSV_INPUT).csv(self.path(name)).withColumns({c: F.nullif(c, F.lit("")) for c in texts})
 
     def raw(self, name: str) -> DataFrame:
         """The table as stored (repeats included), read with its declared schema."""
         if name not in self._raw:
-            schema = RAW_SCHEMAS[name]
             try:
-                df = self.spark.read.schema(schema).parquet(self.path(name))
+                df = self._read(name)
             except Exception as exc:  # Spark reports a missing path as AnalysisException
                 if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                     raise MissingTableError(f"table '{name}' not found at {self.path(name)}") from exc

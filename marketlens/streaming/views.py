@@ -3,7 +3,8 @@
 The order-line reporting rows combine eight tables with left joins: a payment
 or review that arrives after its line must revise that line's row, which an
 append-only stream cannot do.  So the input streams are landed exactly once
-(see ``landing``) and the rows are evaluated over all landed rows.  The sales
+(see ``landing``) and the rows are evaluated over all landed rows
+(``revisions`` evaluates only those that new input can change).  The sales
 views that only ever add to their totals are maintained incrementally
 instead (see ``incremental``).
 
@@ -18,28 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans.flat import flat_lines
+from marketlens.plans.flat import flat_lines, typed
 from marketlens.sources.outputs import output_root, publish, read_current
 from marketlens.streaming.landing import stream_key, land_tables
 
 FLAT_TABLES = ("purchases", "buyers", "order_lines", "products", "payments", "reviews", "sellers", "category_names")
-STREAM_FLAT_COLUMNS = [
-    "order_id",
-    "order_date",
-    "order_status",
-    "customer_id",
-    "customer_unique_id",
-    "product_id",
-    "seller_id",
-    "price",
-    "freight_value",
-    "total_item_value",
-    "payment_type",
-    "payment_installments",
-    "payment_value",
-    "review_score",
-    "delivery_days",
-]
 
 
 def stream_flat_enrichment(
@@ -52,7 +36,7 @@ def stream_flat_enrichment(
     """The order-line reporting rows over all streamed input, written as a new
     committed run of the ``stream_flat_rows`` table and returned as written."""
     t = land_tables(spark, source, FLAT_TABLES, landing, checkpoint)
-    rows = flat_lines(t).select(*STREAM_FLAT_COLUMNS)
+    rows = typed(flat_lines(t))
     base = root or f"{output_root(spark)}/{stream_key(source)}"
     publish(rows, base, "stream_flat_rows")
     return read_current(spark, base, "stream_flat_rows")

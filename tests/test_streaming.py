@@ -5,9 +5,9 @@ import os
 import pyarrow.parquet as pq
 
 from helpers import assert_same_rows
-from marketlens.plans.flat import flat_lines
+from marketlens.plans.flat import flat_lines, typed
 from marketlens.sources.tables import Tables
-from marketlens.streaming.views import FLAT_TABLES, STREAM_FLAT_COLUMNS, stream_flat_enrichment
+from marketlens.streaming.views import FLAT_TABLES, stream_flat_enrichment
 
 LATE = ("order_lines", "payments", "reviews")
 
@@ -29,7 +29,7 @@ def test_late_payments_and_reviews_revise_rows(spark, data_dir, scratch):
     for name, table in held.items():
         pq.write_table(table, f"{dataset}/{name}.parquet/part-1.parquet")
     final = stream_flat_enrichment(spark, dataset, landing, checkpoint, root).toPandas()
-    expected = flat_lines(Tables(spark, source)).select(*STREAM_FLAT_COLUMNS).toPandas()
+    expected = typed(flat_lines(Tables(spark, source))).toPandas()
     assert len(early) < len(final)
     assert_same_rows(final, expected)
     again = stream_flat_enrichment(spark, dataset, landing, checkpoint, root).toPandas()
