@@ -22,6 +22,7 @@ from marketlens.llm.stored import stored
 
 MIN_SITES = 6
 SKETCH_BITS = 12
+SALTS = 16
 LINE_HASH = "xxhash64(trim(BOTH ' \\t\\r' FROM line))"
 
 
@@ -39,7 +40,11 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     margin = max(1, math.ceil(3 * 1.04 / math.sqrt(1 << SKETCH_BITS) * min_sites))
     spread = stored(spread.where(F.col("sites") >= min_sites - margin))
     sure, near = spread.where(F.col("sites") > min_sites + margin), spread.where(F.col("sites") <= min_sites + margin)
-    exact = lines.join(near.select("line"), "line").groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
+    # a line on very many documents is looked up by SALTS tasks, each of which passes on its sites once
+    salted = lines.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS)))
+    wanted = near.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    pairs = salted.join(wanted, ["line", "salt"]).select("line", "salt", "site").distinct()
+    exact = pairs.groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
     return sure.select("line", "first").union(near.join(exact.select("line"), "line").select("line", "first"))
 
 
