@@ -3,6 +3,11 @@
 How widely a line is spread is the number of different sites whose documents hold it. One HyperLogLog
 sketch per line hash counts them; sketches merge, so a line on a third of all documents is no larger
 than another. Lines whose estimate lies within the sketch's error of the limit are counted exactly.
+
+Lines of under SHORT_LINE characters are often ordinary sentences, which reach any number of sites by chance
+once the sites have enough documents. A site counts for such a line only if at least one in SHORT_ONE_IN of
+its documents that aren't blank holds it, which doesn't change as the table grows. These are counted exactly.
+
 A line at or above the limit is boilerplate: it stays in the document of smallest doc_id that holds
 it and is cut from all others, so a text that was copied to many sites survives once.
 
@@ -18,22 +23,40 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.stored import stored
+from marketlens.llm.stored import hint_small, stored
 
 MIN_SITES = 6
 SKETCH_BITS = 12
 SALTS = 16
-LINE_HASH = "xxhash64(trim(BOTH ' \\t\\r' FROM line))"
+SHORT_LINE = 40
+SHORT_ONE_IN = 200
+TRIMMED = "trim(BOTH ' \\t\\r' FROM line)"
+LINE_HASH = f"(xxhash64({TRIMMED}) & -2L | int(length({TRIMMED}) < {SHORT_LINE}))"  # the lowest bit marks short lines
+IS_SHORT = "line & 1 = 1"
 
 
 def line_table(documents: DataFrame, site: str = "source") -> DataFrame:
-    """`doc_id`, `site` and `line`, a 64-bit hash, for each different line of a document that isn't blank."""
+    """`doc_id`, `site` and `line`, a 64-bit hash, for each different line of a document that isn't blank.
+
+    `opens` holds for one line of each document, so that documents can be counted.
+    """
     hashes = f"array_distinct(transform(filter(split(text, '\\n'), line -> line RLIKE '\\\\S'), line -> {LINE_HASH}))"
-    return documents.where("doc_id IS NOT NULL").select("doc_id", F.col(site).alias("site"), F.explode(F.expr(hashes)).alias("line"))
+    exploded = documents.where("doc_id IS NOT NULL").select("doc_id", F.col(site).alias("site"), F.posexplode(F.expr(hashes)).alias("place", "line"))
+    return exploded.select("doc_id", "site", "line", (F.col("place") == 0).alias("opens"))
+
+
+def widespread_short_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """`line` and `first` of short lines that are on a set share of the documents of at least `min_sites` sites."""
+    sizes = stored(lines.where("opens AND site IS NOT NULL").groupBy("site").agg(F.count("*").alias("documents")))
+    held = lines.where(IS_SHORT).groupBy("line", "site").agg(F.count("*").alias("holding"), F.min("doc_id").alias("first"))
+    counts = F.count_if(F.col("holding") * SHORT_ONE_IN >= F.col("documents")).alias("sites")
+    spread = held.join(hint_small(sizes, sizes.count()), "site", "left").groupBy("line").agg(counts, F.min("first").alias("first"))
+    return spread.where(F.col("sites") >= min_sites).select("line", "first")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """`line` and `first`, the smallest doc_id, of lines on at least `min_sites` sites."""
+    short, lines = widespread_short_lines(lines, min_sites), lines.where(f"NOT ({IS_SHORT})")
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("doc_id").alias("first")
     )
@@ -45,7 +68,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     wanted = near.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     pairs = salted.join(wanted, ["line", "salt"]).select("line", "salt", "site").distinct()
     exact = pairs.groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
-    return sure.select("line", "first").union(near.join(exact.select("line"), "line").select("line", "first"))
+    return sure.select("line", "first").union(near.join(exact.select("line"), "line").select("line", "first")).union(short)
 
 
 def drop_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:

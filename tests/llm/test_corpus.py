@@ -115,12 +115,22 @@ def test_only_widespread_lines_are_cut(spark):
     assert line_dedup.drop_widespread_lines(documents.limit(0)).count() == 0
 
 
-def test_lines_at_the_limit_are_counted_exactly(spark):
-    rows = [(n * 1000 + i, f"line {n}", f"s{i}", "x") for n in range(90, 110) for i in range(n)]
+@pytest.mark.parametrize("more", ["", " of those that are long enough to count wherever they stand"])
+def test_lines_at_the_limit_are_counted_exactly(spark, more):
+    rows = [(n * 1000 + i, f"line {n}{more}", f"s{i}", "x") for n in range(90, 110) for i in range(n)]
     lines = line_dedup.line_table(spark.createDataFrame(rows, DOCUMENTS))
     assert line_dedup.widespread_lines(lines, 100).count() == 10
 
 
+def test_short_sentences_stay_however_many_documents_sites_have(spark):
+    chance, notice, long = "Was.", "All rights reserved.", "This long line is on one document of each site only."
+    extra = {0: f"\n{chance}", 1: f"\n{notice}", 2: f"\n{notice}", 3: f"\n{long}"}
+    rows = [(i * 8 + site, f"own {i} {site}{extra.get(i, '')}", f"s{site}", "x") for i in range(300) for site in range(8)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_widespread_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    firsts = {8, 24}
+    assert found == {i: text if i < 8 or i in firsts else text.split("\n")[0] for i, text, *_ in rows}
+
+
 def test_mixture_keeps_every_document_and_meets_the_limit(spark):
     rows = [(i, "w " * (1 + i % 5), "big" if i % 3 else f"small{i % 4}", "x") for i in range(3000)] + [(None, None, None, None), (9000, "", "empty", "x")]
     documents = spark.createDataFrame(rows, DOCUMENTS)
