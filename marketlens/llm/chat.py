@@ -4,11 +4,13 @@ A template is any function from a list of (role, text) turns to one string. Wher
 output is found by rendering one turn more at a time and comparing consecutive outputs: what is new is
 the turn's span. Its text is found by rendering the turn with two one-character texts, which differ
 from the place where the text begins, and with none, which gives the length of what surrounds it. If an
-output doesn't begin with the one before, the template rewrites history, and the row says so.
+output doesn't begin with the one before, the template rewrites history, and the row says so; spans of
+turns before the rewrite then hold for the output up to their own turn.
 
-Long conversations are rendered in blocks of BLOCK_TURNS turn numbers, so a conversation of any length
-is spread over tasks. Blocks after the first are rendered behind a fixed opening turn, of which only the
-new part is kept; for this a turn's markup may depend on whether it comes first, not on further turns.
+A template may look at all turns, so a conversation is rendered whole, each turn behind its real earlier
+ones, which takes time that grows with the square of its length. Templates declared `turn_by_turn` are spared
+this: their conversations are rendered in blocks of BLOCK_TURNS turn numbers, spread over tasks. Blocks after
+the first are rendered behind a fixed opening turn, of which only the new part is kept.
 
 Turns are ordered by number, then role and text; null numbers come first in the first block, and null roles and texts are
 empty. Repeated rows are repeated turns. Rows with a null conv_id form one conversation.
@@ -50,6 +52,13 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def turn_by_turn(template: Template) -> Template:
+    """Declares that a turn's markup in `template` may depend on whether it comes first, but not on other turns."""
+    template.turn_by_turn = True
+    return template
+
+
+@turn_by_turn
 def marked_turns(turns: list[Turn]) -> str:
     """The template `### role: text</turn>` with one turn a line."""
     return "".join(f"### {escape(role)}: {escape(text)}</turn>\n" for role, text in turns)
@@ -58,7 +67,7 @@ def marked_turns(turns: list[Turn]) -> str:
 def render(turns: list[Turn], template: Template, before: list[Turn], learn_from: str = "assistant") -> tuple[str, list[dict], bool]:
     """New output of `turns` behind `before`, the spans in it, and whether the template rewrote history."""
     shown = list(before)
-    opening = output = template(shown)
+    opening = output = template(shown) if shown else ""
     spans, rewritten = [], False
     for role, text in turns:
         probes = [template([*shown, (role, x)]) for x in ("", "0", "1")]
@@ -77,7 +86,7 @@ def render(turns: list[Turn], template: Template, before: list[Turn], learn_from
 def format_conversations(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
     """`conv_id`, `block`, `formatted`, `spans` in characters of `formatted`, and `rewritten`, a row per block.
 
-    Reads the columns conv_id, turn, role and text. The loss mask covers the texts of the spans that have `loss`.
+    There is one block a conversation unless the template is declared `turn_by_turn`. Reads the columns conv_id, turn, role and text. The loss mask covers the texts of the spans that have `loss`.
     """
 
     def format_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +98,8 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
             if rows:
                 yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["block"], *columns], ["conv_id", "block", "formatted", "spans", "rewritten"])
 
-    block = F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS).cast("long").alias("block")
+    by_turn = getattr(template, "turn_by_turn", False)
+    block = (F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS) if by_turn else F.lit(0)).cast("long").alias("block")
     turn = F.struct("turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))).alias("one")
     blocks = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), block, turn).groupBy("conv_id", "block")
     blocks = blocks.agg(F.sort_array(F.collect_list("one")).alias("turns"))

@@ -194,6 +194,22 @@ def test_templates_that_rewrite_history_are_reported():
     assert not chat.render([("user", "a"), ("assistant", "b")], chat.marked_turns, [])[2]
 
 
+def test_templates_see_the_real_earlier_turns(spark):
+    def last_thought(turns):
+        """Demands alternating roles and shows thoughts only in the last answer."""
+        if any(role != ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns)):
+            raise ValueError("roles must alternate")
+        last = max((i for i, (role, _) in enumerate(turns) if role == "assistant"), default=None)
+        return "<s>" + "".join(f"[{role}]{text if i == last else text.split('~')[-1]}\n" for i, (role, text) in enumerate(turns))
+
+    # Made-up chats; only the second has a thought, which a later answer hides.
+    chats = {c: [(("user", "assistant")[i % 2], f"{'thought~' if (c, i) == (2, 15) else ''}turn {i}") for i in range(20)] for c in (1, 2)}
+    rows = [(c, i, *turn) for c, turns in chats.items() for i, turn in enumerate(turns)]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), last_thought).orderBy("conv_id", "block").collect()
+    assert {c: "".join(r.formatted for r in found if r.conv_id == c) for c in chats} == {c: last_thought(turns) for c, turns in chats.items()}
+    assert {c: any(r.rewritten for r in found if r.conv_id == c) for c in chats} == {1: False, 2: True}
+
+
 def test_order_minhash_follows_edits_and_order(spark, odd_documents):
     rng = random.Random(1)
     text = sentence(rng, 400)
