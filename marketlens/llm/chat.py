@@ -9,10 +9,11 @@ turns before the rewrite then hold for the output up to their own turn.
 
 A template may look at all turns, so a conversation is rendered whole, each turn behind its real earlier
 ones, which takes time that grows with the square of its length. Templates declared `turn_by_turn` are spared
-this: their conversations are rendered in blocks of BLOCK_TURNS turn numbers, spread over tasks. Blocks after
-the first are rendered behind a fixed opening turn, of which only the new part is kept.
+this: their conversations are rendered in blocks of BLOCK_TURNS turns, counted in their order whatever their
+numbers, and spread over tasks. Blocks after the first are rendered behind a fixed opening turn, of which only
+the new part is kept.
 
-Turns are ordered by number, then role and text; null numbers come first in the first block, and null roles and texts are
+Turns are ordered by number, then role and text; null numbers come first, and null roles and texts are
 empty. Repeated rows are repeated turns. Rows with a null conv_id form one conversation.
 """
 
@@ -28,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.ranking import global_rank
+
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
@@ -92,17 +95,19 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     def format_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turns = [[(x["role"], x["text"]) for x in row] for row in batch["turns"].to_pylist()]
-            first = [block <= 0 for block in batch["block"].to_pylist()]
+            first = [block == 0 for block in batch["block"].to_pylist()]
             rows = [render(x, template, [] if is_first else OPENING) for x, is_first in zip(turns, first, strict=True)]
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.string(), SPANS, pa.bool_()), strict=True)]
             if rows:
                 yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["block"], *columns], ["conv_id", "block", "formatted", "spans", "rewritten"])
 
-    by_turn = getattr(template, "turn_by_turn", False)
-    block = (F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS) if by_turn else F.lit(0)).cast("long").alias("block")
-    turn = F.struct("turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))).alias("one")
-    blocks = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), block, turn).groupBy("conv_id", "block")
-    blocks = blocks.agg(F.sort_array(F.collect_list("one")).alias("turns"))
+    said = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
+    turns, block = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *said), F.lit(0)
+    if getattr(template, "turn_by_turn", False):
+        order = [F.col("turn"), F.col("role"), F.col("text"), F.col("row")]  # the row number spreads repeated turns
+        turns = global_rank(turns.withColumn("row", F.monotonically_increasing_id()), order, "place", None, group="conv_id")
+        block = F.floor((F.col("place") - 1) / BLOCK_TURNS)
+    blocks = turns.groupBy("conv_id", block.cast("long").alias("block")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     return blocks.mapInArrow(format_blocks, FORMATTED)
 
 

@@ -188,6 +188,14 @@ def test_conversations_read_back_whole(spark):
     assert not any(r.rewritten for r in rows)
 
 
+def test_blocks_stay_small_whatever_the_turn_numbers(spark):
+    # Made-up turns without numbers, with one number for all, and repeated ones.
+    rows = [(None, None, "user", f"{i:02}") for i in range(40)] + [(1, 7, "user", f"{i:02}") for i in range(40)] + [(2, None, None, None)] * 40
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("conv_id", "block").collect()
+    assert [(r.conv_id, r.block, len(r.spans)) for r in found] == [(c, b, n) for c in (None, 1, 2) for b, n in enumerate((16, 16, 8))]
+    assert [(r.conv_id, *turn) for r in found for turn in chat.read_turns(r.formatted)] == [(c, role or "", text or "") for c, _, role, text in rows]
+
+
 def test_templates_that_rewrite_history_are_reported():
     last_only = lambda turns: "".join(f"[{role}]{text if i == len(turns) - 1 else ''}\n" for i, (role, text) in enumerate(turns))
     assert chat.render([("user", "a"), ("assistant", "b")], last_only, [])[2]
