@@ -40,12 +40,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 def kmer_hashes(text: str, k: int = KMER) -> np.ndarray:
     """A 64-bit hash for each k-mer and its occurrence number, in text order; `k` is a power of two."""
     hashes = mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
+    hashes = np.pad(hashes, (0, max(0, k - len(hashes))))  # a shorter text is one k-mer of all its characters
     span = 1
-    while span < k and len(hashes) > span:
+    while span < k:
         hashes = hashes[:-span] * np.uint64(0x9E3779B97F4A7C15 + 2 * span) + hashes[span:]
         span *= 2
-    if span < k:
-        hashes = hashes[:1] + np.uint64(len(text))
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     new = np.r_[True, ordered[1:] != ordered[:-1]]

@@ -229,6 +229,13 @@ def test_order_minhash_follows_edits_and_order(spark, odd_documents):
     assert odd_documents.select(order_minhash.fingerprint_column("text").alias("f")).where("length(f) = 256").count() == odd_documents.count()
 
 
+def test_every_character_of_a_short_text_counts():
+    texts = ["abcdefg"[:n] for n in range(1, 8)]
+    texts += [text[:i] + "X" + text[i + 1 :] for text in texts for i in range(len(text))]
+    assert len({order_minhash.fingerprint(text) for text in texts}) == len(texts)
+    assert all(len(order_minhash.kmer_hashes(text)) == 1 for text in texts)
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
