@@ -60,7 +60,8 @@ class CurveIndex:
         directions = np.stack([np.linalg.qr(random.normal(size=(size, min(size, DIRECTIONS))))[0] for _ in range(curves)])
         projected = np.einsum("ni,cij->cnj", unit(sample), directions)
         index = cls(directions, projected.mean(axis=1), projected.std(axis=1) + 1e-9, random.uniform(0, 1, (curves, directions.shape[2])), [])
-        index.limits = [np.quantile(keys, np.arange(1, ranges) / ranges) for keys in index.keys(sample)]
+        # limits are different keys of the sample, so each range holds vectors and its neighbours are the nearest on the curve
+        index.limits = [np.unique(np.quantile(keys, np.arange(1, ranges) / ranges, method="higher")) for keys in index.keys(sample)]
         return index
 
     def keys(self, vectors: np.ndarray) -> list[np.ndarray]:

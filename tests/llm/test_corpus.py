@@ -261,6 +261,15 @@ def test_nearest_vectors_and_unusable_ones(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
 
 
+def test_ranges_between_equal_vectors_are_not_empty():
+    vectors = np.random.default_rng(4).normal(size=(3000, 8))
+    vectors[::3] = vectors[0]
+    index = neighbours.CurveIndex.fit(vectors, 16, 40)
+    for limits, keys in zip(index.limits, index.keys(vectors), strict=True):
+        held = np.unique(np.searchsorted(limits, keys, side="right"))
+        assert len(held) > 20 and held[-1] == len(limits) and (np.diff(held) == 1).all()
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(5)
     good = [sentence(rng, rng.randrange(5, 200)) for _ in range(300)]
