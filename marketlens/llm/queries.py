@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, line_dedup, mixing, neighbours, quality, simhash, toxicity, url_filter
+from marketlens.llm import bpe, html_text, line_dedup, mixing, neighbours, quality, simhash, toxicity, url_filter, vector_codes
 from marketlens.llm.stored import stored
 
 
@@ -79,3 +81,24 @@ def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return neighbours.nearest(table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def vector_code_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Short code of every vector, its error and that of all vectors of its label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(table(spark, source, "embeddings"), "label")
+    codes = stored(codes)
+    numbers = ",".join(str(x) for book in codebooks for x in book.reshape(-1))
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error")).toDF("of_label", "label_error")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id",
+        F.expr("lower(array_join(transform(code, x -> lpad(hex(x), 2, '0')), ''))").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html_text.with_main_text(table(spark, source, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
