@@ -159,11 +159,13 @@ class ToxicityModel:
         return found.withColumn("toxicity_margin", vector_to_array("toxicity_raw")[1]).drop("toxicity_features", "toxicity_raw", "toxicity_probability", "toxicity_label")
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """`documents` with the column `score`, the probability that the text is toxic."""
+        """`documents` with the column `score`, the probability that the text is toxic, which replaces one of that name."""
         if self.trees is None:
             return documents.withColumn("score", F.lit(self.share))
-        found = self.margins(documents.withColumn("toxicity_features", feature_column(text, [self.lexicon])))
-        return self.calibration.transform(found).drop("toxicity_margin").withColumn("score", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)))
+        found = self.margins(documents.select(F.struct("*").alias("document"), feature_column(text, [self.lexicon]).alias("toxicity_features")))
+        score = F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score")
+        kept = [F.col("document")[name].alias(name) for name in documents.columns if name != "score"]
+        return self.calibration.transform(found).select(*kept, score)
 
 
 def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:

@@ -115,9 +115,9 @@ def test_only_widespread_lines_are_cut(spark):
     assert line_dedup.drop_widespread_lines(documents.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("more", ["", " of those that are long enough to count wherever they stand"])
-def test_lines_at_the_limit_are_counted_exactly(spark, more):
-    rows = [(n * 1000 + i, f"line {n}{more}", f"s{i}", "x") for n in range(90, 110) for i in range(n)]
+@pytest.mark.parametrize(("more", "copies"), [("", 3), (" of those that are long enough to count wherever they stand", 1)])
+def test_lines_at_the_limit_are_counted_exactly(spark, more, copies):
+    rows = [(n * 1000 + i + copy * 200_000, f"line {n}{more}", f"s{i}", "x") for n in range(90, 110) for i in range(n) for copy in range(copies)]
     lines = line_dedup.line_table(spark.createDataFrame(rows, DOCUMENTS))
     assert line_dedup.widespread_lines(lines, 100).count() == 10
 
@@ -131,6 +131,20 @@ def test_short_sentences_stay_however_many_documents_sites_have(spark):
     assert found == {i: text if i < 8 or i in firsts else text.split("\n")[0] for i, text, *_ in rows}
 
 
+def test_short_sentences_stay_on_small_sites(spark):
+    rows = [(i, f"own text {i}" + ("\nAnd so." if i % 10 == 0 else ""), f"s{i // 10}", "x") for i in range(2000)]
+    found = line_dedup.drop_widespread_lines(spark.createDataFrame(rows, DOCUMENTS))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: text for i, text, *_ in rows}
+
+
+def test_near_copies_leave_no_fragments(spark):
+    rng = random.Random(8)
+    lines = [sentence(rng) for _ in range(9)]
+    rows = [(i, "\n".join([*lines, f"changed {i}"]), f"s{i}", "x") for i in range(12)]
+    found = line_dedup.drop_widespread_lines(spark.createDataFrame(rows, DOCUMENTS))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: text for i, text, *_ in rows}
+
+
 def test_mixture_keeps_every_document_and_meets_the_limit(spark):
     rows = [(i, "w " * (1 + i % 5), "big" if i % 3 else f"small{i % 4}", "x") for i in range(3000)] + [(None, None, None, None), (9000, "", "empty", "x")]
     documents = spark.createDataFrame(rows, DOCUMENTS)
@@ -295,7 +309,7 @@ def test_toxicity_of_held_out_texts(spark):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     labelled = spark.createDataFrame([*rows, (700, None, None), (701, "", 0)], "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(labelled.where("doc_id % 3 != 1"))
-    scored = model.score(labelled).collect()
+    scored = model.score(labelled.withColumn("score", F.lit("old")).withColumn("document", F.lit(1))).collect()
     assert len(scored) == 602 and all(0 <= r.score <= 1 for r in scored)
     wrong = [r for r in scored if r.doc_id % 3 == 1 and r.toxic is not None and (r.score >= 0.7) != (r.toxic == 1)]
     assert len(wrong) <= 4
