@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 BULK_BYTES = 64
 GROUP_CHARS = 1_000_000
-TREE_CELLS = 1 << 19
+TREE_CELLS = 1 << 17
 
 
 def vocabulary_file(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> str:
