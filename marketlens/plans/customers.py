@@ -1,20 +1,19 @@
 """High-value customers (top 20% by spend) and customers retained across years.
 
-The spend threshold is the value at a nearest-rank position in the sorted
-spend, found with the distributed ``global_rank`` rather than an
-ORDER BY ... OFFSET over a single partition.
+The spend threshold is the value at a nearest-rank position of all customers' spend, found by
+counting (``operators/selection.py``) rather than by an ORDER BY ... OFFSET over a single partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import as_double, mean_half_up, pct_half_up
 from marketlens.functions.times import year_range
-from marketlens.operators.joins import attach_row
-from marketlens.operators.ranking import rows_at_positions
+from marketlens.operators.stored import stored
 from marketlens.plans.common import categories, orders, priced_lines, sales_lines, valid_orders, with_buyer
+from marketlens.plans.rfm import money_at_share
 from marketlens.sources.tables import Tables, as_tables
 
 
@@ -23,24 +22,15 @@ def customer_spend(t: Tables) -> DataFrame:
     return sales_lines(t).groupBy("customer_unique_id").agg(F.sum("revenue").alias("total_spent"))
 
 
-def high_value_customers(t: Tables, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """(high-value customers with total_spent, one-row threshold frame).
+def high_value_customers(spend: DataFrame, share: float = 0.8) -> tuple[DataFrame, Column]:
+    """The rows of a stored ``customer_spend`` whose total_spent reaches the threshold, and the threshold.
 
-    threshold = total_spent at 1-based position floor(share*n)+1 in ascending
-    order; customers with total_spent >= threshold are high value.
+    threshold = total_spent at 1-based position floor(share*n)+1 in ascending order; a customer
+    without any priced line sorts first, and a missing threshold is reached by nobody.
     """
-    spend = customer_spend(t)
-    # A customer without any priced line sorts first, as a missing value does in SQL.
-    keyed = spend.select(
-        F.coalesce(F.col("total_spent"), F.lit(-1)).cast("decimal(38,2)").alias("_k"),
-        F.col("customer_unique_id").alias("_id"),
-    )
-    picked = rows_at_positions(
-        keyed, [F.col("_k"), F.col("_id")], lambda n: {"thr": F.floor(n * F.lit(share)) + 1}
-    )
-    threshold = picked.agg(F.max(F.when(F.col("_k") >= 0, F.col("_k"))).alias("threshold"))
-    hv = attach_row(spend, threshold).where(F.col("total_spent") >= F.col("threshold"))
-    return hv, threshold
+    cents = money_at_share(spend, "total_spent", "customer_unique_id", share)
+    threshold = (F.lit(None if cents is None or cents < 0 else cents).cast("decimal(20,0)") / 100).cast("decimal(38,2)")
+    return spend.where(F.col("total_spent") >= threshold), threshold
 
 
 def high_value_preferred_category(spark: SparkSession, source: str | Tables) -> DataFrame:
@@ -49,7 +39,7 @@ def high_value_preferred_category(spark: SparkSession, source: str | Tables) ->
     Category spend counts the customer's lines of all orders, any status.
     """
     t = as_tables(spark, source)
-    hv, _ = high_value_customers(t)
+    hv, _ = high_value_customers(stored(customer_spend(t)))
     person_orders = with_buyer(orders(t).select("order_id", "customer_id"), t).select("order_id", "customer_unique_id")
     spend_lines = (
         priced_lines(t)
@@ -73,22 +63,20 @@ def high_value_preferred_category(spark: SparkSession, source: str | Tables) ->
 
 def high_value_summary(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Count, threshold, mean spend and revenue share of the top-20%-spend customers."""
-    t = as_tables(spark, source)
-    hv, threshold = high_value_customers(t)
-    total = sales_lines(t).agg(F.sum("revenue").alias("_all"))
-    agg = hv.agg(
-        F.count(F.lit(1)).alias("high_value_customer_count"),
-        F.sum("total_spent").alias("_hv"),
+    spend = stored(customer_spend(as_tables(spark, source)))
+    _, threshold = high_value_customers(spend)
+    high = F.col("total_spent") >= threshold
+    agg = spend.agg(
+        F.count_if(high).alias("high_value_customer_count"),
+        F.sum(F.when(high, F.col("total_spent"))).alias("_hv"),
+        F.sum("total_spent").alias("_all"),
     )
-    return (
-        attach_row(attach_row(agg, threshold), total)
-        .select(
-            "high_value_customer_count",
-            as_double(F.col("threshold")).alias("min_spend_threshold"),
-            mean_half_up(F.col("_hv"), F.col("high_value_customer_count")).alias("avg_spend"),
-            as_double(F.col("_hv")).alias("total_hv_revenue"),
-            pct_half_up(F.col("_hv"), F.col("_all"), 2).alias("pct_of_total_revenue"),
-        )
+    return agg.select(
+        "high_value_customer_count",
+        as_double(threshold).alias("min_spend_threshold"),
+        mean_half_up(F.col("_hv"), F.col("high_value_customer_count")).alias("avg_spend"),
+        as_double(F.col("_hv")).alias("total_hv_revenue"),
+        pct_half_up(F.col("_hv"), F.col("_all"), 2).alias("pct_of_total_revenue"),
     )
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.labels import delivery_bucket, signed_percent
 from marketlens.functions.money import as_double, cents, half_up, ratio_half_up
 from marketlens.operators.joins import attach_row
-from marketlens.plans.flat import flat_lines, flat_table, typed
+from marketlens.operators.stored import stored
+from marketlens.plans.flat import cohort_lines, flat_lines, flat_table, typed
 from marketlens.sources.tables import Tables, as_tables
 
 # The dashboard's date table covers these calendar years.
@@ -49,6 +50,11 @@ def sales_rows(spark: SparkSession, source: "str | Tables | DataFrame") -> DataF
     return typed(flat_lines(as_tables(spark, source)))
 
 
+def cohort_rows(spark: SparkSession, source: "str | Tables | DataFrame") -> DataFrame:
+    """As ``flat_rows``, for measures that use the cohort but no segment, which then isn't computed."""
+    return source if isinstance(source, DataFrame) else cohort_lines(spark, source)
+
+
 def _revenue() -> Column:
     """Exact sum of total_item_value (decimal)."""
     return F.sum(cents("total_item_value"))
@@ -428,13 +434,13 @@ def region_state_city_rollup(spark: SparkSession, source) -> DataFrame:
 
 def segment_overview(spark: SparkSession, source) -> DataFrame:
     """Per segment: customers, revenue, share of all revenue and mean delivery days."""
-    flat = flat_rows(spark, source)
-    total = flat.agg(_revenue().alias("_all"))
-    per = flat.groupBy("rfm_segment").agg(
+    per = flat_rows(spark, source).groupBy("rfm_segment").agg(
         F.count_distinct("customer_id").alias("customers"),
         _revenue().alias("_rev"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     )
+    per = stored(per)  # a row for each segment, read again for the total
+    total = per.agg(F.sum("_rev").alias("_all"))
     share = F.when(F.col("_all") != 0, F.col("_rev").cast("double") / F.col("_all").cast("double"))
     return attach_row(per, total).select(
         "rfm_segment",
@@ -466,14 +472,14 @@ def top50_customer_table(spark: SparkSession, source, k: int = 50) -> DataFrame:
 
 def cohort_matrix_by_order_month(spark: SparkSession, source) -> DataFrame:
     """Distinct per-order customer ids per cohort month and calendar order month."""
-    flat = flat_rows(spark, source)
+    flat = cohort_rows(spark, source)
     return flat.groupBy("customer_cohort_month", F.col("order_month_label").alias("order_period")).agg(
         F.count_distinct("customer_id").alias("customer_count")
     )
 
 
 def cohort_orders_and_size(spark: SparkSession, source) -> DataFrame:
-    flat = flat_rows(spark, source)
+    flat = cohort_rows(spark, source)
     return flat.groupBy("customer_cohort_month").agg(
         F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers")
     )

@@ -120,18 +120,27 @@ def with_customer_facts(lines: DataFrame, segments: DataFrame, cohorts: DataFram
     """The 28-column reporting table from ``flat_lines`` and a segment and a cohort table,
     computed just now or saved by an earlier run; customers missing there get defaults."""
     seg = segments.select("customer_unique_id", "rfm_segment", F.col("is_high_value").alias("is_high_value_customer"))
-    cohort = cohorts.select("customer_unique_id", F.col("cohort_month").alias("customer_cohort_month"))
-    rows = lines.join(seg, "customer_unique_id", "left").join(cohort, "customer_unique_id", "left")
-    rows = rows.withColumns(
+    rows = with_cohort(lines.join(seg, "customer_unique_id", "left"), cohorts).withColumns(
         {
             "rfm_segment": F.coalesce("rfm_segment", F.lit(UNSCORED)),
             "is_high_value_customer": F.coalesce("is_high_value_customer", F.lit(0)).cast("int"),
-            "customer_cohort_month": F.coalesce("customer_cohort_month", F.lit(UNKNOWN_COHORT)),
         }
     )
     return typed(rows)
 
 
+def cohort_lines(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Reporting rows with the customer's cohort month but without segment, which then isn't computed."""
+    t = as_tables(spark, source)
+    return typed(with_cohort(flat_lines(t), customer_cohorts(t)))
+
+
+def with_cohort(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
+    cohort = cohorts.select("customer_unique_id", F.col("cohort_month").alias("customer_cohort_month"))
+    known = F.coalesce("customer_cohort_month", F.lit(UNKNOWN_COHORT))
+    return lines.join(cohort, "customer_unique_id", "left").withColumn("customer_cohort_month", known)
+
+
 def typed(rows: DataFrame) -> DataFrame:
     """Those reporting columns that ``rows`` has, in order and with their declared types."""
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_EXPORT.fields if f.name in rows.columns])

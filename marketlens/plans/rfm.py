@@ -1,14 +1,16 @@
 """Recency / frequency / monetary scoring, segments and revenue concentration.
 
-Scores come from each customer's position in three total orders.  Positions
-are computed with ``global_rank`` (bounded buckets of the sort order), so
-scoring millions of customers never funnels them through one task, and the
-quantiles (interpolated 0.80 threshold, quartiles) are read from the same
-positions instead of a separate sort.
+Scores come from each customer's position in three total orders.  Only the ends
+of the score bands matter for that, and these are found by counting
+(``operators/selection.py``): customers are neither sorted nor shuffled to be
+scored.  The table of recency, frequency and monetary values is computed once and
+stored; band ends, quantiles, scores and totals are all taken from it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from marketlens.functions.money import as_double, mean_half_up, pct_half_up
 from marketlens.functions.segments import rfm_code, segment_label
 from marketlens.functions.times import days_floor, days_trunc
 from marketlens.operators.joins import attach_row
-from marketlens.operators.ranking import global_rank, interpolated_quantiles, rows_at_positions
+from marketlens.operators.ranking import global_rank
+from marketlens.operators.selection import around, interpolated, quantiles, select_positions
+from marketlens.operators.stored import stored
 from marketlens.plans.common import orders, priced_lines, sales_lines, with_buyer
 from marketlens.sources.tables import Tables, as_tables
 
@@ -34,9 +38,7 @@ SEGMENT_COLUMNS = [
 ]
 HIGH_VALUE_QUANTILE = 0.8
 BANDS = 5
-KEY = "decimal(38,2)"
-# A missing monetary value sorts before every real one (money is never negative).
-MISSING_MONEY = -1
+MISSING_MONEY = -1  # money is never negative
 
 
 def _base(t: Tables) -> DataFrame:
@@ -87,108 +89,57 @@ def rfm_base_joined(spark: SparkSession, source: str | Tables) -> DataFrame:
 
 
 def _sort_keys() -> dict[str, F.Column]:
-    """Per metric, a key whose ascending order (ties by customer id) is the
-    scoring order: recency descending, frequency and monetary ascending."""
+    """Per metric, a whole number whose ascending order (ties by customer id) is the
+    scoring order: recency descending, frequency and monetary value (in cents) ascending."""
     return {
-        "r": (-F.col("recency")).cast(KEY),
-        "f": F.col("frequency").cast(KEY),
-        "m": F.coalesce(F.col("_m"), F.lit(MISSING_MONEY)).cast(KEY),
+        "r": -F.col("recency").cast("bigint"),
+        "f": F.col("frequency").cast("bigint"),
+        "m": money_key("_m"),
     }
 
 
-def _band_positions(n: F.Column) -> dict[str, F.Column]:
-    """Last rank of each score band, both band rules, plus the two ranks around
-    the interpolated high-value quantile."""
-    out = {}
-    for s in range(1, BANDS):
-        # rank k scores max(1, ceil(5(k-1)/(n-1))): score <= s  <=>  k <= floor(s(n-1)/5)+1
-        out[f"q{s}"] = F.floor(F.lit(s) * (n - 1) / BANDS) + 1
-    q = F.floor(n / BANDS)
-    r = n - q * BANDS
-    for g in range(1, BANDS):
-        # equal-count groups, larger first: group <= g  <=>  k <= g*q + min(g, r)
-        out[f"e{g}"] = F.lit(g) * q + F.least(F.lit(g), r)
-    pos = F.lit(HIGH_VALUE_QUANTILE) * (n - 1).cast("double")
-    out["h_lo"] = F.floor(pos) + 1
-    out["h_hi"] = F.least(F.floor(pos) + 2, n)
-    return out
-
-
-def _bands(base: DataFrame) -> DataFrame:
-    """One row holding, per metric, the (key, customer id) at the end of each
-    score band, the customer count ``n`` and the interpolated 0.80 quantile
-    ``_q80`` of the non-missing monetary values.
-
-    All metrics are ranked in one bucketed pass over a long form
-    (customer, metric, key); only the few boundary rows come out of it.
-    """
-    keys = _sort_keys()
-    entries = [F.struct(F.lit(m).alias("metric"), k.alias("k")) for m, k in keys.items()]
-    entries.append(
-        F.when(F.col("_m").isNotNull(), F.struct(F.lit("mv").alias("metric"), F.col("_m").cast(KEY).alias("k")))
-    )
-    long = (
-        base.select("customer_unique_id", F.explode(F.array(*entries)).alias("_e"))
-        .where(F.col("_e").isNotNull())
-        .select(F.col("_e.metric").alias("metric"), F.col("_e.k").alias("k"), "customer_unique_id")
-    )
-    picked = rows_at_positions(
-        long, [F.col("k"), F.col("customer_unique_id")], _band_positions, group="metric"
-    )
+def money_key(col: str) -> F.Column:
+    """An exact sum of money in cents; a missing one sorts before every real one."""
+    return F.coalesce((F.col(col) * 100).cast("bigint"), F.lit(MISSING_MONEY))
 
-    def at(metric: str, name: str, col: str) -> str:
-        return f"max(CASE WHEN metric = '{metric}' AND position_name = '{name}' THEN {col} END)"
-
-    # Written as SQL text: one expression per aggregate instead of a chain of
-    # column calls, which keeps planning time flat in the number of bands.
-    aggs = ["max(CASE WHEN metric = 'r' THEN n END) AS n"]
-    for m in keys:
-        for s in range(1, BANDS):
-            for rule in ("q", "e"):
-                aggs.append(f"{at(m, f'{rule}{s}', 'k')} AS _{m}{rule}{s}_k")
-                aggs.append(f"{at(m, f'{rule}{s}', 'customer_unique_id')} AS _{m}{rule}{s}_id")
-    aggs += [
-        f"CAST({at('mv', 'h_lo', 'k')} AS DOUBLE) AS _h_lo",
-        f"CAST({at('mv', 'h_hi', 'k')} AS DOUBLE) AS _h_hi",
-        f"max(CASE WHEN metric = 'mv' THEN {HIGH_VALUE_QUANTILE} * (n - 1) END) AS _h_pos",
-    ]
-    one = picked.agg(*[F.expr(a) for a in aggs])
-    a, b = F.col("_h_lo"), F.col("_h_hi")
-    frac = F.col("_h_pos") - F.floor(F.col("_h_pos"))
-    q80 = F.when(frac >= 0.5, b - (b - a) * (1 - frac)).otherwise(a + (b - a) * frac)
-    return one.withColumn("_q80", q80)
-
-
-# SQL text of the scoring-order key of each metric (see ``_sort_keys``).
-_KEY_SQL = {
-    "r": f"CAST(-recency AS {KEY})",
-    "f": f"CAST(frequency AS {KEY})",
-    "m": f"CAST(coalesce(_m, {MISSING_MONEY}) AS {KEY})",
-}
-
-
-def _band_score(metric: str, rule: str) -> F.Column:
-    """1 + number of band ends that the row's (key, id) lies after."""
-    k = _KEY_SQL[metric]
-    terms = [
-        f"CAST(({k} > _{metric}{rule}{s}_k OR ({k} = _{metric}{rule}{s}_k"
-        f" AND customer_unique_id > _{metric}{rule}{s}_id)) AS INT)"
-        for s in range(1, BANDS)
-    ]
-    return F.expr("CAST(1 + " + " + ".join(terms) + " AS INT)")
+
+def _band_ends(n: int) -> dict[str, int]:
+    """Last position of each score band but the last, by both rules."""
+    # position k scores max(1, ceil(5(k-1)/(n-1))): score <= s  <=>  k <= floor(s(n-1)/5)+1
+    by_range = {f"range{s}": s * (n - 1) // BANDS + 1 for s in range(1, BANDS)}
+    # equal-count groups, larger ones first: group <= s  <=>  k <= s*q + min(s, r)
+    q, r = divmod(n, BANDS)
+    return by_range | {f"fifth{s}": s * q + min(s, r) for s in range(1, BANDS)}
 
 
 def _scored(t: Tables) -> DataFrame:
     """Every customer with both score rules, segment and high-value flag."""
-    base = _base(t)
-    scored = attach_row(base, _bands(base)).select(
+    base = stored(_base(t))
+    keys = _sort_keys()
+    known = {"known": (F.col("_m") * 100).cast("bigint")}  # customers with a monetary value
+    wanted = lambda name, n: around({"high": HIGH_VALUE_QUANTILE}, n) if name in known else _band_ends(n)
+    counts, ends = select_positions(base, keys | known, "customer_unique_id", wanted)
+    high = None
+    if counts["known"]:
+        low, up = (ends["known", ("high", side)][0] / 100 for side in ("low", "high"))
+        high = interpolated(low, up, HIGH_VALUE_QUANTILE, counts["known"])
+
+    def score(metric: str, rule: str) -> F.Column:
+        """1 + the number of band ends that the customer comes after."""
+        place = F.struct(keys[metric].alias("key"), F.col("customer_unique_id").alias("id"))
+        limits = [ends[metric, f"{rule}{s}"] for s in range(1, BANDS) if (metric, f"{rule}{s}") in ends]
+        after = [(place > F.struct(F.lit(key).cast("bigint").alias("key"), F.lit(last).alias("id"))).cast("int") for key, last in limits]
+        return sum(after, F.lit(1))
+
+    scored = base.select(
         "*",
-        _band_score("r", "q").alias("r_score"),
-        _band_score("f", "q").alias("f_score"),
-        _band_score("m", "q").alias("m_score"),
-        (F.lit(BANDS + 1) - _band_score("r", "e")).alias("r_fifth"),
-        _band_score("f", "e").alias("f_fifth"),
-        _band_score("m", "e").alias("m_fifth"),
+        score("r", "range").alias("r_score"),
+        score("f", "range").alias("f_score"),
+        score("m", "range").alias("m_score"),
+        (F.lit(BANDS + 1) - score("r", "fifth")).alias("r_fifth"),
+        score("f", "fifth").alias("f_fifth"),
+        score("m", "fifth").alias("m_fifth"),
+        F.lit(high).cast("double").alias("_high"),
     )
     return scored.select(
         "customer_unique_id",
@@ -196,13 +147,12 @@ def _scored(t: Tables) -> DataFrame:
         "frequency",
         "monetary",
         "_m",
-        "n",
         "r_score",
         "f_score",
         "m_score",
         rfm_code("r_score", "f_score", "m_score").alias("rfm_score"),
         segment_label("r_score", "f_score", "m_score").alias("rfm_segment"),
-        F.when(F.col("monetary") >= F.col("_q80"), 1).otherwise(0).alias("is_high_value"),
+        F.when(F.col("monetary") >= F.col("_high"), 1).otherwise(0).alias("is_high_value"),
         F.col("r_fifth").cast("int").alias("r_fifth"),
         "f_fifth",
         "m_fifth",
@@ -240,8 +190,7 @@ def rfm_scores_equal_fifths(spark: SparkSession, source: str | Tables) -> DataFr
 
 def rfm_segment_summary(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Per segment: customers, mean recency/frequency/monetary, revenue and share."""
-    t = as_tables(spark, source)
-    seg = _scored(t)
+    seg = _scored(as_tables(spark, source))
     total = seg.agg(F.sum("_m").alias("_all"))
     per = seg.groupBy("rfm_segment").agg(
         F.count(F.lit(1)).alias("customer_count"),
@@ -263,23 +212,17 @@ def rfm_segment_summary(spark: SparkSession, source: str | Tables) -> DataFrame:
     )
 
 
-def nearest_rank_threshold(df: DataFrame, key: F.Column, tiebreak: str, share: float) -> DataFrame:
-    """One-row frame: ``_thr`` = the key at 1-based position floor(share*n)+1
-    in ascending order (ties by ``tiebreak``); null when that position is past n."""
-    keyed = df.select(key.alias("_k"), F.col(tiebreak).alias("_id"))
-    picked = rows_at_positions(
-        keyed, [F.col("_k"), F.col("_id")], lambda n: {"thr": F.floor(n * F.lit(share)) + 1}
-    )
-    return picked.agg(F.max("_k").alias("_thr"))
+def money_at_share(rows: DataFrame, money: str, tiebreak: str, share: float) -> int | None:
+    """Cents at the 1-based position floor(share * n) + 1 in ascending order (ties by ``tiebreak``)."""
+    _, found = select_positions(rows, {"m": money_key(money)}, tiebreak, lambda _, n: {"at": math.floor(n * share) + 1})
+    return found["m", "at"][0] if found else None
 
 
 def pareto_top20_share(spark: SparkSession, source: str | Tables, share: float = 0.8) -> DataFrame:
     """Revenue share of customers at or above the nearest-rank 80th position."""
-    t = as_tables(spark, source)
-    base = _base(t)
-    thr = nearest_rank_threshold(base, _sort_keys()["m"], "customer_unique_id", share)
-    top = F.coalesce(F.col("_m"), F.lit(MISSING_MONEY)).cast(KEY) >= F.col("_thr")
-    agg = attach_row(base, thr).agg(
+    base = stored(_base(as_tables(spark, source)).select("customer_unique_id", "_m"))
+    top = money_key("_m") >= F.lit(money_at_share(base, "_m", "customer_unique_id", share)).cast("bigint")
+    agg = base.agg(
         F.count_if(top).alias("top20_pct_customers"),
         F.count(F.lit(1)).alias("total_customers"),
         F.sum(F.when(top, F.col("_m"))).alias("_top"),
@@ -309,11 +252,10 @@ def lorenz_curve(spark: SparkSession, source: str | Tables) -> DataFrame:
     One row per customer: the running revenue comes from the bucketed
     ``global_rank``, never from a window over all customers in one task.
     """
-    t = as_tables(spark, source)
-    base = _base(t)
+    base = stored(_base(as_tables(spark, source)).select("customer_unique_id", "_m"))
     total = base.agg(F.sum("_m").alias("_all"))
     ranked = global_rank(
-        base.select("customer_unique_id", "_m"),
+        base,
         [_sort_keys()["m"], F.col("customer_unique_id")],
         rank_col="position",
         running={"_cum": F.coalesce(F.col("_m"), F.lit(0).cast("decimal(28,2)"))},
@@ -326,33 +268,27 @@ def lorenz_curve(spark: SparkSession, source: str | Tables) -> DataFrame:
 
 
 METRICS = ["recency", "frequency", "monetary"]
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def rfm_descriptive_stats(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of R, F and M.
 
-    The three metrics are stacked into one long column so a single grouped
-    aggregate and a single ranking pass serve all of them.
+    The three metrics are stacked into one long column, so that a single grouped aggregate serves all of them.
     """
-    t = as_tables(spark, source)
-    base = _base(t)
-    long = base.select(
-        "customer_unique_id",
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in METRICS])
-        ).alias("_e"),
-    ).select(F.col("_e.metric").alias("metric"), F.col("_e.v").alias("v"), "customer_unique_id")
-    moments = long.groupBy("metric").agg(
+    base = stored(_base(as_tables(spark, source)))
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in METRICS])
+    moments = base.select(F.inline(metrics)).groupBy("metric").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    quart = interpolated_quantiles(
-        long, "v", "customer_unique_id", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, group="metric"
-    )
-    return moments.join(quart, "metric", "left").select(
+    keys = {"recency": F.col("recency").cast("bigint"), "frequency": F.col("frequency"), "monetary": (F.col("_m") * 100).cast("bigint")}
+    found = quantiles(base, keys, "customer_unique_id", QUARTILES, {"monetary": 100})
+    quartiles = spark.createDataFrame([(m, *(found.get((m, q)) for q in QUARTILES)) for m in METRICS], "metric string, p25 double, p50 double, p75 double")
+    return moments.join(F.broadcast(quartiles), "metric", "left").select(
         "metric", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
