@@ -16,6 +16,8 @@ from marketlens.sources.tables import Tables, as_tables
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 60.0
 RIDGE = 1.0
+# Sales this long before the last day no longer weigh anything.
+HISTORY_DAYS = 3650
 
 
 def daily_revenue(t: Tables) -> DataFrame:
@@ -48,9 +50,11 @@ def forecast_days(history: pd.DataFrame, days: int) -> pd.DataFrame:
 def forecast(daily: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """``region``, ``day``, ``revenue`` and ``usual_error`` for the ``days`` after the last day of ``daily``.
 
-    A region's history is one row per day, however many sales there are.
+    A region's history is one row per day, however many sales there are. Days that are still to come are
+    mistyped and don't count.
     """
-    dated = attach_row(daily, daily.agg(F.max("day").alias("last_day")))
+    daily = daily.where(F.col("day") <= F.current_date())
+    dated = attach_row(daily, daily.agg(F.max("day").alias("last_day"))).where(F.date_diff("last_day", "day") < HISTORY_DAYS)
     return dated.groupBy("region").applyInPandas(lambda history: forecast_days(history, days), "region string, day date, revenue double, usual_error double")
 
 

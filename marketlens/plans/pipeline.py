@@ -54,8 +54,14 @@ LOAD_REPORT = "load_report"
 LOAD_RESULT = "load_result"
 
 # The export is CSV with a header; times are written in the raw tables' layout.
-# Spaces and empty texts are kept as they are, and a null is written as \\N.
+# Spaces, line breaks and empty texts are kept as they are, and a quote inside a field is doubled.
+# A null is written as \\N, and a text that starts with a backslash gets a second one (see ``escaped``).
+# A file with line breaks inside fields is read by one task, so files are kept short.
 CSV_OPTIONS = {
+    "multiLine": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "maxRecordsPerFile": "500000",
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": "false",
@@ -64,6 +70,25 @@ CSV_OPTIONS = {
 }
 
 
+def escaped(rows: DataFrame) -> DataFrame:
+    """``rows`` with texts as the export holds them: none of them looks like a null."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
+
+
+def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current run of an exported reporting table, each cell as it was before the export."""
+    rows = read_current(spark, root, name, schema=FLAT_EXPORT, options=CSV_OPTIONS)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.startswith(c, F.lit("\\\\")), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts})
+
+
+def publish_export(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Write reporting rows as CSV with a header and return them as read back."""
+    publish(escaped(rows), root, name, fmt="csv", options=CSV_OPTIONS)
+    return read_export(rows.sparkSession, root, name)
+
+
 def outputs_of(spark: SparkSession, source: str | Tables, root: str | None = None) -> str:
     """Folder of the outputs built from ``source``: ``root`` when given, else
     a per-dataset folder under the warehouse's output area."""
@@ -244,7 +269,7 @@ def read_typed_export(spark: SparkSession, source: str | Tables, root: str | Non
     types, as a dashboard loads it; built first when none is committed yet."""
     base = outputs_of(spark, source, root)
     try:
-        return read_current(spark, base, FLAT_EXPORT_NAME, schema=FLAT_EXPORT, options=CSV_OPTIONS)
+        return read_export(spark, base, FLAT_EXPORT_NAME)
     except FileNotFoundError:
         return build_flat_export(spark, source, root)
 
@@ -267,8 +292,7 @@ def build_flat_export(
     the rows when the caller has them, else they are built from ``source``.
     """
     base = outputs_of(spark, source, root)
-    publish(flat_table(spark, source) if flat is None else flat, base, FLAT_EXPORT_NAME, fmt="csv", options=CSV_OPTIONS)
-    export = read_current(spark, base, FLAT_EXPORT_NAME, schema=FLAT_EXPORT, options=CSV_OPTIONS)
+    export = publish_export(flat_table(spark, source) if flat is None else flat, base, FLAT_EXPORT_NAME)
     # Only the header line is read: no schema inference over the data.
     header = spark.read.options(**CSV_OPTIONS).csv(current(spark, base, FLAT_EXPORT_NAME)["path"]).columns
     checks = validate_export(export, header, min_rows)
@@ -298,8 +322,7 @@ def export_with_saved_segments(spark: SparkSession, source: str | Tables, saved:
     segments = read_saved(spark, saved, SEGMENTS, "customer_unique_id string, rfm_segment string, is_high_value int")
     cohorts = read_saved(spark, saved, COHORTS, "customer_unique_id string, cohort_month string")
     base = outputs_of(spark, source, root)
-    publish(with_customer_facts(flat_lines(as_tables(spark, source)), segments, cohorts), base, SAVED_EXPORT, fmt="csv", options=CSV_OPTIONS)
-    return read_current(spark, base, SAVED_EXPORT, schema=FLAT_EXPORT, options=CSV_OPTIONS)
+    return publish_export(with_customer_facts(flat_lines(as_tables(spark, source)), segments, cohorts), base, SAVED_EXPORT)
 
 
 def summary_schema(spark: SparkSession, t: Tables) -> StructType:

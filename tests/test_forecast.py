@@ -32,3 +32,12 @@ def test_weekly_pattern_is_continued(spark):
 
 def test_every_region_is_forecast(spark, odd):
     assert revenue_forecast(spark, odd).agg(F.count_if(F.col("revenue") >= 0) == F.count("*")).first()[0]
+
+
+def test_mistyped_days_change_nothing(spark):
+    days = pd.date_range("2018-01-01", periods=90)
+    history = pd.DataFrame({"region": "North", "day": days.date, "revenue": 10.0})
+    odd_days = pd.DataFrame({"region": "North", "day": [datetime.date(2918, 1, 1), datetime.date(218, 1, 1)], "revenue": 5.0})
+    expected = forecast(spark.createDataFrame(history), 3).toPandas()
+    found = forecast(spark.createDataFrame(pd.concat([history, odd_days])), 3).toPandas()
+    pd.testing.assert_frame_equal(found, expected)

@@ -4,12 +4,13 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import pipeline
 from marketlens.plans.flat import flat_table
 from marketlens.plans.rfm import rfm_segments
 from marketlens.sources.outputs import current, read_current
-from marketlens.sources.schemas import FLAT_COLUMNS
+from marketlens.sources.schemas import FLAT_COLUMNS, FLAT_EXPORT
 from marketlens.sources.tables import MissingTableError, Tables
 
 
@@ -81,3 +82,13 @@ def test_segment_counts_and_load_result_are_recorded(spark, data_dir, scratch):
     assert summary["segment_counts"] == expected and summary["row_counts"]["purchases"] > 0
     pipeline.load_raw_tables(spark, source, root)
     assert read_current(spark, root, "load_result").first()["passed"] is False
+
+
+def test_export_keeps_every_text(spark, scratch):
+    """Texts made up for the test, as a buyer's city might hold them by mistake."""
+    texts = ["a\nb", "a\r\nb", "\r", 'say "hi"', '"', "\\", "\\N", "\\\\N", 'x\\"y', "", " ", " pad ", "a,b", "NULL", "é\u2028ß", None, "plain"]
+    rows = spark.createDataFrame([(float(i), text) for i, text in enumerate(texts)], "price double, customer_city string")
+    rows = rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FLAT_EXPORT))
+    back = pipeline.publish_export(rows.withColumn("order_status", F.col("customer_city")), f"{scratch}/export-texts", "texts")
+    found = {row.price: (row.customer_city, row.order_status, row.seller_id) for row in back.collect()}
+    assert found == {i: (text, text, None) for i, text in enumerate(texts)}
