@@ -28,7 +28,7 @@ def _active_months(t: Tables) -> DataFrame:
     return o.select("customer_unique_id", month_index("purchase_ts").alias("_m")).distinct()
 
 
-def _month_text(idx) -> F.Column:
+def month_text(idx) -> F.Column:
     # idx = year*12 + month, month in 1..12
     year = F.floor((idx - 1) / 12)
     month = idx - year * 12
@@ -38,7 +38,7 @@ def _month_text(idx) -> F.Column:
 def customer_cohorts(t: Tables) -> DataFrame:
     """customer_unique_id -> cohort_month ('yyyy-MM' of the first counted purchase)."""
     first = _active_months(t).groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
-    return first.select("customer_unique_id", _month_text(F.col("_c")).alias("cohort_month"))
+    return first.select("customer_unique_id", month_text(F.col("_c")).alias("cohort_month"))
 
 
 def _period_counts(t: Tables) -> DataFrame:
@@ -48,7 +48,7 @@ def _period_counts(t: Tables) -> DataFrame:
     return joined.groupBy("_c", (F.col("_m") - F.col("_c")).alias("period_number")).agg(
         F.count(F.lit(1)).alias("customers")
     ).select(
-        _month_text(F.col("_c")).alias("cohort_month"),
+        month_text(F.col("_c")).alias("cohort_month"),
         F.col("period_number").cast("int").alias("period_number"),
         "customers",
     )

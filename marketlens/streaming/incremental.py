@@ -58,14 +58,14 @@ def _joined_sales(spark: SparkSession, source: str, files_per_batch: int | None)
     return purchases.join(buyers, "customer_id", "inner").join(lines, "order_id", "inner")
 
 
-def _run(query) -> None:
+def run(query) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(str(error))
 
 
-def _result(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+def result(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
     """The latest published result of ``name``; empty before any input matched."""
     try:
         return read_current(spark, base, name)
@@ -73,13 +73,13 @@ def _result(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def _complete(df: DataFrame, name: str, ck: str, base: str) -> None:
+def complete(df: DataFrame, name: str, ck: str, base: str) -> None:
     """Run a streaming aggregation in complete mode, publishing each result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, base, name, partitions=1)
 
-    _run(
+    run(
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{ck}/{name}")
         .trigger(availableNow=True)
@@ -95,7 +95,7 @@ def _stage(spark: SparkSession, source: str, checkpoint: str | None, root: str |
     joined_path = f"{base}/{JOINED}"
     sales = _joined_sales(spark, source, files_per_batch)
     schema = sales.schema
-    _run(
+    run(
         sales.writeStream.format("parquet")
         .option("checkpointLocation", f"{ck}/{JOINED}")
         .option("path", joined_path)
@@ -116,11 +116,11 @@ def stream_monthly_revenue(
     """Orders and revenue per purchase month, maintained from the streams."""
     joined, ck, base = _stage(spark, source, checkpoint, root, files_per_batch)
     month = month_key("purchase_ts").alias("order_month")
-    _complete(joined.groupBy(month).agg(F.sum("revenue").alias("revenue")), "monthly_revenue", ck, base)
+    complete(joined.groupBy(month).agg(F.sum("revenue").alias("revenue")), "monthly_revenue", ck, base)
     orders = joined.select("order_id", "purchase_ts").dropDuplicates(["order_id"])
-    _complete(orders.groupBy(month).agg(F.count(F.lit(1)).alias("total_orders")), "monthly_orders", ck, base)
-    revenue = _result(spark, base, "monthly_revenue", "order_month string, revenue decimal(28,2)")
-    counts = _result(spark, base, "monthly_orders", "order_month string, total_orders bigint")
+    complete(orders.groupBy(month).agg(F.count(F.lit(1)).alias("total_orders")), "monthly_orders", ck, base)
+    revenue = result(spark, base, "monthly_revenue", "order_month string, revenue decimal(28,2)")
+    counts = result(spark, base, "monthly_orders", "order_month string, total_orders bigint")
     return counts.join(revenue, "order_month", "inner").select(
         "order_month", "total_orders", F.col("revenue").cast("double").alias("monthly_revenue")
     )
@@ -137,16 +137,16 @@ def stream_daily_kpis(
     maintained from the streams."""
     joined, ck, base = _stage(spark, source, checkpoint, root, files_per_batch)
     day = F.to_date("purchase_ts").alias("day")
-    _complete(joined.groupBy(day).agg(F.sum("revenue").alias("revenue")), "daily_revenue", ck, base)
+    complete(joined.groupBy(day).agg(F.sum("revenue").alias("revenue")), "daily_revenue", ck, base)
     orders = joined.select("order_id", "purchase_ts").dropDuplicates(["order_id"])
-    _complete(orders.groupBy(day).agg(F.count(F.lit(1)).alias("orders")), "daily_orders", ck, base)
+    complete(orders.groupBy(day).agg(F.count(F.lit(1)).alias("orders")), "daily_orders", ck, base)
     people = joined.select(F.to_date("purchase_ts").alias("day"), "customer_unique_id").dropDuplicates(
         ["day", "customer_unique_id"]
     )
-    _complete(people.groupBy("day").agg(F.count(F.lit(1)).alias("customers")), "daily_customers", ck, base)
-    revenue = _result(spark, base, "daily_revenue", "day date, revenue decimal(28,2)")
-    orders_per_day = _result(spark, base, "daily_orders", "day date, orders bigint")
-    customers = _result(spark, base, "daily_customers", "day date, customers bigint")
+    complete(people.groupBy("day").agg(F.count(F.lit(1)).alias("customers")), "daily_customers", ck, base)
+    revenue = result(spark, base, "daily_revenue", "day date, revenue decimal(28,2)")
+    orders_per_day = result(spark, base, "daily_orders", "day date, orders bigint")
+    customers = result(spark, base, "daily_customers", "day date, customers bigint")
     return (
         orders_per_day.join(customers, "day", "inner")
         .join(revenue, "day", "inner")
