@@ -48,37 +48,42 @@ class Search:
 
 def in_parts(searches: list[Search]) -> Column:
     """Whether a key lies in a part that one of the searches has come to."""
-    kinds = {(x.name, len(x.part)) for x in searches}
-    tests = [
-        (F.col("name") == name) & F.substring("key", 1, length).isin([x.part for x in searches if (x.name, len(x.part)) == (name, length)])
-        for name, length in kinds
-    ]
-    return F.expr("false") if not tests else tests[0] if len(tests) == 1 else F.greatest(*tests)
+    found = F.lit(False)
+    for length in {len(x.part) for x in searches}:
+        parts = {f"{x.name}:{x.part}" for x in searches if len(x.part) == length}
+        found = found | F.concat("name", F.lit(":"), F.substring("key", 1, length)).isin(parts)
+    return found
 
 
 def select_positions(
-    rows: DataFrame, keys: Mapping[str, Column], tiebreak: str, positions: Callable[[str, int], Mapping]
-) -> tuple[dict[str, int], dict[tuple, tuple[int, str]]]:
+    rows: DataFrame, keys: Mapping[str, Column], tiebreak: str, positions: Callable[[str, int], Mapping], group: str | None = None
+) -> tuple[dict, dict[tuple, tuple[int, str]]]:
     """How many rows each key has, and the (key, ``tiebreak``) at each of its wanted positions.
 
     ``keys`` are whole-number expressions; a row whose key is null isn't part of that order. ``positions``
     names the wanted 1-based positions for a key's name and number of rows; those outside the order are left out.
-    ``rows`` is read several times and should be stored.
+    With the text column ``group``, of which there are few values, each of them has orders of its own, and results
+    are found under (name, group) instead of the name. ``rows`` is read several times and should be stored.
     """
-    stats = rows.agg(*(f(key).alias(f"{f.__name__}_{name}") for name, key in keys.items() for f in (F.min, F.max, F.count))).first()
-    counts = {name: stats[f"count_{name}"] for name in keys}
-    least = {name: stats[f"min_{name}"] for name in keys if counts[name]}
-    width = {name: len(f"{stats[f'max_{name}'] - least[name]:x}") for name in least}
+    limits = [f(key).alias(f"{f.__name__}_{name}") for name, key in keys.items() for f in (F.min, F.max, F.count)]
+    stats = rows.groupBy(*([group] if group else [])).agg(*limits).collect()
+    order = lambda name, row: (name, row[group]) if group else name
+    counts = {order(name, row): row[f"count_{name}"] for row in stats for name in keys}
+    used = {name: [row for row in stats if row[f"count_{name}"]] for name in keys}
+    least = {name: min(row[f"min_{name}"] for row in found) for name, found in used.items() if found}
+    width = {name: len(f"{max(row[f'max_{name}'] for row in used[name]) - least[name]:x}") for name in least}
     searches = {
-        (name, label): Search(name, position, counts[name])
+        (order(name, row), label): Search(f"{name} {row[group]}" if group else name, position, row[f"count_{name}"])
         for name in least
-        for label, position in positions(name, counts[name]).items()
-        if 1 <= position <= counts[name]
+        for row in used[name]
+        for label, position in positions(name, row[f"count_{name}"]).items()
+        if 1 <= position <= row[f"count_{name}"]
     }
     if not searches:
         return counts, {}
+    full_name = lambda name: F.concat(F.lit(f"{name} "), F.coalesce(group, F.lit("None"))) if group else F.lit(name)
     texts = [
-        F.struct(F.lit(name).alias("name"), F.concat(F.lpad(F.hex(keys[name] - F.lit(least[name])), width[name], "0"), tiebreak).alias("key"))
+        F.struct(full_name(name).alias("name"), F.concat(F.lpad(F.hex(keys[name] - F.lit(least[name])), width[name], "0"), tiebreak).alias("key"))
         for name in least
     ]
     ordered = rows.select(F.inline(F.array(*texts))).where("key IS NOT NULL")
@@ -86,18 +91,20 @@ def select_positions(
     while active := [x for x in searches.values() if x.size > FEW_ROWS and not x.ended]:
         depth += STEP
         counted = ordered.where(in_parts(active)).groupBy("name", F.substring("key", 1, depth).alias("part")).count()
-        found = sorted(tuple(row) for row in counted.collect())  # at most one row for each continuation of a wanted part
+        inside = {}
+        for name, part, size in sorted(tuple(row) for row in counted.collect()):  # at most one row for each continuation of a wanted part
+            inside.setdefault((name, part[: depth - STEP]), []).append((part, size))
         for search in active:
-            inside = [(part, size) for name, part, size in found if name == search.name and part.startswith(search.part)]
-            search.narrow(*map(list, zip(*inside, strict=True)), depth)
-    rest = {name: [] for name in least}
+            search.narrow(*map(list, zip(*inside[search.name, search.part], strict=True)), depth)
+    rest = {}
     for name, key in sorted(tuple(row) for row in ordered.where(in_parts([x for x in searches.values() if not x.ended])).collect()):
-        rest[name].append(key)
+        rest.setdefault(name, []).append(key)
     places = {}
     for target, search in searches.items():
-        same = [key for key in rest[search.name] if key.startswith(search.part)]
-        key = search.part if search.ended else same[search.position - search.before - 1]
-        places[target] = (int(key[: width[search.name]], 16) + least[search.name], key[width[search.name] :])
+        name = target[0][0] if group else target[0]
+        first = bisect_left(rest.get(search.name, []), search.part)
+        key = search.part if search.ended else rest[search.name][first + search.position - search.before - 1]
+        places[target] = (int(key[: width[name]], 16) + least[name], key[width[name] :])
     return counts, places
 
 
@@ -113,16 +120,18 @@ def interpolated(low: float, high: float, share: float, n: int) -> float:
     return high - (high - low) * (1 - over) if over >= 0.5 else low + (high - low) * over
 
 
-def quantiles(rows: DataFrame, keys: Mapping[str, Column], tiebreak: str, shares: Mapping[str, float], units: Mapping[str, int]) -> dict[tuple[str, str], float]:
+def quantiles(
+    rows: DataFrame, keys: Mapping[str, Column], tiebreak: str, shares: Mapping[str, float], units: Mapping[str, int], group: str | None = None
+) -> dict[tuple, float]:
     """Linearly interpolated quantiles of each key; a key in ``units`` counts so many parts of one, such as cents.
 
-    Keys without values have no quantile.
+    Keys without values have no quantile. ``group`` is that of ``select_positions``.
     """
-    counts, found = select_positions(rows, keys, tiebreak, lambda _, n: around(shares, n))
-    value = lambda name, place: found[name, place][0] / units.get(name, 1)
+    counts, found = select_positions(rows, keys, tiebreak, lambda _, n: around(shares, n), group)
+    value = lambda order, place: found[order, place][0] / units.get(order[0] if group else order, 1)
     return {
-        (name, label): interpolated(value(name, (label, "low")), value(name, (label, "high")), share, counts[name])
-        for name in keys
+        (order, label): interpolated(value(order, (label, "low")), value(order, (label, "high")), share, count)
+        for order, count in counts.items()
         for label, share in shares.items()
-        if counts[name]
+        if count
     }

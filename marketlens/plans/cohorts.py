@@ -9,12 +9,14 @@ heaviest buyer never dominates a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.money import half_up, pct_half_up
+from marketlens.functions.money import as_double, half_up, pct_half_up
 from marketlens.functions.times import month_index
-from marketlens.plans.common import valid_orders, with_buyer
+from marketlens.operators.joins import attach_row
+from marketlens.operators.stored import stored
+from marketlens.plans.common import priced_lines, valid_orders, with_buyer
 from marketlens.sources.tables import Tables, as_tables
 
 PERIODS = list(range(13))
@@ -148,3 +150,29 @@ def best_worst_cohort_curves(
     chosen = best.unionByName(worst).select("cohort_month", "label")
     curves = rates.where(F.col("period_number") <= last_period).join(chosen, "cohort_month", "inner")
     return curves.select("cohort_month", "period_number", "rate", "label")
+
+
+def cohort_lifetime_value(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Revenue per cohort and month since the first purchase, and what a customer has spent on average by then.
+
+    Every cohort has a row for each month up to the latest one with an order, also where nobody bought.
+    """
+    t = as_tables(spark, source)
+    paid = priced_lines(t).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    bought = with_buyer(valid_orders(t, timed=True), t).join(paid, "order_id", "left")
+    monthly = stored(bought.groupBy("customer_unique_id", month_index("purchase_ts").alias("month")).agg(F.sum("revenue").alias("revenue")))
+    first = monthly.groupBy("customer_unique_id").agg(F.min("month").alias("cohort"))
+    per = stored(monthly.join(first, "customer_unique_id").groupBy("cohort", (F.col("month") - F.col("cohort")).alias("period")).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("customers")))
+    # from here on there is a row for each cohort and month
+    last = per.agg(F.max(F.col("cohort") + F.col("period")).alias("last"))
+    cohorts = attach_row(per.where("period = 0").select("cohort", F.col("customers").alias("cohort_size")), last)
+    grid = cohorts.select("cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("cohort"))).alias("period"))
+    filled = grid.join(per.drop("customers"), ["cohort", "period"], "left").withColumn("revenue", F.coalesce("revenue", F.lit(0)))
+    so_far = F.sum("revenue").over(Window.partitionBy("cohort").orderBy("period"))
+    return filled.select(
+        month_text(F.col("cohort")).alias("cohort_month"),
+        F.col("period").alias("period_number"),
+        "cohort_size",
+        as_double(F.col("revenue")).alias("revenue"),
+        (so_far.cast("double") / F.col("cohort_size")).alias("value_per_customer"),
+    )

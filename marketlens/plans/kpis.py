@@ -163,3 +163,16 @@ def moving_average_growth_trend(spark: SparkSession, source: str | Tables) -> Da
     out = out.withColumn("prev_3mo_avg", F.lag("revenue_3mo_avg").over(by_month))
     trend = F.when(F.col("revenue_3mo_avg") > F.col("prev_3mo_avg"), "Growing").otherwise("Declining")
     return out.withColumn("growth_trend", trend)
+
+
+def latest_months_trend(spark: SparkSession, source: str | Tables, months: int = 12) -> DataFrame:
+    """The latest months with sales: orders, revenue, running total, three-month average and trend.
+
+    Totals, averages and trends also rest on the months before the first one shown.
+    """
+    t = as_tables(spark, source)
+    trend = moving_average_growth_trend(spark, t).select(F.col("month").alias("order_month"), "revenue_3mo_avg", "growth_trend")
+    running = monthly_running_revenue(spark, t).select(F.col("month").alias("order_month"), "running_total_revenue")
+    found = monthly_revenue_trend(spark, t).join(running, "order_month").join(trend, "order_month")
+    columns = ["order_month", "total_orders", "monthly_revenue", "running_total_revenue", "revenue_3mo_avg", "growth_trend"]
+    return found.orderBy(F.desc("order_month")).limit(months).select(columns)

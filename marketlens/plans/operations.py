@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import as_double, cents, line_revenue
-from marketlens.functions.times import days_floor, parse_time
+from marketlens.functions.times import days_floor, month_key, parse_time
 from marketlens.operators.joins import attach_row
+from marketlens.operators.selection import quantiles
+from marketlens.operators.stored import stored
 from marketlens.plans.common import EXCLUDED_STATUSES, is_valid
 from marketlens.plans.flat import order_reviews
 from marketlens.sources.tables import Tables, as_tables
@@ -129,3 +131,37 @@ def shipping_route_profile(spark: SparkSession, source: str | Tables) -> DataFra
         F.avg("freight_value").alias("avg_freight"),
         F.avg("days").alias("avg_delivery_days"),
     )
+
+
+# The steps of an order, each from the time in its column to that of the next step.
+ORDER_STEPS = {
+    "approval": "order_purchase_timestamp",
+    "handover": "order_approved_at",
+    "delivery": "order_delivered_carrier_date",
+    None: "order_delivered_customer_date",
+}
+
+
+def order_step_times(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Per purchase month and step of an order: how many started and finished it, and the median and 95th percentile of its hours.
+
+    Finished steps that end before they start are counted as reversed and have no hours.
+    """
+    columns = list(ORDER_STEPS.values())
+    times = as_tables(spark, source).purchases.select("order_id", *(parse_time(c).alias(c) for c in columns))
+    took = lambda start, end: F.timestamp_diff("SECOND", start, end)
+    steps = [
+        F.when(F.col(start).isNotNull(), F.struct(F.lit(step).alias("step"), took(F.col(start), F.col(end)).alias("seconds")))
+        for (step, start), end in zip(ORDER_STEPS.items(), columns[1:])
+    ]
+    month = month_key(columns[0]).alias("order_month")
+    taken = times.where(F.col(columns[0]).isNotNull()).select("order_id", month, F.inline(F.array_compact(F.array(*steps))))
+    taken = stored(taken.withColumn("group", F.concat_ws(" ", "order_month", "step")))
+    found = quantiles(taken.where("seconds >= 0"), {"hours": F.col("seconds")}, "order_id", {"median": 0.5, "p95": 0.95}, {"hours": 3600}, "group")
+    groups = {group for (_, group), _ in found}
+    rows = [(group, *(found[("hours", group), share] for share in ("median", "p95"))) for group in groups]
+    hours = F.broadcast(spark.createDataFrame(rows, "group string, median_hours double, p95_hours double"))  # a row for each month and step
+    counts = taken.groupBy("order_month", "step", "group").agg(
+        F.count("*").alias("started"), F.count("seconds").alias("finished"), F.count_if(F.col("seconds") < 0).alias("reversed")
+    )
+    return counts.join(hours, "group", "left").drop("group")

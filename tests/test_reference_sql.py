@@ -3,8 +3,8 @@
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame
-from marketlens.plans import customers, dashboard, growth, kpis, operations, orders, reviews, rfm
-from marketlens.plans.cohorts import cohort_period_counts, cohort_retention_rates
+from marketlens.plans import addresses, customers, dashboard, growth, kpis, operations, orders, overlap, reviews, rfm, suggestions
+from marketlens.plans.cohorts import cohort_lifetime_value, cohort_period_counts, cohort_retention_rates
 from marketlens.plans.reference_sql import reference_sql
 
 PLANS = {
@@ -36,6 +36,12 @@ PLANS = {
     "seller_scorecard": operations.seller_scorecard,
     "shipping_route_profile": operations.shipping_route_profile,
     "review_words_by_score": reviews.review_words_by_score,
+    "latest_months_trend": kpis.latest_months_trend,
+    "cohort_lifetime_value": cohort_lifetime_value,
+    "order_step_times": operations.order_step_times,
+    "customers_shared_by_months": overlap.customers_shared_by_months,
+    "clean_buyer_addresses": addresses.clean_buyer_addresses,
+    "next_category_suggestions": suggestions.next_category_suggestions,
 }
 
 

@@ -41,3 +41,12 @@ def test_quantiles_are_interpolated(spark, rows):
     values = sorted(a / 100 for a, *_ in rows if a is not None)
     found = quantiles(spark.createDataFrame(rows, "a bigint, b bigint, id string"), {"a": F.col("a")}, "id", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, {"a": 100})
     assert [found["a", q] for q in ("p25", "p50", "p75")] == pytest.approx(statistics.quantiles(values, n=4, method="inclusive"))
+
+
+def test_each_group_has_its_own_order(spark, rows, monkeypatch):
+    monkeypatch.setattr(selection, "FEW_ROWS", 5)
+    df = spark.createDataFrame(rows, "a bigint, b bigint, id string").withColumn("g", F.when(F.col("b") == 1, F.lit("odd")))
+    counts, found = select_positions(df, {"a": F.col("a")}, "id", lambda _, n: {"middle": n // 2}, "g")
+    for b, name in ((1, "odd"), (0, None)):
+        expected = sorted((a, key) for a, parity, key in rows if a is not None and parity == b)
+        assert counts["a", name] == len(expected) and found[("a", name), "middle"] == expected[len(expected) // 2 - 1]
