@@ -10,6 +10,7 @@ stored; band ends, quantiles, scores and totals are all taken from it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,22 +115,42 @@ def _band_ends(n: int) -> dict[str, int]:
 
 def _scored(t: Tables) -> DataFrame:
     """Every customer with both score rules, segment and high-value flag."""
-    base = stored(_base(t))
+    return score_customers(stored(_base(t)))
+
+
+def score_customers(base: DataFrame, group: str | None = None) -> DataFrame:
+    """Both score rules, segment and high-value flag of the rows of a stored table with the columns of ``_base``.
+
+    With the text column ``group``, of which there are few values, customers are scored within each of them.
+    """
     keys = _sort_keys()
     known = {"known": (F.col("_m") * 100).cast("bigint")}  # customers with a monetary value
     wanted = lambda name, n: around({"high": HIGH_VALUE_QUANTILE}, n) if name in known else _band_ends(n)
-    counts, ends = select_positions(base, keys | known, "customer_unique_id", wanted)
-    high = None
-    if counts["known"]:
-        low, up = (ends["known", ("high", side)][0] / 100 for side in ("low", "high"))
-        high = interpolated(low, up, HIGH_VALUE_QUANTILE, counts["known"])
+    counts, ends = select_positions(base, keys | known, "customer_unique_id", wanted, group)
+    groups = sorted({order[1] for order in counts}) if group else [None]
+    order = lambda name, value: (name, value) if group else name
+
+    def by_group(column: Callable[[str | None], F.Column]) -> F.Column:
+        return F.coalesce(F.lit(None), *(F.when(F.col(group) == value, column(value)) for value in groups)) if group else column(None)
 
     def score(metric: str, rule: str) -> F.Column:
         """1 + the number of band ends that the customer comes after."""
         place = F.struct(keys[metric].alias("key"), F.col("customer_unique_id").alias("id"))
-        limits = [ends[metric, f"{rule}{s}"] for s in range(1, BANDS) if (metric, f"{rule}{s}") in ends]
-        after = [(place > F.struct(F.lit(key).cast("bigint").alias("key"), F.lit(last).alias("id"))).cast("int") for key, last in limits]
-        return sum(after, F.lit(1))
+
+        def bands(value: str | None) -> F.Column:
+            limits = [ends[at] for s in range(1, BANDS) if (at := (order(metric, value), f"{rule}{s}")) in ends]
+            after = [(place > F.struct(F.lit(key).cast("bigint").alias("key"), F.lit(last).alias("id"))).cast("int") for key, last in limits]
+            return sum(after, F.lit(1))
+
+        return by_group(bands)
+
+    def high(value: str | None) -> F.Column:
+        """The least monetary value that counts as high."""
+        at = order("known", value)
+        if not counts[at]:
+            return F.lit(None).cast("double")
+        low, up = (ends[at, ("high", side)][0] / 100 for side in ("low", "high"))
+        return F.lit(interpolated(low, up, HIGH_VALUE_QUANTILE, counts[at]))
 
     scored = base.select(
         "*",
@@ -139,9 +160,10 @@ def _scored(t: Tables) -> DataFrame:
         (F.lit(BANDS + 1) - score("r", "fifth")).alias("r_fifth"),
         score("f", "fifth").alias("f_fifth"),
         score("m", "fifth").alias("m_fifth"),
-        F.lit(high).cast("double").alias("_high"),
+        by_group(high).alias("_high"),
     )
     return scored.select(
+        *([group] if group else []),
         "customer_unique_id",
         "recency",
         "frequency",
