@@ -1,13 +1,13 @@
 -- Category revenue in 2017 and 2018, growth, and whether the category is one of the five largest.
 WITH totals AS (
   SELECT COALESCE(product_category_name_english, product_category_name) AS category,
-         SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) FILTER (WHERE YEAR(try_to_timestamp(order_purchase_timestamp, 'yyyy-MM-dd HH:mm:ss')) = 2017) AS y2017,
-         SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) FILTER (WHERE YEAR(try_to_timestamp(order_purchase_timestamp, 'yyyy-MM-dd HH:mm:ss')) = 2018) AS y2018
-  FROM purchases o
+         SUM(item_revenue(price, freight_value)) FILTER (WHERE YEAR(read_time(order_purchase_timestamp)) = 2017) AS y2017,
+         SUM(item_revenue(price, freight_value)) FILTER (WHERE YEAR(read_time(order_purchase_timestamp)) = 2018) AS y2018
+  FROM purchases
   JOIN order_lines USING (order_id)
   JOIN products USING (product_id)
   LEFT JOIN category_names USING (product_category_name)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  WHERE is_sale(order_status)
   GROUP BY category
 ),
 largest AS (

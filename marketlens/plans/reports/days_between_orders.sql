@@ -1,6 +1,6 @@
 -- Days between each customer's consecutive orders, any status.
 WITH orders AS (
-  SELECT customer_unique_id, order_id, CAST(try_to_timestamp(order_purchase_timestamp, 'yyyy-MM-dd HH:mm:ss') AS TIMESTAMP_NTZ) AS order_date
+  SELECT customer_unique_id, order_id, read_time(order_purchase_timestamp) AS order_date
   FROM purchases JOIN buyers USING (customer_id)
 ),
 pairs AS (

@@ -1,24 +1,29 @@
 -- Customers in the top fifth by spend, with the category they spent most on; ties are kept.
 WITH spend AS (
-  SELECT customer_unique_id, SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS total_spent
-  FROM purchases o
+  SELECT customer_unique_id, SUM(item_revenue(price, freight_value)) AS total_spent
+  FROM purchases
   JOIN buyers USING (customer_id)
-  JOIN order_lines l USING (order_id)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  JOIN order_lines USING (order_id)
+  WHERE is_sale(order_status)
   GROUP BY customer_unique_id
 ),
-counts AS (
-  SELECT total_spent AS amount, SUM(COUNT(*)) OVER (ORDER BY total_spent NULLS FIRST) AS upto
-  FROM spend
-  GROUP BY total_spent
+-- The threshold stands at position floor(0.8 n) + 1. Customers are counted by whole amounts first, then by cents within one of them.
+units AS (SELECT FLOOR(COALESCE(total_spent, -1)) AS unit, COUNT(*) AS customers FROM spend GROUP BY unit),
+upto AS (SELECT unit, customers, SUM(customers) OVER (ORDER BY unit) AS upto FROM units),
+place AS (SELECT FLOOR(0.8 * SUM(customers)) + 1 AS position FROM units),
+holding AS (SELECT unit, position - (upto - customers) AS position FROM upto, place WHERE position > upto - customers AND position <= upto),
+amounts AS (
+  SELECT total_spent AS amount, position, SUM(COUNT(*)) OVER (ORDER BY total_spent) AS upto
+  FROM spend JOIN holding ON FLOOR(COALESCE(total_spent, -1)) = unit
+  GROUP BY total_spent, position
 ),
-threshold AS (SELECT MIN(amount) AS least FROM counts WHERE upto > (SELECT FLOOR(0.8 * COUNT(*)) FROM spend)),
+threshold AS (SELECT MIN(amount) AS least FROM amounts WHERE upto >= position),
 high AS (SELECT customer_unique_id, total_spent FROM spend WHERE total_spent >= (SELECT least FROM threshold)),
 by_category AS (
-  SELECT customer_unique_id, COALESCE(product_category_name_english, product_category_name) AS category, SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS spent
-  FROM purchases o
+  SELECT customer_unique_id, COALESCE(product_category_name_english, product_category_name) AS category, SUM(item_revenue(price, freight_value)) AS spent
+  FROM purchases
   JOIN buyers USING (customer_id)
-  JOIN order_lines l USING (order_id)
+  JOIN order_lines USING (order_id)
   JOIN products USING (product_id)
   LEFT JOIN category_names USING (product_category_name)
   GROUP BY customer_unique_id, category

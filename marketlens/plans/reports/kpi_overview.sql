@@ -1,10 +1,10 @@
 -- Headline totals over valid orders; every line counts its order's value.
 WITH lines AS (
-  SELECT order_id, customer_unique_id, CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2)) AS revenue
-  FROM purchases o
+  SELECT order_id, customer_unique_id, item_revenue(price, freight_value) AS revenue
+  FROM purchases
   JOIN buyers USING (customer_id)
-  JOIN order_lines l USING (order_id)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  JOIN order_lines USING (order_id)
+  WHERE is_sale(order_status)
 ),
 orders AS (SELECT order_id, SUM(revenue) AS value FROM lines GROUP BY order_id)
 SELECT COUNT(DISTINCT order_id) AS total_orders,

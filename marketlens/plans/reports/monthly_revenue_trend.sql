@@ -1,9 +1,9 @@
 -- Orders and revenue per purchase month.
-SELECT date_format(try_to_timestamp(order_purchase_timestamp, 'yyyy-MM-dd HH:mm:ss'), 'yyyy-MM') AS order_month,
+SELECT date_format(read_time(order_purchase_timestamp), 'yyyy-MM') AS order_month,
        COUNT(DISTINCT order_id) AS total_orders,
-       CAST(SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS DOUBLE) AS monthly_revenue
-FROM purchases o
+       CAST(SUM(item_revenue(price, freight_value)) AS DOUBLE) AS monthly_revenue
+FROM purchases
 JOIN buyers USING (customer_id)
-JOIN order_lines l USING (order_id)
-WHERE o.order_status NOT IN ('canceled', 'unavailable') AND try_to_timestamp(order_purchase_timestamp, 'yyyy-MM-dd HH:mm:ss') IS NOT NULL
+JOIN order_lines USING (order_id)
+WHERE is_sale(order_status) AND read_time(order_purchase_timestamp) IS NOT NULL
 GROUP BY order_month

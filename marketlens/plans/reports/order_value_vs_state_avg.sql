@@ -1,10 +1,10 @@
 -- Each valid order's value against the mean order value of its buyer's state.
 WITH orders AS (
-  SELECT order_id, customer_unique_id, customer_state, SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS value
-  FROM purchases o
+  SELECT order_id, customer_unique_id, customer_state, SUM(item_revenue(price, freight_value)) AS value
+  FROM purchases
   JOIN buyers USING (customer_id)
-  JOIN order_lines l USING (order_id)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  JOIN order_lines USING (order_id)
+  WHERE is_sale(order_status)
   GROUP BY order_id, customer_unique_id, customer_state
 ),
 states AS (SELECT customer_state AS state, SUM(value) / COUNT(value) AS mean_value FROM orders GROUP BY customer_state)

@@ -1,8 +1,8 @@
 -- Customers with valid orders in both 2017 and 2018, and their value over all valid orders.
 WITH orders AS (
-  SELECT order_id, customer_unique_id, YEAR(try_to_timestamp(order_purchase_timestamp, 'yyyy-MM-dd HH:mm:ss')) AS year
-  FROM purchases o JOIN buyers USING (customer_id)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  SELECT order_id, customer_unique_id, YEAR(read_time(order_purchase_timestamp)) AS year
+  FROM purchases JOIN buyers USING (customer_id)
+  WHERE is_sale(order_status)
 ),
 retained AS (
   SELECT customer_unique_id FROM orders WHERE year = 2017
@@ -10,7 +10,7 @@ retained AS (
   SELECT customer_unique_id FROM orders WHERE year = 2018
 ),
 totals AS (
-  SELECT customer_unique_id, SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS spent, COUNT(DISTINCT order_id) AS orders
+  SELECT customer_unique_id, SUM(item_revenue(price, freight_value)) AS spent, COUNT(DISTINCT order_id) AS orders
   FROM orders JOIN retained USING (customer_unique_id) JOIN order_lines USING (order_id)
   GROUP BY customer_unique_id
 )

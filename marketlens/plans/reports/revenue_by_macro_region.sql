@@ -1,16 +1,11 @@
 -- Orders, customers and revenue per macro-region of the buyer's state.
-SELECT CASE
-         WHEN customer_state IN ('AM', 'PA', 'RO', 'RR', 'AC', 'AP', 'TO') THEN 'North'
-         WHEN customer_state IN ('BA', 'CE', 'MA', 'PB', 'PE', 'PI', 'RN', 'SE', 'AL') THEN 'Northeast'
-         WHEN customer_state IN ('GO', 'MT', 'MS', 'DF') THEN 'Central-West'
-         ELSE 'South/Southeast'
-       END AS region,
+SELECT macro_region(customer_state) AS region,
        COUNT(DISTINCT order_id) AS total_orders,
        COUNT(DISTINCT customer_unique_id) AS unique_customers,
-       CAST(SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue,
-       CAST(ROUND(AVG(CAST(price AS DECIMAL(18, 2))), 2) AS DOUBLE) AS avg_item_price
-FROM purchases o
+       CAST(SUM(item_revenue(price, freight_value)) AS DOUBLE) AS total_revenue,
+       CAST(ROUND(AVG(exact_money(price)), 2) AS DOUBLE) AS avg_item_price
+FROM purchases
 JOIN buyers USING (customer_id)
-JOIN order_lines l USING (order_id)
-WHERE o.order_status NOT IN ('canceled', 'unavailable')
+JOIN order_lines USING (order_id)
+WHERE is_sale(order_status)
 GROUP BY region

@@ -1,8 +1,8 @@
 -- New customers per buyer state in 2017 and 2018, by the year of their first valid order there.
 WITH firsts AS (
-  SELECT customer_unique_id, customer_state, YEAR(MIN(try_to_timestamp(order_purchase_timestamp, 'yyyy-MM-dd HH:mm:ss'))) AS year
-  FROM purchases o JOIN buyers USING (customer_id)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  SELECT customer_unique_id, customer_state, YEAR(MIN(read_time(order_purchase_timestamp))) AS year
+  FROM purchases JOIN buyers USING (customer_id)
+  WHERE is_sale(order_status)
   GROUP BY customer_unique_id, customer_state
 ),
 totals AS (

@@ -1,13 +1,13 @@
 -- The 20 categories with the most revenue from valid orders.
 SELECT COALESCE(product_category_name_english, product_category_name, 'Unknown') AS category,
        COUNT(DISTINCT order_id) AS total_orders,
-       CAST(SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue,
-       CAST(ROUND(AVG(CAST(price AS DECIMAL(18, 2))), 2) AS DOUBLE) AS avg_item_price
-FROM purchases o
+       CAST(SUM(item_revenue(price, freight_value)) AS DOUBLE) AS total_revenue,
+       CAST(ROUND(AVG(exact_money(price)), 2) AS DOUBLE) AS avg_item_price
+FROM purchases
 JOIN order_lines USING (order_id)
 JOIN products USING (product_id)
 LEFT JOIN category_names USING (product_category_name)
-WHERE o.order_status NOT IN ('canceled', 'unavailable')
+WHERE is_sale(order_status)
 GROUP BY category
 ORDER BY total_revenue DESC NULLS LAST, category
 LIMIT 20

@@ -1,10 +1,10 @@
 -- Best five products by revenue inside each category, ties sharing a rank.
 WITH totals AS (
-  SELECT product_id, SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS revenue, COUNT(DISTINCT order_id) AS orders_count
-  FROM purchases o
+  SELECT product_id, SUM(item_revenue(price, freight_value)) AS revenue, COUNT(DISTINCT order_id) AS orders_count
+  FROM purchases
   JOIN buyers USING (customer_id)
-  JOIN order_lines l USING (order_id)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  JOIN order_lines USING (order_id)
+  WHERE is_sale(order_status)
   GROUP BY product_id
 ),
 ranked AS (

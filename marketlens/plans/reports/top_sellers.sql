@@ -1,11 +1,11 @@
 -- The 10 sellers with the most revenue from valid orders.
 WITH totals AS (
-  SELECT seller_id, COUNT(DISTINCT order_id) AS total_orders, SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS revenue,
-         ROUND(AVG(CAST(price AS DECIMAL(18, 2))), 2) AS avg_price
-  FROM purchases o
+  SELECT seller_id, COUNT(DISTINCT order_id) AS total_orders, SUM(item_revenue(price, freight_value)) AS revenue,
+         ROUND(AVG(exact_money(price)), 2) AS avg_price
+  FROM purchases
   JOIN buyers USING (customer_id)
-  JOIN order_lines l USING (order_id)
-  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  JOIN order_lines USING (order_id)
+  WHERE is_sale(order_status)
   GROUP BY seller_id
 )
 SELECT seller_id, seller_state, seller_city, total_orders,

@@ -1,11 +1,24 @@
-"""SQL text over the raw tables by name, and the standing reports written that way (``reports/<name>.sql``)."""
+"""SQL text over the raw tables by name, and the standing reports written that way (``reports/<name>.sql``).
+
+SQL text can also use the library's rules as functions, so that none is written out again:
+
+* ``read_time(text)``: a time as the raw tables write it, null if unreadable, whatever the session's time zone;
+* ``exact_money(amount)`` and ``item_revenue(price, freight)``: amounts that add up exactly;
+* ``is_sale(status)``: whether an order counts as a sale;
+* ``macro_region(state)``: the macro-region of a buyer's state.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.money import MONEY
+from marketlens.functions.regions import CENTRAL_WEST, NORTH, NORTHEAST
+from marketlens.functions.times import TIME_FORMAT
+from marketlens.plans.common import EXCLUDED_STATUSES
 from marketlens.plans.pipeline import outputs_of
 from marketlens.sources.outputs import current, publish
 from marketlens.sources.schemas import RAW_SCHEMAS
@@ -19,11 +32,36 @@ def standing_reports() -> dict[str, str]:
     return {path.stem: path.read_text() for path in sorted(REPORTS.glob("*.sql"))}
 
 
+def in_list(column: str, values: Iterable[str]) -> str:
+    return f"{column} IN ({', '.join(map(repr, values))})"
+
+
+# Name and arguments -> result type and expression.
+FUNCTIONS = {
+    "read_time(text STRING)": ("TIMESTAMP_NTZ", f"CASE WHEN try_to_timestamp(text, '{TIME_FORMAT}') IS NOT NULL THEN to_timestamp_ntz(text, '{TIME_FORMAT}') END"),
+    "exact_money(amount DOUBLE)": (MONEY, f"CAST(amount AS {MONEY})"),
+    "item_revenue(price DOUBLE, freight DOUBLE)": ("decimal(19,2)", f"CAST(price AS {MONEY}) + CAST(freight AS {MONEY})"),
+    "is_sale(status STRING)": ("BOOLEAN", f"status IS NOT NULL AND NOT {in_list('status', EXCLUDED_STATUSES)}"),
+    "macro_region(state STRING)": (
+        "STRING",
+        f"CASE WHEN {in_list('state', NORTH)} THEN 'North' WHEN {in_list('state', NORTHEAST)} THEN 'Northeast'"
+        f" WHEN {in_list('state', CENTRAL_WEST)} THEN 'Central-West' ELSE 'South/Southeast' END",
+    ),
+}
+
+
+def create_functions(spark: SparkSession) -> None:
+    """Make the library's rules available to ``spark.sql`` for as long as the session lasts."""
+    for signature, (kind, expression) in FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {kind} RETURN {expression}")
+
+
 def create_views(spark: SparkSession, source: str | Tables) -> None:
-    """Name the nine raw tables, identical repeated rows once, for ``spark.sql``.
+    """Name the nine raw tables, identical repeated rows once, for ``spark.sql``, and create its functions.
 
     The temporary views last as long as the session and replace views of the same names.
     """
+    create_functions(spark)
     t = as_tables(spark, source)
     for name in RAW_SCHEMAS:
         t.clean(name).createOrReplaceTempView(name)

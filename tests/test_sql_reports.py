@@ -4,12 +4,27 @@ import pytest
 
 from helpers import assert_same_rows
 from marketlens.plans import customers, growth, kpis, orders
-from marketlens.plans.sql_reports import create_views, run_sql_reports, standing_reports
+from marketlens.plans.sql_reports import create_functions, create_views, run_sql_reports, standing_reports
 from marketlens.sources.outputs import read_current
 
 
+@pytest.fixture(params=["UTC", "America/Sao_Paulo"])
+def time_zone(spark, request):
+    """Clocks in the second one skipped the first hour of 2017-10-15."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_skipped_hours_are_read_as_written(spark, time_zone):
+    create_functions(spark)
+    found = spark.sql("SELECT CAST(read_time('2017-10-15 00:10:00') AS STRING), read_time('2017-02-30 10:00:00'), read_time('')").first()
+    assert tuple(found) == ("2017-10-15 00:10:00", None, None)
+
+
 @pytest.mark.parametrize("name", sorted(standing_reports()))
-def test_report_matches_analysis(spark, odd, name):
+def test_report_matches_analysis(spark, odd, name, time_zone):
     create_views(spark, odd)
     analysis = next(getattr(module, name) for module in (kpis, orders, customers, growth) if hasattr(module, name))
     assert_same_rows(spark.sql(standing_reports()[name]).toPandas(), analysis(spark, odd).toPandas())
