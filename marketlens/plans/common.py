@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import cents, line_revenue
-from marketlens.functions.times import month_key, parse_time
+from marketlens.functions.times import month_key, parse_time, year_range
+from marketlens.sources.organised import PURCHASE_MONTH
 from marketlens.sources.tables import Tables
 
 # Statuses that do not count as sales.  Compared exactly: 'Canceled' or
@@ -29,11 +30,25 @@ def with_purchase_time(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("purchase_ts", parse_time("order_purchase_timestamp"))
 
 
-def valid_orders(t: Tables, timed: bool = False) -> DataFrame:
-    df = with_purchase_time(t.clean("purchases", where=is_valid()))
+def valid_orders(t: Tables, timed: bool = False, years: tuple[int, int] | None = None) -> DataFrame:
+    """Orders that count as sales, with ``timed`` only those with a purchase time, or only those of some years."""
+    where = is_valid() if years is None else is_valid() & written_in(t, *years)
+    df = with_purchase_time(t.clean("purchases", where=where))
+    if years:
+        return df.where(year_range("purchase_ts", *years))
     return df.where(F.col("purchase_ts").isNotNull()) if timed else df
 
 
+def written_in(t: Tables, first_year: int, last_year: int) -> Column:
+    """Whether a purchase's time text can lie in these years, in terms that the scan can use.
+
+    Readable times sort like their texts. Purchases stored by month are read for these years only.
+    """
+    within = lambda text: F.col(text).between(f"{first_year:04d}", f"{last_year:04d}~")
+    stored_by_month = PURCHASE_MONTH in t.raw("purchases").columns
+    return within("order_purchase_timestamp") & within(PURCHASE_MONTH) if stored_by_month else within("order_purchase_timestamp")
+
+
 def buyer_columns(t: Tables) -> DataFrame:
     return t.buyers.select("customer_id", "customer_unique_id", "customer_state", "customer_city")
 
@@ -58,9 +73,9 @@ def categories(t: Tables, missing: str | None = None) -> DataFrame:
     )
 
 
-def sales_lines(t: Tables, timed: bool = False, buyer: bool = True) -> DataFrame:
-    """Lines of valid orders, optionally with buyer, as the sales analyses count them."""
-    o = valid_orders(t, timed=timed)
+def sales_lines(t: Tables, timed: bool = False, buyer: bool = True, years: tuple[int, int] | None = None) -> DataFrame:
+    """Lines of valid orders, optionally with buyer or of some years only, as the sales analyses count them."""
+    o = valid_orders(t, timed, years)
     if buyer:
         o = with_buyer(o, t)
     return priced_lines(t).join(o, "order_id", "inner")

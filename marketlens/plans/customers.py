@@ -85,7 +85,7 @@ def retained_customers(
 ) -> DataFrame:
     """Customers with valid orders in both years, and their value over all valid orders."""
     t = as_tables(spark, source)
-    timed = with_buyer(valid_orders(t, timed=True), t)
+    timed = with_buyer(valid_orders(t, years=(min(first_year, second_year), max(first_year, second_year))), t)
     in_first = timed.where(year_range("purchase_ts", first_year, first_year)).select("customer_unique_id")
     in_second = timed.where(year_range("purchase_ts", second_year, second_year)).select("customer_unique_id")
     retained = in_first.intersect(in_second)

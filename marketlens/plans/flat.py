@@ -74,12 +74,13 @@ def flat_lines(t: Tables, numbered: bool = False) -> DataFrame:
     sellers = t.sellers.select("seller_id", "seller_state")
     rows = (
         t.lines.select(*key, "product_id", "seller_id", "price", "freight_value")
+        # the joins by order come first: they all use one partitioning of the lines
         .join(o, "order_id", "inner")
+        .join(order_payments(t), "order_id", "left")
+        .join(order_reviews(t), "order_id", "left")
         .join(buyers, "customer_id", "left")
         .join(products, "product_id", "left")
         .join(sellers, "seller_id", "left")
-        .join(order_payments(t), "order_id", "left")
-        .join(order_reviews(t), "order_id", "left")
     )
     d = F.col("order_date")
     return rows.select(

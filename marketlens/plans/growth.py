@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import as_double, pct_half_up
-from marketlens.functions.times import year_range
 from marketlens.plans.common import categories, sales_lines, valid_orders, with_buyer
 from marketlens.sources.tables import Tables, as_tables
 
@@ -21,8 +20,7 @@ def category_growth(
     t = as_tables(spark, source)
     a, b = f"revenue_{first_year}", f"revenue_{second_year}"
     lines = (
-        sales_lines(t, timed=True, buyer=False)
-        .where(year_range("purchase_ts", first_year, second_year))
+        sales_lines(t, buyer=False, years=(first_year, second_year))
         .join(categories(t), "product_id", "inner")
         .where(F.col("category").isNotNull())
     )

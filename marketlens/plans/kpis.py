@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import as_double, mean_half_up
 from marketlens.functions.regions import sql_region
-from marketlens.functions.times import month_key, year_range
+from marketlens.functions.times import month_key
 from marketlens.plans.common import categories, priced_lines, sales_lines, valid_orders
 from marketlens.sources.tables import Tables, as_tables
 
@@ -90,7 +90,7 @@ def monthly_revenue_between(
 ) -> DataFrame:
     """Revenue per month for purchases in [first_year, last_year]."""
     t = as_tables(spark, source)
-    o = valid_orders(t, timed=True).where(year_range("purchase_ts", first_year, last_year))
+    o = valid_orders(t, years=(first_year, last_year))
     lines = priced_lines(t).join(o, "order_id", "inner")
     return (
         lines.withColumn("month", month_key("purchase_ts"))

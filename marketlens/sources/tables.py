@@ -30,7 +30,8 @@ class Tables:
     """The raw tables under ``base``, one ``<name>.parquet`` each, or ``<name>.csv`` with ``suffix="csv"``.
 
     Each is a file or a folder of files. A CSV file is read by one task, so a large table is best given
-    as a folder. CSV has no empty text: empty fields are null.
+    as a folder. CSV has no empty text: empty fields are null. With ``suffix="table"`` they are the
+    catalog tables ``<base>_<name>`` that ``sources/organised.py`` writes.
     """
 
     spark: SparkSession
@@ -42,6 +43,8 @@ class Tables:
         return f"{self.base.rstrip('/')}/{name}.{self.suffix}"
 
     def _read(self, name: str) -> DataFrame:
+        if self.suffix == "table":
+            return self.spark.table(f"{self.base}_{name}")
         reader = self.spark.read.schema(RAW_SCHEMAS[name])
         if self.suffix == "parquet":
             return reader.parquet(self.path(name))
@@ -54,7 +57,7 @@ class Tables:
             try:
                 df = self._read(name)
             except Exception as exc:  # Spark reports a missing path as AnalysisException
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                if any(sign in str(exc) for sign in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "does not exist")):
                     raise MissingTableError(f"table '{name}' not found at {self.path(name)}") from exc
                 raise
             self._raw[name] = df
@@ -66,7 +69,7 @@ class Tables:
         ``where`` keeps only some rows before copies are removed, so that it can reach the scan.
         """
         df = self.raw(name) if where is None else self.raw(name).where(where)
-        if name in UNIQUE_TABLES:
+        if name in UNIQUE_TABLES or self.suffix == "table":
             return df
         keys = COPY_KEYS.get(name)
         return df.dropDuplicates(keys) if keys else df.distinct()
