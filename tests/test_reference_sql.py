@@ -1,10 +1,12 @@
 """Spark plans against independent DuckDB SQL on the sample and the odd tables."""
 
+import duckdb
 import pytest
 
 from helpers import assert_same_rows, duckdb_frame
-from marketlens.plans import addresses, customers, dashboard, growth, kpis, operations, orders, overlap, reviews, rfm, suggestions
+from marketlens.plans import addresses, customers, dashboard, growth, kpis, operations, orders, overlap, pipeline, reviews, rfm, suggestions
 from marketlens.plans.cohorts import cohort_lifetime_value, cohort_period_counts, cohort_retention_rates
+from marketlens.plans.flat import flat_table
 from marketlens.plans.reference_sql import reference_sql
 
 PLANS = {
@@ -35,6 +37,10 @@ PLANS = {
     "products_bought_together": operations.products_bought_together,
     "seller_scorecard": operations.seller_scorecard,
     "shipping_route_profile": operations.shipping_route_profile,
+    "monthly_revenue_2017_2018": kpis.monthly_revenue_2017_2018,
+    "build_customer_cohorts": pipeline.build_customer_cohorts,
+    "top_products_in_top_categories": orders.top_products_in_top_categories,
+    "top5_category_avg_growth": growth.top5_category_avg_growth,
     "review_words_by_score": reviews.review_words_by_score,
     "latest_months_trend": kpis.latest_months_trend,
     "cohort_lifetime_value": cohort_lifetime_value,
@@ -45,7 +51,39 @@ PLANS = {
 }
 
 
+OVER_SEGMENTS = {
+    "rfm_segment_summary": rfm.rfm_segment_summary,
+    "pareto_share_interpolated": rfm.pareto_share_interpolated,
+    "rfm_descriptive_stats": rfm.rfm_descriptive_stats,
+    "rfm_score_distribution": rfm.rfm_score_distribution,
+    "rfm_scatter_points": rfm.rfm_scatter_points,
+    "build_top50_high_value": pipeline.build_top50_high_value,
+}
+
+
+@pytest.fixture(scope="module")
+def written(spark, odd, scratch):
+    """The reporting rows and the segment table of the odd tables, which other tests check, as views."""
+    con = duckdb.connect()
+    for name, rows in {"flat": flat_table(spark, odd), "segments": rfm.rfm_segments(spark, odd)}.items():
+        rows.write.parquet(f"{scratch}/sql-{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{scratch}/sql-{name}/*.parquet'")
+    return con, spark.read.parquet(f"{scratch}/sql-flat")
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql("flat")))
+def test_measure_matches_sql(spark, written, name):
+    con, flat = written
+    assert_same_rows(getattr(dashboard, name)(spark, flat).toPandas(), con.execute(reference_sql("flat")[name]).fetchdf())
+
+
+@pytest.mark.parametrize("name", sorted(OVER_SEGMENTS))
+def test_segment_analysis_matches_sql(spark, odd, written, name):
+    assert_same_rows(OVER_SEGMENTS[name](spark, odd).toPandas(), written[0].execute(reference_sql("segments")[name]).fetchdf())
+
+
 def test_every_statement_has_a_plan():
+    assert set(reference_sql("segments")) == set(OVER_SEGMENTS)
     assert set(reference_sql()) == set(PLANS)
 
 
