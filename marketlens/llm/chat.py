@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.stored import hint_small, stored
 from marketlens.operators.ranking import global_rank
 
 Turn = tuple[str, str]
@@ -102,13 +103,18 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
                 yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["block"], *columns], ["conv_id", "block", "formatted", "spans", "rewritten"])
 
     said = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
-    turns, block = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *said), F.lit(0)
+    turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *said)
+    in_blocks = lambda rows, block: rows.groupBy("conv_id", block.cast("long").alias("block")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     if getattr(template, "turn_by_turn", False):
-        order = [F.col("turn"), F.col("role"), F.col("text"), F.col("row")]  # the row number spreads repeated turns
-        turns = global_rank(turns.withColumn("row", F.monotonically_increasing_id()), order, "place", None, group="conv_id")
-        block = F.floor((F.col("place") - 1) / BLOCK_TURNS)
-    blocks = turns.groupBy("conv_id", block.cast("long").alias("block")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return blocks.mapInArrow(format_blocks, FORMATTED)
+        # most conversations are one block; only the turns of longer ones have to be numbered
+        long = stored(turns.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > BLOCK_TURNS).select("long_id"))
+        if count := long.count():
+            in_long = lambda how: turns.join(hint_small(long, count), F.col("conv_id").eqNullSafe(F.col("long_id")), how)
+            order = [F.col("turn"), F.col("role"), F.col("text"), F.col("row")]  # the row number spreads repeated turns
+            placed = global_rank(in_long("left_semi").withColumn("row", F.monotonically_increasing_id()), order, "place", None, group="conv_id")
+            blocks = in_blocks(in_long("left_anti"), F.lit(0)).union(in_blocks(placed, F.floor((F.col("place") - 1) / BLOCK_TURNS)))
+            return blocks.mapInArrow(format_blocks, FORMATTED)
+    return in_blocks(turns, F.lit(0)).mapInArrow(format_blocks, FORMATTED)
 
 
 def read_turns(formatted: str) -> list[Turn]:
