@@ -3,14 +3,15 @@
 Vectors are projected to a few random directions, shifted by a random amount and placed on a Hilbert
 curve, which keeps near points mostly near. One curve misses neighbours across its folds, so several
 are used, each with projections and a shift of its own. Every curve is cut into key ranges of about
-equal size. A query is compared with all vectors of its own range and of the ranges before and after
-it; the best of all curves are merged and ranked by their exact cosine in double precision.
+RANGE_ROWS vectors, however large the table is. A query is compared with all vectors of its own range and of
+the ranges before and after it. For this, vectors travel as one byte a component; the best SPARE times as many
+as asked for are then ranked by the exact cosine of the original vectors, in double precision.
 
 The index (directions, scales, range limits) is fitted on at most about SAMPLE vectors and holds every
-row. Ranges that hold more rows than others, as when very many vectors are equal, are split into parts
-by id, so no task gets a whole range. Recall depends on how much structure the vectors have: with
-`ranges` ranges each curve shows a query 3 / `ranges` of all rows. Fewer than RANGE_ROWS vectors a range
-are never made, so small tables are searched whole.
+row. Vectors with more structure need fewer curves: the sample also tells how many of them find TARGET of its own
+neighbours, and the others are left out. Ranges that hold more rows than others, as when very many vectors
+are equal, are split into parts by id, so no task gets a whole range. A table of up to RANGE_ROWS vectors is
+searched whole.
 
 Vectors that are null, zero, hold null or non-finite components, or differ in length from most take no
 part. Ties go to the smaller id. A query with fewer candidates than asked for gets them all.
@@ -27,16 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marketlens.llm.hilbert import hilbert_keys
-from marketlens.llm.stored import stored
+from marketlens.llm.stored import hint_small, stored
 
-CURVES = 16
-RANGES = 40
-RANGE_ROWS = 1_000
+CURVES = 8
+RANGE_ROWS = 2_560
+TARGET = 0.97
+PROBES = 500
+SPARE = 4
 SAMPLE = 10_000
 DIRECTIONS = 8
 BITS = 7
 PART_ROWS = 4_000
-FOUND = "query_id long, vec_id long, score double"
+FOUND = "query_id long, vec_id long, near float"
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -72,6 +75,20 @@ class CurveIndex:
             found.append(hilbert_keys(np.clip(place * (1 << BITS), 0, (1 << BITS) - 1), BITS))
         return found
 
+    def needed(self, sample: np.ndarray, count: int) -> CurveIndex:
+        """The first curves that find TARGET of the `count` nearest vectors of some of the sample, or all."""
+        places = [np.searchsorted(limits, keys, side="right") for limits, keys in zip(self.limits, self.keys(sample), strict=True)]
+        asked = np.arange(min(PROBES, len(sample)))
+        near = unit(sample[asked]) @ unit(sample).T
+        near[asked, asked] = -np.inf
+        best = np.argsort(-near, axis=1, kind="stable")[:, :count]
+        found = np.zeros(best.shape, bool)
+        for used, place in enumerate(places, 1):
+            found |= np.abs(place[best] - place[asked, None]) <= 1
+            if found.mean() >= TARGET:
+                break
+        return CurveIndex(*(x[:used] for x in (self.directions, self.means, self.scales, self.shifts, self.limits)))
+
     def ranges_column(self, vectors: str | Column) -> Column:
         """Number of the range that a vector falls into, on each curve."""
 
@@ -92,25 +109,41 @@ def dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.cumsum(a * b, axis=-1)[..., -1]
 
 
+def packed(vectors: pa.Array) -> pa.Array:
+    """Each vector's direction, one byte a component, and the factor that brings it back to length one."""
+    rows = unit(matrix(vectors))
+    scale = np.abs(rows).max(axis=1) / 127
+    codes = np.round(rows / scale[:, None]).astype(np.int8)
+    return pa.StructArray.from_arrays([pa.array([row.tobytes() for row in codes], pa.binary()), pa.array(scale.astype(np.float32))], ["code", "scale"])
+
+
+def unpacked(codes: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1).astype(np.float32)
+
+
+def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
+    a, b = matrix(a), matrix(b)
+    return pa.array(dots(a, b) / (np.sqrt(dots(a, a)) * np.sqrt(dots(b, b))))
+
+
 def best_in_part(count: int):
     """Function that compares one part's queries with its vectors and keeps each query's best."""
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not len(queries) or not len(vectors):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "near": pa.array([], pa.float32())})
         vectors = vectors.sort_by("vec_id")
-        ids, rows = vectors["vec_id"].to_numpy(), matrix(vectors["embedding"].combine_chunks())
-        asked, wanted = queries["query_id"].to_numpy(), matrix(queries["wanted"].combine_chunks())
+        ids, rows, scale = vectors["vec_id"].to_numpy(), unpacked(vectors["code"]), vectors["scale"].to_numpy()
+        asked, wanted = queries["query_id"].to_numpy(), unpacked(queries["wanted"])
         parts = []
         for i in range(0, len(asked), 500):
-            near = np.round(unit(wanted[i : i + 500]) @ unit(rows).T, 12)
+            near = (wanted[i : i + 500] @ rows.T) * scale  # products of whole numbers are exact, so equal vectors tie
             near[asked[i : i + 500, None] == ids] = -np.inf
             top = np.argsort(-near, axis=1, kind="stable")[:, :count] if len(ids) <= 4 * count else top_columns(near, count)
-            a, b = wanted[i : i + 500, None], rows[top]
-            score = dots(a, b) / (np.sqrt(dots(a, a)) * np.sqrt(dots(b, b)))
-            real = np.take_along_axis(near, top, axis=1) > -np.inf
+            score = np.take_along_axis(near, top, axis=1)
+            real = score > -np.inf
             parts.append((np.repeat(asked[i : i + 500, None], top.shape[1], axis=1)[real], ids[top][real], score[real]))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
+        return pa.table(dict(zip(("query_id", "vec_id", "near"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
 
     return search
 
@@ -122,7 +155,7 @@ def top_columns(near: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(order, axis=1, kind="stable")[:, :count]
 
 
-def nearest(vectors: DataFrame, is_query: Column, count: int = 5, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, count: int = 5, curves: int = CURVES, range_rows: int = RANGE_ROWS) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of the vectors nearest to each row for which `is_query` holds.
 
     Reads the columns vec_id and embedding, an array of numbers; further columns are ignored.
@@ -136,20 +169,29 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, curves: int =
     size, rows = lengths[0]
     vectors = vectors.where(F.size("embedding") == size)
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) <= 1_000_000 * SAMPLE / rows).select("embedding").toArrow()
-    index = CurveIndex.fit(matrix(sample["embedding"].combine_chunks()), curves, max(1, min(ranges, rows // RANGE_ROWS)))
+    sample = matrix(sample["embedding"].combine_chunks())
+    index = CurveIndex.fit(sample, curves, max(1, rows // range_rows)).needed(sample, count)
 
-    placed = stored(vectors.withColumn("ranges", index.ranges_column("embedding")))
-    entries = placed.select("vec_id", "embedding", "is_query", F.posexplode("ranges").alias("curve", "range"))
+    directions = F.arrow_udf(packed, "struct<code: binary, scale: float>")("embedding").alias("direction")
+    placed = stored(vectors.select("vec_id", "is_query", directions, index.ranges_column("embedding").alias("ranges")))
+    entries = placed.select("vec_id", "direction.*", "is_query", F.posexplode("ranges").alias("curve", "range"))
     asking = entries.where("is_query").withColumn("range", F.explode(F.expr("array(range - 1, range, range + 1)")))
     parts = lambda df, name: df.groupBy("curve", "range").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
-    split = F.broadcast(stored(parts(entries, "parts").join(parts(asking, "query_parts"), ["curve", "range"])))  # a row for each range of each curve
+    split = stored(parts(entries, "parts").join(parts(asking, "query_parts"), ["curve", "range"]))
+    split = hint_small(split, split.count())
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     keys = ["curve", "range", "part", "query_part"]
     entries = entries.join(split, ["curve", "range"]).withColumn("part", own("parts")).withColumn("query_part", every("query_parts"))
     asking = asking.join(split, ["curve", "range"]).withColumn("query_part", own("query_parts")).withColumn("part", every("parts"))
-    asking = asking.select(*keys, "vec_id", "embedding").toDF(*(f"asked_{key}" for key in keys), "query_id", "wanted")
+    asking = asking.select(*keys, "vec_id", "code").toDF(*(f"asked_{key}" for key in keys), "query_id", "wanted")
     asking = asking.groupBy(*asking.columns[: len(keys)])
-    found = asking.cogroup(entries.select(*keys, "vec_id", "embedding").groupBy(*keys)).applyInArrow(best_in_part(count), FOUND)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    found = asking.cogroup(entries.select(*keys, "vec_id", "code", "scale").groupBy(*keys)).applyInArrow(best_in_part(SPARE * count), FOUND)
+
+    by_query = Window.partitionBy("query_id")
+    close = found.distinct().withColumn("place", F.row_number().over(by_query.orderBy(F.desc("near"), "vec_id"))).where(F.col("place") <= SPARE * count)
+    wanted = vectors.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("wanted"))
+    close = close.select("query_id", "vec_id").join(vectors.select("vec_id", "embedding"), "vec_id").join(wanted, "query_id")
+    scored = close.select("query_id", "vec_id", F.arrow_udf(cosine, "double")("wanted", "embedding").alias("score")).distinct()
+    ranked = scored.withColumn("rank", F.row_number().over(by_query.orderBy(F.desc("score"), "vec_id")))
+    return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
