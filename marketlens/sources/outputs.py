@@ -56,12 +56,12 @@ def publish(
     """Write ``df`` as a new run of output ``name`` and commit it; return its path.
 
     The row count recorded in the commit is read back from the written files.
-    ``partitions`` caps the number of files (a coalesce, no shuffle).
+    ``partitions`` is the number of files of a small result; the work that leads to it keeps its own tasks.
     """
     spark = df.sparkSession
     run = _run_id()
     path = f"{root}/{name}/data/run={run}"
-    out = df.coalesce(partitions) if partitions else df
+    out = df.repartition(partitions) if partitions else df
     out.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "csv":

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from helpers import assert_same_rows
 from marketlens.plans.common import sales_lines
 from marketlens.plans.kpis import monthly_revenue_trend
+from marketlens.sources.outputs import publish, read_current
 from marketlens.sources.tables import Tables
 from marketlens.streaming import incremental
 from pyspark.sql import functions as F
@@ -48,3 +49,9 @@ def test_incremental_views_match_batch(spark, data_dir, scratch):
         .toPandas()
     )
     assert_same_rows(daily, expected)
+
+
+def test_small_results_keep_the_tasks_behind_them(spark, scratch):
+    publish(spark.range(0, 8, 1, 4).select(F.spark_partition_id().alias("part")), f"{scratch}/small-out", "parts", partitions=1)
+    found = read_current(spark, f"{scratch}/small-out", "parts")
+    assert {row.part for row in found.collect()} == {0, 1, 2, 3} and len(found.inputFiles()) == 1
