@@ -1,7 +1,7 @@
 -- Days between each customer's consecutive orders, any status.
 WITH orders AS (
   SELECT customer_unique_id, order_id, read_time(order_purchase_timestamp) AS order_date
-  FROM purchases JOIN buyers USING (customer_id)
+  FROM buyer_orders
 ),
 pairs AS (
   SELECT *, LAG(order_date) OVER (PARTITION BY customer_unique_id ORDER BY order_date, order_id) AS prev_order_date

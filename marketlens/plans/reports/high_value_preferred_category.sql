@@ -1,9 +1,7 @@
 -- Customers in the top fifth by spend, with the category they spent most on; ties are kept.
 WITH spend AS (
   SELECT customer_unique_id, SUM(item_revenue(price, freight_value)) AS total_spent
-  FROM purchases
-  JOIN buyers USING (customer_id)
-  JOIN order_lines USING (order_id)
+  FROM buyer_lines
   WHERE is_sale(order_status)
   GROUP BY customer_unique_id
 ),
@@ -21,9 +19,7 @@ threshold AS (SELECT MIN(amount) AS least FROM amounts WHERE upto >= position),
 high AS (SELECT customer_unique_id, total_spent FROM spend WHERE total_spent >= (SELECT least FROM threshold)),
 by_category AS (
   SELECT customer_unique_id, COALESCE(product_category_name_english, product_category_name) AS category, SUM(item_revenue(price, freight_value)) AS spent
-  FROM purchases
-  JOIN buyers USING (customer_id)
-  JOIN order_lines USING (order_id)
+  FROM buyer_lines
   JOIN products USING (product_id)
   LEFT JOIN category_names USING (product_category_name)
   GROUP BY customer_unique_id, category

@@ -1,9 +1,7 @@
 -- Headline totals over valid orders; every line counts its order's value.
 WITH lines AS (
   SELECT order_id, customer_unique_id, item_revenue(price, freight_value) AS revenue
-  FROM purchases
-  JOIN buyers USING (customer_id)
-  JOIN order_lines USING (order_id)
+  FROM buyer_lines
   WHERE is_sale(order_status)
 ),
 orders AS (SELECT order_id, SUM(revenue) AS value FROM lines GROUP BY order_id)

@@ -2,8 +2,6 @@
 SELECT date_format(read_time(order_purchase_timestamp), 'yyyy-MM') AS order_month,
        COUNT(DISTINCT order_id) AS total_orders,
        CAST(SUM(item_revenue(price, freight_value)) AS DOUBLE) AS monthly_revenue
-FROM purchases
-JOIN buyers USING (customer_id)
-JOIN order_lines USING (order_id)
+FROM buyer_lines
 WHERE is_sale(order_status) AND read_time(order_purchase_timestamp) IS NOT NULL
 GROUP BY order_month

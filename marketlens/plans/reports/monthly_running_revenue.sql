@@ -1,9 +1,7 @@
 -- Monthly revenue and its running total.
 WITH months AS (
   SELECT date_format(read_time(order_purchase_timestamp), 'yyyy-MM') AS month, SUM(item_revenue(price, freight_value)) AS revenue
-  FROM purchases
-  JOIN buyers USING (customer_id)
-  JOIN order_lines USING (order_id)
+  FROM buyer_lines
   WHERE is_sale(order_status) AND read_time(order_purchase_timestamp) IS NOT NULL
   GROUP BY month
 )

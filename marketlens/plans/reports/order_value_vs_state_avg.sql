@@ -1,9 +1,7 @@
 -- Each valid order's value against the mean order value of its buyer's state.
 WITH orders AS (
   SELECT order_id, customer_unique_id, customer_state, SUM(item_revenue(price, freight_value)) AS value
-  FROM purchases
-  JOIN buyers USING (customer_id)
-  JOIN order_lines USING (order_id)
+  FROM buyer_lines
   WHERE is_sale(order_status)
   GROUP BY order_id, customer_unique_id, customer_state
 ),

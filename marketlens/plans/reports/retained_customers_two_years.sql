@@ -1,7 +1,7 @@
 -- Customers with valid orders in both 2017 and 2018, and their value over all valid orders.
 WITH orders AS (
   SELECT order_id, customer_unique_id, YEAR(read_time(order_purchase_timestamp)) AS year
-  FROM purchases JOIN buyers USING (customer_id)
+  FROM buyer_orders
   WHERE is_sale(order_status)
 ),
 retained AS (

@@ -4,8 +4,6 @@ SELECT macro_region(customer_state) AS region,
        COUNT(DISTINCT customer_unique_id) AS unique_customers,
        CAST(SUM(item_revenue(price, freight_value)) AS DOUBLE) AS total_revenue,
        CAST(ROUND(AVG(exact_money(price)), 2) AS DOUBLE) AS avg_item_price
-FROM purchases
-JOIN buyers USING (customer_id)
-JOIN order_lines USING (order_id)
+FROM buyer_lines
 WHERE is_sale(order_status)
 GROUP BY region

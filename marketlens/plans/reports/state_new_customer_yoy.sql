@@ -1,7 +1,7 @@
 -- New customers per buyer state in 2017 and 2018, by the year of their first valid order there.
 WITH firsts AS (
   SELECT customer_unique_id, customer_state, YEAR(MIN(read_time(order_purchase_timestamp))) AS year
-  FROM purchases JOIN buyers USING (customer_id)
+  FROM buyer_orders
   WHERE is_sale(order_status)
   GROUP BY customer_unique_id, customer_state
 ),

@@ -1,9 +1,7 @@
 -- Best five products by revenue inside each category, ties sharing a rank.
 WITH totals AS (
   SELECT product_id, SUM(item_revenue(price, freight_value)) AS revenue, COUNT(DISTINCT order_id) AS orders_count
-  FROM purchases
-  JOIN buyers USING (customer_id)
-  JOIN order_lines USING (order_id)
+  FROM buyer_lines
   WHERE is_sale(order_status)
   GROUP BY product_id
 ),

@@ -2,9 +2,7 @@
 WITH totals AS (
   SELECT seller_id, COUNT(DISTINCT order_id) AS total_orders, SUM(item_revenue(price, freight_value)) AS revenue,
          ROUND(AVG(exact_money(price)), 2) AS avg_price
-  FROM purchases
-  JOIN buyers USING (customer_id)
-  JOIN order_lines USING (order_id)
+  FROM buyer_lines
   WHERE is_sale(order_status)
   GROUP BY seller_id
 )

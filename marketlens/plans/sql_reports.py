@@ -6,6 +6,9 @@ SQL text can also use the library's rules as functions, so that none is written
 * ``exact_money(amount)`` and ``item_revenue(price, freight)``: amounts that add up exactly;
 * ``is_sale(status)``: whether an order counts as a sale;
 * ``macro_region(state)``: the macro-region of a buyer's state.
+
+Most reports look at orders with their buyer, and at the lines of these orders. Two further views name these
+joins, ``buyer_orders`` and ``buyer_lines``; for the standing reports they are written once and then read by all.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from marketlens.functions.regions import CENTRAL_WEST, NORTH, NORTHEAST
 from marketlens.functions.times import TIME_FORMAT
 from marketlens.plans.common import EXCLUDED_STATUSES
 from marketlens.plans.pipeline import outputs_of
-from marketlens.sources.outputs import current, publish
+from marketlens.sources.outputs import current, publish, read_current
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.sources.tables import Tables, as_tables
 
@@ -50,6 +53,13 @@ FUNCTIONS = {
 }
 
 
+# View -> its rows, from the tables or the views before it.
+SHARED_VIEWS = {
+    "buyer_orders": "SELECT order_id, order_status, order_purchase_timestamp, customer_unique_id, customer_state FROM purchases JOIN buyers USING (customer_id)",
+    "buyer_lines": "SELECT buyer_orders.*, product_id, seller_id, price, freight_value FROM buyer_orders JOIN order_lines USING (order_id)",
+}
+
+
 def create_functions(spark: SparkSession) -> None:
     """Make the library's rules available to ``spark.sql`` for as long as the session lasts."""
     for signature, (kind, expression) in FUNCTIONS.items():
@@ -57,7 +67,7 @@ def create_functions(spark: SparkSession) -> None:
 
 
 def create_views(spark: SparkSession, source: str | Tables) -> None:
-    """Name the nine raw tables, identical repeated rows once, for ``spark.sql``, and create its functions.
+    """Name the nine raw tables, identical repeated rows once, and their shared joins for ``spark.sql``, and create its functions.
 
     The temporary views last as long as the session and replace views of the same names.
     """
@@ -65,6 +75,15 @@ def create_views(spark: SparkSession, source: str | Tables) -> None:
     t = as_tables(spark, source)
     for name in RAW_SCHEMAS:
         t.clean(name).createOrReplaceTempView(name)
+    for name, text in SHARED_VIEWS.items():
+        spark.sql(text).createOrReplaceTempView(name)
+
+
+def write_shared_views(spark: SparkSession, root: str) -> None:
+    """Write the rows of the shared joins and let their views read what was written."""
+    for name, text in SHARED_VIEWS.items():
+        publish(spark.sql(text), root, name)
+        read_current(spark, root, name).createOrReplaceTempView(name)
 
 
 def run_sql_reports(
@@ -76,6 +95,8 @@ def run_sql_reports(
     """
     create_views(spark, source)
     base = f"{outputs_of(spark, source, root)}/reports"
+    if statements is None:
+        write_shared_views(spark, f"{base}/shared")
     rows = []
     for name, text in (standing_reports() if statements is None else statements).items():
         publish(spark.sql(text), base, name)

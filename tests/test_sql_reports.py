@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows
-from marketlens.plans import customers, growth, kpis, orders
+from marketlens.plans import customers, growth, kpis, orders, sql_reports
 from marketlens.plans.sql_reports import create_functions, create_views, run_sql_reports, standing_reports
 from marketlens.sources.outputs import read_current
 
@@ -37,3 +37,11 @@ def test_results_are_kept_and_replaced(spark, odd, scratch):
     assert counts["none"] == 0 and counts["states"] == read_current(spark, f"{root}/reports", "states").count() > 0
     run_sql_reports(spark, odd, {"states": "SELECT 1 AS one"}, root)
     assert read_current(spark, f"{root}/reports", "states").columns == ["one"]
+
+
+def test_standing_reports_share_their_joins(spark, odd, scratch, monkeypatch):
+    text = standing_reports()["kpi_overview"]
+    monkeypatch.setattr(sql_reports, "standing_reports", lambda: {"kpi_overview": text})
+    run_sql_reports(spark, odd, root=f"{scratch}/shared-joins")
+    files = spark.sql(text).inputFiles()
+    assert files and all("/shared-joins/" in file for file in files)
