@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.stored import stored
 from marketlens.plans.flat import flat_lines, typed
 from marketlens.plans.pipeline import outputs_of
 from marketlens.sources.schemas import FLAT_EXPORT
@@ -87,7 +88,7 @@ def refresh_changed_months(spark: SparkSession, source: str | Tables, root: str
     cell different, and whether the month was ``written``. The first refresh writes all months.
     """
     base = outputs_of(spark, source, root)
-    rows = numbered_rows(as_tables(spark, source))
+    rows = stored(numbered_rows(as_tables(spark, source)))  # for the digests, the comparison and the new folder
     digests = lambda df: {row.month: tuple(row[name] for name in DIGEST) for row in df.select("month", *DIGEST).collect()}
     now, before = digests(month_digests(rows)), digests(listed_months(spark, base))
     gone = {month: NO_ROWS for month in before if month not in now}

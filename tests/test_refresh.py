@@ -50,3 +50,10 @@ def test_only_changed_months_are_written(spark, data_dir, scratch, monkeypatch):
     fewer = {"purchases": given.raw("purchases").where("order_purchase_timestamp NOT LIKE '2017-05%'")}
     refresh.refresh_changed_months(spark, Tables(spark, source, _raw=fewer), root)
     assert same_rows(refresh.stored_rows(spark, root), refresh.numbered_rows(Tables(spark, source, _raw=fewer)))
+
+
+def test_rows_are_built_once(spark, data_dir, scratch, monkeypatch):
+    files, write = [], refresh.write_months
+    monkeypatch.setattr(refresh, "write_months", lambda rows, *others: (files.append(rows.inputFiles()), write(rows, *others)))
+    refresh.refresh_changed_months(spark, f"{data_dir}/sf0.001", f"{scratch}/built-once")
+    assert files == [[]]  # the new folder is filled from the stored rows
