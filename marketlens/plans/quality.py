@@ -160,7 +160,8 @@ def relation_counts(t: Tables, child: str, column: str, parent: str, parent_colu
 def orphans(t: Tables, child: str, column: str, parent: str, parent_column: str) -> DataFrame:
     """Rows of ``child`` whose key no row of ``parent`` has; null keys are not orphans."""
     parents = t.raw(parent).select(F.col(parent_column).alias(column))
-    return t.clean(child, F.col(column).isNotNull()).join(parents, column, "left_anti").select(t.raw(child).columns)
+    rows = t.raw(child).where(F.col(column).isNotNull()).join(parents, column, "left_anti").select(t.raw(child).columns)
+    return t.without_copies(child, rows)  # the few rows left, not the whole table
 
 
 def foreign_key_report(spark: SparkSession, source: str | Tables, root: str | None = None) -> DataFrame:

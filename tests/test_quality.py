@@ -70,3 +70,8 @@ def test_approximate_distinct_customers(spark, small):
     errors = [abs(estimate[m] - exact[m]) / exact[m] for m in exact]
     assert max(errors) <= 0.05
     assert sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
+
+
+def test_only_orphans_are_told_from_their_copies(spark, odd):
+    plan = quality.orphans(Tables(spark, odd), "order_lines", "product_id", "products", "product_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftAnti")
