@@ -5,6 +5,9 @@ reduced to one row per order *before* they meet the lines (payment sum and
 the type of the first payment, mean review score), so no join multiplies
 lines.  Customer-level facts (segment, cohort) attach by the person id.
 
+Each side is completed while its rows are still narrow: products and sellers meet
+the lines, buyers and their facts meet the orders, and only then do the two meet.
+
 Dimension joins are left to Spark: the category list is broadcast by its
 size, and the product and seller joins rely on adaptive execution to
 broadcast a small side or split a hot key (one product or seller can carry a
@@ -13,7 +16,10 @@ large share of all lines) instead of routing it to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import cents
@@ -50,11 +56,13 @@ def order_reviews(t: Tables) -> DataFrame:
     return review_scores(t).groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
-def flat_lines(t: Tables, numbered: bool = False) -> DataFrame:
+def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = ()) -> DataFrame:
     """The reporting rows without segment and cohort (28 minus 3 columns).
 
-    ``numbered`` adds ``order_item_id``, which with ``order_id`` identifies a line.
+    ``numbered`` adds ``order_item_id``, which with ``order_id`` identifies a line. ``facts`` are tables with
+    a row per ``customer_unique_id``, whose other columns are added.
     """
+    facts = list(facts)
     key = ["order_id", "order_item_id"] if numbered else ["order_id"]
     o = orders(t).select(
         "order_id",
@@ -72,15 +80,15 @@ def flat_lines(t: Tables, numbered: bool = False) -> DataFrame:
         "product_weight_g",
     )
     sellers = t.sellers.select("seller_id", "seller_state")
+    bought = reduce(lambda df, fact: df.join(fact, "customer_unique_id", "left"), facts, o.join(buyers, "customer_id", "left"))
     rows = (
         t.lines.select(*key, "product_id", "seller_id", "price", "freight_value")
-        # the joins by order come first: they all use one partitioning of the lines
-        .join(o, "order_id", "inner")
-        .join(order_payments(t), "order_id", "left")
-        .join(order_reviews(t), "order_id", "left")
-        .join(buyers, "customer_id", "left")
         .join(products, "product_id", "left")
         .join(sellers, "seller_id", "left")
+        # the joins by order all use one partitioning of the lines
+        .join(bought, "order_id", "inner")
+        .join(order_payments(t), "order_id", "left")
+        .join(order_reviews(t), "order_id", "left")
     )
     d = F.col("order_date")
     return rows.select(
@@ -109,6 +117,7 @@ def flat_lines(t: Tables, numbered: bool = False) -> DataFrame:
         "payment_value",
         F.col("review_score").cast("double").alias("review_score"),
         days_floor("order_date", "_delivered").alias("delivery_days"),
+        *(name for fact in facts for name in fact.columns if name != "customer_unique_id"),
     )
 
 
@@ -117,12 +126,13 @@ def customer_facts(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame
     return rfm_segments(spark, t), customer_cohorts(t)
 
 
-def with_customer_facts(lines: DataFrame, segments: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """The 28-column reporting table from ``flat_lines`` and a segment and a cohort table,
-    computed just now or saved by an earlier run; customers missing there get defaults."""
+def lines_with_facts(t: Tables, segments: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The 28-column reporting table with the facts of a segment and a cohort table, computed
+    just now or saved by an earlier run; customers missing there get defaults."""
     seg = segments.select("customer_unique_id", "rfm_segment", F.col("is_high_value").alias("is_high_value_customer"))
-    rows = with_cohort(lines.join(seg, "customer_unique_id", "left"), cohorts).withColumns(
+    rows = flat_lines(t, facts=[seg, cohort_facts(cohorts)]).withColumns(
         {
+            "customer_cohort_month": known_cohort(),
             "rfm_segment": F.coalesce("rfm_segment", F.lit(UNSCORED)),
             "is_high_value_customer": F.coalesce("is_high_value_customer", F.lit(0)).cast("int"),
         }
@@ -133,13 +143,16 @@ def with_customer_facts(lines: DataFrame, segments: DataFrame, cohorts: DataFram
 def cohort_lines(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Reporting rows with the customer's cohort month but without segment, which then isn't computed."""
     t = as_tables(spark, source)
-    return typed(with_cohort(flat_lines(t), customer_cohorts(t)))
+    rows = flat_lines(t, facts=[cohort_facts(customer_cohorts(t))])
+    return typed(rows.withColumn("customer_cohort_month", known_cohort()))
+
+
+def cohort_facts(cohorts: DataFrame) -> DataFrame:
+    return cohorts.select("customer_unique_id", F.col("cohort_month").alias("customer_cohort_month"))
 
 
-def with_cohort(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
-    cohort = cohorts.select("customer_unique_id", F.col("cohort_month").alias("customer_cohort_month"))
-    known = F.coalesce("customer_cohort_month", F.lit(UNKNOWN_COHORT))
-    return lines.join(cohort, "customer_unique_id", "left").withColumn("customer_cohort_month", known)
+def known_cohort() -> Column:
+    return F.coalesce("customer_cohort_month", F.lit(UNKNOWN_COHORT))
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -150,7 +163,7 @@ def typed(rows: DataFrame) -> DataFrame:
 def flat_table(spark: SparkSession, source: str | Tables) -> DataFrame:
     """The 28-column reporting table: lines with segment, high-value flag and cohort."""
     t = as_tables(spark, source)
-    return with_customer_facts(flat_lines(t), *customer_facts(spark, t))
+    return lines_with_facts(t, *customer_facts(spark, t))
 
 
 __all__ = ["FLAT_COLUMNS", "flat_lines", "flat_table", "order_payments", "order_reviews"]

@@ -23,7 +23,7 @@ from marketlens.functions.times import parse_time
 from marketlens.operators.joins import attach_row
 from marketlens.plans.cohorts import avg_retention_rounded, customer_cohorts
 from marketlens.plans.dashboard import executive_kpis
-from marketlens.plans.flat import flat_lines, flat_table, with_customer_facts
+from marketlens.plans.flat import flat_table, lines_with_facts
 from marketlens.plans.rfm import SEGMENT_COLUMNS, rfm_segments
 from marketlens.sources.outputs import current, output_root, publish, read_current
 from marketlens.sources.schemas import FLAT_COLUMNS, FLAT_EXPORT, PURCHASE_TIME_COLUMNS, RAW_SCHEMAS
@@ -322,7 +322,7 @@ def export_with_saved_segments(spark: SparkSession, source: str | Tables, saved:
     segments = read_saved(spark, saved, SEGMENTS, "customer_unique_id string, rfm_segment string, is_high_value int")
     cohorts = read_saved(spark, saved, COHORTS, "customer_unique_id string, cohort_month string")
     base = outputs_of(spark, source, root)
-    return publish_export(with_customer_facts(flat_lines(as_tables(spark, source)), segments, cohorts), base, SAVED_EXPORT)
+    return publish_export(lines_with_facts(as_tables(spark, source), segments, cohorts), base, SAVED_EXPORT)
 
 
 def summary_schema(spark: SparkSession, t: Tables) -> StructType:
@@ -398,7 +398,7 @@ def refresh_all_outputs(spark: SparkSession, source: str | Tables, root: str | N
     cohorts = build_customer_cohorts(spark, t, base)
     segments = build_rfm_segments(spark, t, base)
     publish(top_high_value_from(segments), base, TOP50, partitions=1)
-    export = build_flat_export(spark, t, base, flat=with_customer_facts(flat_lines(t), segments, cohorts))
+    export = build_flat_export(spark, t, base, flat=lines_with_facts(t, segments, cohorts))
     kpi_summary_document(spark, t, base, segments, export)
     rows = []
     for name in (COHORTS, SEGMENTS, TOP50, FLAT_EXPORT_NAME):

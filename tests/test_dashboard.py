@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 from marketlens.plans import dashboard
-from marketlens.plans.flat import flat_table
+from marketlens.plans.flat import flat_lines, flat_table
+from marketlens.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +126,9 @@ def test_segment_delivery_scatter(spark, flat):
         assert _close(got[key]["revenue"], g["total_item_value"].sum())
         assert _close(got[key]["avg_delivery_days"], g["delivery_days"].mean())
         assert got[key]["customers"] == g["customer_id"].nunique()
+
+
+def test_lines_meet_their_orders_last(spark, odd):
+    plan = flat_lines(Tables(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) > 3 and all("order_id" in line for line in joins[:3])
