@@ -2,7 +2,7 @@
 
 Input is landed exactly once (see ``landing``). Each call looks at the files that landed since the
 last one, finds the orders that their rows can change, and builds the reporting rows of these orders
-only. Rows that differ from their latest revision are written as a new revision; all others stay
+only; the first call builds all. Rows that differ from their latest revision are written as a new revision; all others stay
 untouched. The latest revisions therefore don't depend on how the input was cut or ordered.
 
 The list of files taken in is written after the revision. A run stopped between the two looks at
@@ -60,6 +60,8 @@ def latest_rows(spark: SparkSession, root: str) -> DataFrame | None:
     if not paths:
         return None
     revisions = spark.read.parquet(*paths)
+    if len(paths) == 1:  # each row has one revision
+        return revisions.drop("revision")
     row = F.struct(*(c for c in revisions.columns if c not in (*LINE, "revision")))
     return revisions.groupBy(*LINE).agg(F.max_by(row, "revision").alias("row")).select(*LINE, "row.*")
 
@@ -74,7 +76,10 @@ def stream_flat_revisions(
     landed = land_tables(spark, source, FLAT_TABLES, landing, checkpoint)
     base = root or f"{output_root(spark)}/{stream_key(source)}"
     files = new_files(landed, base).collect()  # names only, which Spark lists here anyway
-    if files:
+    before = latest_rows(spark, base)
+    if files and before is None:
+        changed = flat_lines(landed, numbered=True)
+    elif files:
         paths = {name: [f.file for f in files if f.table_name == name] for name in FLAT_TABLES}
         new = {
             name: spark.read.schema(RAW_SCHEMAS[name]).parquet(*found) if found else spark.createDataFrame([], RAW_SCHEMAS[name])
@@ -83,8 +88,8 @@ def stream_flat_revisions(
         touched = stored(touched_orders(landed, new))
         part = {name: landed.raw(name).join(touched, "order_id", "left_semi") for name in ORDER_TABLES}
         rows = flat_lines(Tables(spark, landed.base, _raw=part), numbered=True)
-        before = latest_rows(spark, base)
-        changed = rows if before is None else rows.subtract(before.join(touched, "order_id", "left_semi").select(rows.columns))
+        changed = rows.subtract(before.join(touched, "order_id", "left_semi").select(rows.columns))
+    if files:
         publish(changed.withColumn("revision", F.lit(len(committed_paths(spark, base, REVISIONS)))), base, REVISIONS)
         publish(spark.createDataFrame(files, "table_name string, file string"), base, SEEN, partitions=1)
     return latest_rows(spark, base)
