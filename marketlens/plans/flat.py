@@ -17,19 +17,19 @@ large share of all lines) instead of routing it to one task.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.ids import packed_id
 from marketlens.functions.money import cents
 from marketlens.functions.regions import flat_region
 from marketlens.functions.times import days_floor, parse_time
 from marketlens.plans.cohorts import customer_cohorts
-from marketlens.plans.common import orders, review_scores
+from marketlens.plans.common import review_scores
 from marketlens.plans.rfm import rfm_segments
 from marketlens.sources.schemas import FLAT_COLUMNS, FLAT_EXPORT
-from marketlens.sources.tables import Tables, as_tables
+from marketlens.sources.tables import Tables, as_tables, packed, unpacked
 
 UNSCORED = "Unscored"
 UNKNOWN_COHORT = "Unknown"
@@ -62,14 +62,18 @@ def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = (
     ``numbered`` adds ``order_item_id``, which with ``order_id`` identifies a line. ``facts`` are tables with
     a row per ``customer_unique_id``, whose other columns are added.
     """
+    t = packed(t)
     facts = list(facts)
     key = ["order_id", "order_item_id"] if numbered else ["order_id"]
-    o = orders(t).select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        F.col("purchase_ts").alias("order_date"),
-        parse_time("order_delivered_customer_date").alias("_delivered"),
+    o = t.without_copies(
+        "purchases",
+        t.raw("purchases").select(
+            "order_id",
+            "customer_id",
+            "order_status",
+            parse_time("order_purchase_timestamp").alias("order_date"),
+            parse_time("order_delivered_customer_date").alias("_delivered"),
+        ),
     )
     buyers = t.buyers.select("customer_id", "customer_unique_id", "customer_state", "customer_city")
     products = t.products.join(t.category_names, "product_category_name", "left").select(
@@ -80,7 +84,9 @@ def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = (
         "product_weight_g",
     )
     sellers = t.sellers.select("seller_id", "seller_state")
-    bought = reduce(lambda df, fact: df.join(fact, "customer_unique_id", "left"), facts, o.join(buyers, "customer_id", "left"))
+    bought = o.join(buyers, "customer_id", "left")
+    for fact in facts:
+        bought = bought.join(packed_like(bought, fact), "customer_unique_id", "left")
     rows = (
         t.lines.select(*key, "product_id", "seller_id", "price", "freight_value")
         .join(products, "product_id", "left")
@@ -91,7 +97,7 @@ def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = (
         .join(order_reviews(t), "order_id", "left")
     )
     d = F.col("order_date")
-    return rows.select(
+    return unpacked(rows).select(
         *key,
         "order_date",
         F.year(d).alias("order_year"),
@@ -121,6 +127,12 @@ def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = (
     )
 
 
+def packed_like(df: DataFrame, fact: DataFrame) -> DataFrame:
+    """``fact`` with customers' ids in the form that ``df`` holds them in."""
+    is_packed = dict(df.dtypes)["customer_unique_id"] == "binary"
+    return fact.withColumn("customer_unique_id", packed_id("customer_unique_id")) if is_packed else fact
+
+
 def customer_facts(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame]:
     """Segment and high-value flag, and cohort month, of each customer."""
     return rfm_segments(spark, t), customer_cohorts(t)
