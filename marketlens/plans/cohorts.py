@@ -16,8 +16,8 @@ from marketlens.functions.money import as_double, half_up, pct_half_up
 from marketlens.functions.times import month_index
 from marketlens.operators.joins import attach_row
 from marketlens.operators.stored import stored
-from marketlens.plans.common import priced_lines, valid_orders, with_buyer
-from marketlens.sources.tables import Tables, as_tables
+from marketlens.plans.common import is_valid, priced_lines, valid_orders, with_buyer, with_purchase_time
+from marketlens.sources.tables import Tables, as_tables, packed, unpacked
 
 PERIODS = list(range(13))
 BEST_LABEL = "Best 3 cohorts"
@@ -39,8 +39,12 @@ def month_text(idx) -> F.Column:
 
 def customer_cohorts(t: Tables) -> DataFrame:
     """customer_unique_id -> cohort_month ('yyyy-MM' of the first counted purchase)."""
-    first = _active_months(t).groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
-    return first.select("customer_unique_id", month_text(F.col("_c")).alias("cohort_month"))
+    t = packed(t)
+    # Copies don't change the first month, so they needn't be removed.
+    counted = with_purchase_time(t.raw("purchases").where(is_valid())).where(F.col("purchase_ts").isNotNull())
+    months = counted.groupBy("customer_id").agg(F.min(month_index("purchase_ts")).alias("_m"))
+    first = with_buyer(months, t).groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
+    return unpacked(first.select("customer_unique_id", month_text(F.col("_c")).alias("cohort_month")))
 
 
 def _period_counts(t: Tables) -> DataFrame:
