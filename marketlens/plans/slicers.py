@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.ids import packed_id, unpacked_id
 from marketlens.functions.money import as_double, cents
 from marketlens.operators.stored import stored
 from marketlens.plans.dashboard import ON_TIME_DAYS, flat_rows
@@ -25,6 +26,7 @@ SLICERS = ["order_year", "customer_region", "customer_state", "rfm_segment", "or
 CUBE_SLICERS = SLICERS[:5]
 VALUE_SLICERS = [*SLICERS, "customer_cohort_month"]
 IDS = ["order_id", "customer_id"]
+NO_ID = b"none"  # shorter than any packed id
 
 PARTS = "slicer_parts"
 CUBE = "slicer_selection_cube"
@@ -42,16 +44,17 @@ def slicer_parts(flat: DataFrame) -> DataFrame:
 
     A missing customer id counts as one customer, as on the dashboard.
     """
-    orders = stored(flat.groupBy(*IDS, *SLICERS).agg(*line_sums()))
+    orders = stored(flat.withColumns({kind: packed_id(kind) for kind in IDS}).groupBy(*IDS, *SLICERS).agg(*line_sums()))
     sums = [name for name in orders.columns if name not in (*IDS, *SLICERS)]
     parts = orders.groupBy(*SLICERS).agg(*(F.sum(name).alias(name) for name in sums))
-    named = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.coalesce(F.concat(F.lit("="), kind), F.lit("none")).alias("id")) for kind in IDS)))
+    named = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.coalesce(kind, F.lit(NO_ID)).alias("id")) for kind in IDS)))
     held = stored(orders.select(named, *SLICERS).distinct())
     combinations = held.groupBy("kind", "id").agg(F.count("*").alias("combinations"), F.first(F.struct(*SLICERS)).alias("only"))
     alone = combinations.where("combinations = 1").groupBy("only", "kind").count()
     alone = alone.select("only.*", *(F.when(F.col("kind") == kind, F.col("count")).alias(f"{kind}_alone") for kind in IDS))
     shared = held.join(combinations.where("combinations > 1").select("kind", "id"), ["kind", "id"], "left_semi")
-    shared = shared.select(*SLICERS, *(F.when(F.col("kind") == kind, F.col("id")).alias(f"{kind}_shared") for kind in IDS))
+    text = F.when(F.col("id") == NO_ID, "none").otherwise(F.concat(F.lit("="), unpacked_id("id")))
+    shared = shared.select(*SLICERS, *(F.when(F.col("kind") == kind, text).alias(f"{kind}_shared") for kind in IDS))
     return parts.unionByName(alone, allowMissingColumns=True).unionByName(shared, allowMissingColumns=True)
 
 

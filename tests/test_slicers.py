@@ -62,3 +62,11 @@ def test_slicer_values(spark, flat):
     for name in slicers.VALUE_SLICERS:
         expected = flat.groupBy(F.col(name).cast("string").alias("value")).agg(F.count("*"), F.count_distinct("order_id")).collect()
         assert {value: counts for (slicer, value), counts in found.items() if slicer == name} == {row[0]: tuple(row)[1:] for row in expected}
+
+
+def test_ids_are_stored_as_bytes_and_named_as_texts(flat, parts, monkeypatch):
+    kept = []
+    monkeypatch.setattr(slicers, "stored", lambda df: kept.append(dict(df.dtypes)) or df)
+    slicers.slicer_parts(flat)
+    assert kept[0]["order_id"] == kept[0]["customer_id"] == kept[1]["id"] == "binary"
+    assert {"none", "=shared"} <= {row[0] for row in parts.select("customer_id_shared").distinct().collect()}
