@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 
 from helpers import assert_same_rows
 from marketlens.plans.cohorts import cohort_period_counts
-from marketlens.streaming.cohorts import moved, stream_cohort_counts
+from marketlens.streaming.cohorts import CUSTOMERS, add_to_counts, moved, stream_cohort_counts
+from marketlens.streaming.incremental import result
 
 
 @given(st.lists(st.sets(st.integers(0, 30), min_size=1), max_size=6))
@@ -34,3 +35,14 @@ def test_any_order_of_arrival_gives_the_same_table(spark, data_dir, scratch):
         found = stream_cohort_counts(spark, target, f"{scratch}/cohort-ck", f"{scratch}/cohort-out")
         assert_same_rows(found.toPandas(), cohort_period_counts(spark, target).toPandas())
     assert_same_rows(found.toPandas(), cohort_period_counts(spark, source).toPandas())
+
+
+def test_a_batch_that_runs_again_is_counted_once(spark, scratch):
+    """Made-up customers: two new ones, then one of them buys in an earlier month, and that batch runs twice."""
+    base = f"{scratch}/cohort-batches"
+    customers = lambda *rows: spark.createDataFrame(rows, "known array<int>, new array<int>")
+    add_to_counts(spark, base)(customers(([], [5, 7]), ([], [5])), 0)
+    for _ in range(2):
+        add_to_counts(spark, base)(customers(([5, 7], [4])), 1)
+    counts = {(r.cohort, r.period): r.customers for r in result(spark, base, CUSTOMERS, "").collect()}
+    assert counts == {(5, 0): 1, (5, 2): 0, (4, 0): 1, (4, 1): 1, (4, 3): 1}
