@@ -25,9 +25,15 @@ WORST_LABEL = "Worst 3 cohorts"
 
 
 def _active_months(t: Tables) -> DataFrame:
-    """Distinct (customer_unique_id, month index) of counted orders."""
-    o = with_buyer(valid_orders(t, timed=True), t)
-    return o.select("customer_unique_id", month_index("purchase_ts").alias("_m")).distinct()
+    """Distinct (customer_unique_id, month index) of counted orders, with packed ids."""
+    t = packed(t)
+    months = counted_purchases(t).select("customer_id", month_index("purchase_ts").alias("_m"))
+    return with_buyer(months, t).select("customer_unique_id", "_m").distinct()
+
+
+def counted_purchases(t: Tables) -> DataFrame:
+    """Valid purchases with a time. Copies are left in, as they don't change in which months a customer bought."""
+    return with_purchase_time(t.raw("purchases").where(is_valid())).where(F.col("purchase_ts").isNotNull())
 
 
 def month_text(idx) -> F.Column:
@@ -40,9 +46,7 @@ def month_text(idx) -> F.Column:
 def customer_cohorts(t: Tables) -> DataFrame:
     """customer_unique_id -> cohort_month ('yyyy-MM' of the first counted purchase)."""
     t = packed(t)
-    # Copies don't change the first month, so they needn't be removed.
-    counted = with_purchase_time(t.raw("purchases").where(is_valid())).where(F.col("purchase_ts").isNotNull())
-    months = counted.groupBy("customer_id").agg(F.min(month_index("purchase_ts")).alias("_m"))
+    months = counted_purchases(t).groupBy("customer_id").agg(F.min(month_index("purchase_ts")).alias("_m"))
     first = with_buyer(months, t).groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
     return unpacked(first.select("customer_unique_id", month_text(F.col("_c")).alias("cohort_month")))
 

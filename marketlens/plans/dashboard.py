@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.ids import packed_id
 from marketlens.functions.labels import delivery_bucket, signed_percent
 from marketlens.functions.money import as_double, cents, half_up, ratio_half_up
 from marketlens.operators.joins import attach_row
@@ -70,7 +71,7 @@ def _group_sales(flat: DataFrame, key: str) -> DataFrame:
 def executive_kpis(spark: SparkSession, source) -> DataFrame:
     """Revenue, orders, true mean order value, customers, categories, states,
     rows and the 2017 -> 2018 revenue growth of the flat table."""
-    flat = sales_rows(spark, source)
+    flat = sales_rows(spark, source).withColumns({name: packed_id(name) for name in ("order_id", "customer_id")})
     yr = F.col("order_year")
     totals = flat.agg(
         _revenue().alias("_all"),

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from marketlens.functions.ids import packed_id, unpacked_id
-from marketlens.plans.cohorts import customer_cohorts
+from marketlens.plans.cohorts import cohort_period_counts, customer_cohorts
+from marketlens.plans.dashboard import executive_kpis
 from marketlens.plans.flat import flat_lines
 from marketlens.plans.rfm import rfm_base
 from marketlens.sources.tables import Tables
@@ -40,3 +41,8 @@ def test_customers_values_move_few_rows(spark, odd):
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
     assert "distinct" not in plan(rfm_base(spark, Tables(spark, odd)))
     assert "Aggregate [order_id" not in plan(customer_cohorts(Tables(spark, odd)))
+    assert "Aggregate [order_id" not in plan(cohort_period_counts(spark, odd))
+
+
+def test_totals_count_ids_as_bytes(spark, small):
+    assert "unhex" in executive_kpis(spark, flat_lines(Tables(spark, small)).limit(9).localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
