slicer_selection_cube: count ids where their rows lie, and cube sums without the category

Symptom: slicer_selection_cube shuffled 662 MB for 0.08 GB of input, and its slowest stage made 1.8 million rows for the cube.
Evidence: Order and customer ids were shuffled four times to tell which occur in one combination of slicer values. The cube expanded rows by category, a slicer it doesn't have. Cohorts were computed though no measure uses them.
Fix: Ids stay packed through the joins, so orders are counted in the join's own partitions and the unused cohort join drops out of the plan. Customers are counted in one window. Sums are added up over categories before the cube, and only ids that still occur in several combinations are named.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1939 -> 1523 s, shuffle 6.84 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.22 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 7872 -> 4394 s, shuffle 38.52 -> 23.12 GB, spill 3.76 -> 0.00 GB, read 8.68 -> 7.26 GB, longest task 120 -> 17 s, peak JVM execution memory of a task 897 -> 587 MB; with hot keys, at 1 GB of input CPU 2127 -> 1502 s, shuffle 7.08 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.22 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -17,7 +17,7 @@ from marketlens.functions.times import month_index
 from marketlens.operators.joins import attach_row
 from marketlens.operators.stored import stored
 from marketlens.plans.common import is_valid, priced_lines, valid_orders, with_buyer, with_purchase_time
-from marketlens.sources.tables import Tables, as_tables, packed, unpacked
+from marketlens.sources.tables import PackedTables, Tables, as_tables, packed, unpacked
 
 PERIODS = list(range(13))
 BEST_LABEL = "Best 3 cohorts"
@@ -44,11 +44,12 @@ def month_text(idx) -> F.Column:
 
 
 def customer_cohorts(t: Tables) -> DataFrame:
-    """customer_unique_id -> cohort_month ('yyyy-MM' of the first counted purchase)."""
+    """customer_unique_id -> cohort_month ('yyyy-MM' of the first counted purchase). From packed tables, ids stay packed."""
+    as_texts = (lambda df: df) if isinstance(t, PackedTables) else unpacked
     t = packed(t)
     months = counted_purchases(t).groupBy("customer_id").agg(F.min(month_index("purchase_ts")).alias("_m"))
     first = with_buyer(months, t).groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
-    return unpacked(first.select("customer_unique_id", month_text(F.col("_c")).alias("cohort_month")))
+    return as_texts(first.select("customer_unique_id", month_text(F.col("_c")).alias("cohort_month")))
 
 
 def _period_counts(t: Tables) -> DataFrame:

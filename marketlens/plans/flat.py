@@ -29,7 +29,7 @@ from marketlens.plans.cohorts import customer_cohorts
 from marketlens.plans.common import review_scores
 from marketlens.plans.rfm import rfm_segments
 from marketlens.sources.schemas import FLAT_COLUMNS, FLAT_EXPORT
-from marketlens.sources.tables import Tables, as_tables, packed, unpacked
+from marketlens.sources.tables import PackedTables, Tables, as_tables, packed, unpacked
 
 UNSCORED = "Unscored"
 UNKNOWN_COHORT = "Unknown"
@@ -57,11 +57,12 @@ def order_reviews(t: Tables) -> DataFrame:
 
 
 def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = ()) -> DataFrame:
-    """The reporting rows without segment and cohort (28 minus 3 columns).
+    """The reporting rows without segment and cohort (28 minus 3 columns). From packed tables, ids stay packed.
 
     ``numbered`` adds ``order_item_id``, which with ``order_id`` identifies a line. ``facts`` are tables with
     a row per ``customer_unique_id``, whose other columns are added.
     """
+    as_texts = (lambda df: df) if isinstance(t, PackedTables) else unpacked
     t = packed(t)
     facts = list(facts)
     key = ["order_id", "order_item_id"] if numbered else ["order_id"]
@@ -97,7 +98,7 @@ def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = (
         .join(order_reviews(t), "order_id", "left")
     )
     d = F.col("order_date")
-    return unpacked(rows).select(
+    return as_texts(rows).select(
         *key,
         "order_date",
         F.year(d).alias("order_year"),
@@ -129,8 +130,8 @@ def flat_lines(t: Tables, numbered: bool = False, facts: Iterable[DataFrame] = (
 
 def packed_like(df: DataFrame, fact: DataFrame) -> DataFrame:
     """``fact`` with customers' ids in the form that ``df`` holds them in."""
-    is_packed = dict(df.dtypes)["customer_unique_id"] == "binary"
-    return fact.withColumn("customer_unique_id", packed_id("customer_unique_id")) if is_packed else fact
+    kind = lambda rows: dict(rows.dtypes)["customer_unique_id"]
+    return fact.withColumn("customer_unique_id", packed_id("customer_unique_id")) if (kind(df), kind(fact)) == ("binary", "string") else fact
 
 
 def customer_facts(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -168,8 +169,9 @@ def known_cohort() -> Column:
 
 
 def typed(rows: DataFrame) -> DataFrame:
-    """Those reporting columns that ``rows`` has, in order and with their declared types."""
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in FLAT_EXPORT.fields if f.name in rows.columns])
+    """Those reporting columns that ``rows`` has, in order and with their declared types; packed ids stay as they are."""
+    kinds = dict(rows.dtypes)
+    return rows.select(*[F.col(f.name) if kinds[f.name] == "binary" else F.col(f.name).cast(f.dataType) for f in FLAT_EXPORT.fields if f.name in kinds])
 
 
 def flat_table(spark: SparkSession, source: str | Tables) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.ids import packed_id, unpacked_id
@@ -20,12 +20,13 @@ from marketlens.operators.stored import stored
 from marketlens.plans.dashboard import ON_TIME_DAYS, flat_rows
 from marketlens.plans.pipeline import outputs_of
 from marketlens.sources.outputs import publish, read_current
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, as_tables, packed
 
 SLICERS = ["order_year", "customer_region", "customer_state", "rfm_segment", "order_status", "product_category_english"]
 CUBE_SLICERS = SLICERS[:5]
 VALUE_SLICERS = [*SLICERS, "customer_cohort_month"]
 IDS = ["order_id", "customer_id"]
+MEASURED = ["total_item_value", "price", "review_score", "delivery_days"]
 NO_ID = b"none"  # shorter than any packed id
 
 PARTS = "slicer_parts"
@@ -42,20 +43,52 @@ def line_sums() -> list[Column]:
 def slicer_parts(flat: DataFrame) -> DataFrame:
     """Partial sums for each combination of slicer values, and the ids that occur in several combinations.
 
-    A missing customer id counts as one customer, as on the dashboard.
+    ``flat`` may hold ids as texts or packed. Rows joined by packed order ids lie together by order already, so that
+    orders are counted without moving them. A missing customer id counts as one customer, as on the dashboard.
     """
-    orders = stored(flat.withColumns({kind: packed_id(kind) for kind in IDS}).groupBy(*IDS, *SLICERS).agg(*line_sums()))
-    sums = [name for name in orders.columns if name not in (*IDS, *SLICERS)]
-    parts = orders.groupBy(*SLICERS).agg(*(F.sum(name).alias(name) for name in sums))
-    named = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.coalesce(kind, F.lit(NO_ID)).alias("id")) for kind in IDS)))
-    held = stored(orders.select(named, *SLICERS).distinct())
-    combinations = held.groupBy("kind", "id").agg(F.count("*").alias("combinations"), F.first(F.struct(*SLICERS)).alias("only"))
-    alone = combinations.where("combinations = 1").groupBy("only", "kind").count()
-    alone = alone.select("only.*", *(F.when(F.col("kind") == kind, F.col("count")).alias(f"{kind}_alone") for kind in IDS))
-    shared = held.join(combinations.where("combinations > 1").select("kind", "id"), ["kind", "id"], "left_semi")
-    text = F.when(F.col("id") == NO_ID, "none").otherwise(F.concat(F.lit("="), unpacked_id("id")))
-    shared = shared.select(*SLICERS, *(F.when(F.col("kind") == kind, text).alias(f"{kind}_shared") for kind in IDS))
-    return parts.unionByName(alone, allowMissingColumns=True).unionByName(shared, allowMissingColumns=True)
+    same_order = Window.partitionBy("order_id")
+    combination = F.struct(*SLICERS)
+    texts = {kind: packed_id(kind) for kind in IDS if dict(flat.dtypes)[kind] == "string"}
+    lines = flat.withColumns(texts).select(
+        *IDS,
+        *SLICERS,
+        *MEASURED,
+        (F.row_number().over(same_order.orderBy("order_id")) == 1).alias("first_line"),
+        (F.min(combination).over(same_order) == F.max(combination).over(same_order)).alias("order_alone"),
+    )
+    lines = stored(lines)
+    parts = lines.groupBy(*SLICERS).agg(*line_sums(), F.count_if(F.col("first_line") & F.col("order_alone")).alias("order_id_alone"))
+    text = lambda name: F.when(F.coalesce(name, F.lit(NO_ID)) == NO_ID, "none").otherwise(F.concat(F.lit("="), unpacked_id(name)))
+    orders = lines.where("NOT order_alone").select(*SLICERS, text("order_id").alias("order_id_shared")).distinct()
+    customers = stored(with_combinations(lines.select(F.col("customer_id").alias("id"), *SLICERS).distinct()))
+    return parts.unionByName(orders, allowMissingColumns=True).unionByName(id_parts(customers, "customer_id", SLICERS, text("id")), allowMissingColumns=True)
+
+
+def with_combinations(held: DataFrame) -> DataFrame:
+    """``held``, which has a row for each combination that an ``id`` occurs in, with their number."""
+    return held.withColumn("combinations", F.count("*").over(Window.partitionBy("id")))
+
+
+def id_parts(held: DataFrame, kind: str, slicers: list[str], text: Column) -> DataFrame:
+    """For each combination, how many ids occur nowhere else, and the names ``text`` of its other ids."""
+    alone = held.where("combinations = 1").groupBy(*slicers).agg(F.count("*").alias(f"{kind}_alone"))
+    shared = held.where("combinations > 1").select(*slicers, text.alias(f"{kind}_shared"))
+    return alone.unionByName(shared, allowMissingColumns=True)
+
+
+def parts_by(parts: DataFrame, slicers: list[str]) -> DataFrame:
+    """``slicer_parts`` added up for some of the slicers.
+
+    Most orders in several combinations have lines of several categories. Without the category they occur in one
+    combination, where they are counted, so few ids are left to be named.
+    """
+    names = {kind: f"{kind}_shared" for kind in IDS}
+    sums = [name for name in parts.columns if name not in (*SLICERS, *names.values())]
+    added = parts.groupBy(*slicers).agg(*(F.sum(name).alias(name) for name in sums))
+    for kind, name in names.items():
+        held = with_combinations(parts.where(F.col(name).isNotNull()).select(F.col(name).alias("id"), *slicers).distinct())
+        added = added.unionByName(id_parts(held, kind, slicers, F.col("id")), allowMissingColumns=True)
+    return added
 
 
 def part_measures() -> list[Column]:
@@ -88,7 +121,7 @@ def selected_measures(parts: DataFrame, selections: dict[str, Iterable]) -> Data
 def selection_cube(parts: DataFrame, slicers: list[str]) -> DataFrame:
     """The measures of every selection that sets each slicer to one value or to all."""
     chosen = F.concat_ws(",", *(F.when(F.grouping(name) == 0, F.lit(name)) for name in slicers)).alias("chosen")
-    return parts.cube(*slicers).agg(chosen, *part_measures()).select("chosen", *slicers, *MEASURES).where("items_sold > 0 OR chosen = ''")
+    return parts_by(parts, slicers).cube(*slicers).agg(chosen, *part_measures()).select("chosen", *slicers, *MEASURES).where("items_sold > 0 OR chosen = ''")
 
 
 MEASURES = ["total_revenue", "total_orders", "total_customers", "avg_order_value", "avg_review_score", "avg_delivery_days", "on_time_delivery_pct", "avg_item_price", "items_sold"]
@@ -97,7 +130,7 @@ MEASURES = ["total_revenue", "total_orders", "total_customers", "avg_order_value
 def slicer_selection_cube(spark: SparkSession, source: str | Tables, root: str | None = None) -> DataFrame:
     """Write the partial sums and, from them, the measures of every choice of the five main slicers."""
     base = outputs_of(spark, source, root)
-    publish(slicer_parts(flat_rows(spark, source)), base, PARTS)
+    publish(slicer_parts(flat_rows(spark, packed(as_tables(spark, source)))), base, PARTS)
     publish(selection_cube(read_current(spark, base, PARTS), CUBE_SLICERS), base, CUBE)
     return read_current(spark, base, CUBE)
 

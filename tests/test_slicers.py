@@ -70,3 +70,41 @@ def test_ids_are_stored_as_bytes_and_named_as_texts(flat, parts, monkeypatch):
     slicers.slicer_parts(flat)
     assert kept[0]["order_id"] == kept[0]["customer_id"] == kept[1]["id"] == "binary"
     assert {"none", "=shared"} <= {row[0] for row in parts.select("customer_id_shared").distinct().collect()}
+
+
+def test_missing_and_repeated_ids(spark, flat):
+    """Rows made up for the test: orders without id, an order of two customers, and rows that come twice."""
+    digit = F.substring("order_id", 2, 1)
+    rows = flat.withColumn("customer_id", F.when(digit < "8", F.col("customer_id")).otherwise(F.col("product_id")))
+    rows = rows.withColumn("order_id", F.when(digit == "0", None).when(digit == "1", "one").otherwise(F.col("order_id")))
+    rows = rows.union(rows.where(digit < "5"))
+    cube = slicers.selection_cube(slicers.slicer_parts(rows), ["order_year"])
+    found = {(row.chosen, row.order_year): (row.total_orders, row.total_customers, row.items_sold) for row in cube.collect()}
+    distinct = [F.count_distinct(F.coalesce(name, F.lit("none"))) for name in slicers.IDS]
+    expected = {("order_year", row[0]): tuple(row)[1:] for row in rows.groupBy("order_year").agg(*distinct, F.count("*")).collect()}
+    assert found == expected | {("", None): tuple(rows.agg(*distinct, F.count("*")).first())}
+
+
+def test_orders_that_differ_in_category_only_are_not_named_for_the_cube(parts):
+    named = lambda rows: {row[0] for row in rows.select("order_id_shared").distinct().collect()} - {None}
+    assert named(parts)
+    assert not named(slicers.parts_by(parts, slicers.CUBE_SLICERS))
+
+
+def test_joined_rows_are_not_moved_to_count_orders(spark, odd, monkeypatch):
+    """Nor are cohorts computed, which no slicer of these sums uses."""
+    kept = []
+    monkeypatch.setattr(slicers, "stored", lambda df: kept.append(df._jdf.queryExecution()) or df)
+    monkeypatch.setattr(slicers, "publish", lambda *_: None)
+    monkeypatch.setattr(slicers, "read_current", lambda *_: spark.createDataFrame([], "order_year int"))
+    monkeypatch.setattr(slicers, "selection_cube", lambda *_: None)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        slicers.slicer_selection_cube(spark, odd)
+        after_joins, _, _ = kept[0].executedPlan().toString().partition("SortMergeJoin")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in after_joins
+    scans = [line for line in kept[0].optimizedPlan().toString().splitlines() if "Relation [" in line and "order_purchase_timestamp" in line]
+    assert len(scans) == 1
