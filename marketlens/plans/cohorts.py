@@ -24,7 +24,7 @@ BEST_LABEL = "Best 3 cohorts"
 WORST_LABEL = "Worst 3 cohorts"
 
 
-def _active_months(t: Tables) -> DataFrame:
+def active_months(t: Tables) -> DataFrame:
     """Distinct (customer_unique_id, month index) of counted orders, with packed ids."""
     t = packed(t)
     months = counted_purchases(t).select("customer_id", month_index("purchase_ts").alias("_m"))
@@ -43,20 +43,24 @@ def month_text(idx) -> F.Column:
     return F.format_string("%04d-%02d", year.cast("int"), month.cast("int"))
 
 
-def customer_cohorts(t: Tables) -> DataFrame:
-    """customer_unique_id -> cohort_month ('yyyy-MM' of the first counted purchase). From packed tables, ids stay packed."""
+def customer_cohorts(t: Tables, active: DataFrame | None = None) -> DataFrame:
+    """customer_unique_id -> cohort_month ('yyyy-MM' of the first counted purchase). From packed tables, ids stay packed.
+
+    ``active`` gives the ``active_months`` when the caller has them.
+    """
     as_texts = (lambda df: df) if isinstance(t, PackedTables) else unpacked
-    t = packed(t)
-    months = counted_purchases(t).groupBy("customer_id").agg(F.min(month_index("purchase_ts")).alias("_m"))
-    first = with_buyer(months, t).groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
+    if active is None:
+        t = packed(t)
+        active = with_buyer(counted_purchases(t).groupBy("customer_id").agg(F.min(month_index("purchase_ts")).alias("_m")), t)
+    first = active.groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
     return as_texts(first.select("customer_unique_id", month_text(F.col("_c")).alias("cohort_month")))
 
 
-def _period_counts(t: Tables) -> DataFrame:
-    active = _active_months(t)
-    first = active.groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
-    joined = active.join(first, "customer_unique_id", "inner")
-    return joined.groupBy("_c", (F.col("_m") - F.col("_c")).alias("period_number")).agg(
+def _period_counts(t: Tables, active: DataFrame | None = None) -> DataFrame:
+    active = active_months(t) if active is None else active
+    first = F.min("_m").over(Window.partitionBy("customer_unique_id"))
+    known = active.where(F.col("customer_unique_id").isNotNull()).withColumn("_c", first)
+    return known.groupBy("_c", (F.col("_m") - F.col("_c")).alias("period_number")).agg(
         F.count(F.lit(1)).alias("customers")
     ).select(
         month_text(F.col("_c")).alias("cohort_month"),
@@ -71,18 +75,20 @@ def cohort_period_counts(spark: SparkSession, source: str | Tables) -> DataFrame
 
 
 def _with_sizes(counts: DataFrame) -> DataFrame:
-    sizes = counts.where(F.col("period_number") == 0).select(
-        "cohort_month", F.col("customers").alias("cohort_size")
-    )
-    return counts.join(sizes, "cohort_month", "inner")
+    size = F.max(F.when(F.col("period_number") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).where(F.col("cohort_size").isNotNull())
 
 
 def cohort_retention(
-    spark: SparkSession, source: str | Tables, min_cohort: str = "2017-01", max_period: int = 12
+    spark: SparkSession,
+    source: str | Tables,
+    min_cohort: str = "2017-01",
+    max_period: int = 12,
+    active: DataFrame | None = None,
 ) -> DataFrame:
     """Retention % per cohort (from ``min_cohort``) and period (up to ``max_period``)."""
     t = as_tables(spark, source)
-    counts = _period_counts(t).where(
+    counts = _period_counts(t, active).where(
         (F.col("cohort_month") >= min_cohort) & (F.col("period_number") <= max_period)
     )
     rates = _with_sizes(counts)
@@ -99,9 +105,13 @@ def cohort_retention_rates(spark: SparkSession, source: str | Tables) -> DataFra
     return cohort_retention(spark, source, "2017-01", 12)
 
 
-def avg_retention_rounded(spark: SparkSession, source: str | Tables, min_cohort: str = "2017-01") -> DataFrame:
-    """Mean of the rounded 1-, 3- and 6-month retention rates; null where absent."""
-    rates = cohort_retention(spark, source, min_cohort, 12)
+def avg_retention_rounded(
+    spark: SparkSession, source: str | Tables, min_cohort: str = "2017-01", active: DataFrame | None = None
+) -> DataFrame:
+    """Mean of the rounded 1-, 3- and 6-month retention rates; null where absent.
+
+    ``active`` gives the ``active_months`` when the caller has them."""
+    rates = cohort_retention(spark, source, min_cohort, 12, active)
     p = F.col("period_number")
     r = F.col("retention_rate_pct")
     return rates.agg(

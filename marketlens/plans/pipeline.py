@@ -21,7 +21,8 @@ from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructF
 from marketlens.functions.money import cents, pct_half_up
 from marketlens.functions.times import parse_time
 from marketlens.operators.joins import attach_row
-from marketlens.plans.cohorts import avg_retention_rounded, customer_cohorts
+from marketlens.operators.stored import stored
+from marketlens.plans.cohorts import active_months, avg_retention_rounded, customer_cohorts
 from marketlens.plans.dashboard import executive_kpis
 from marketlens.plans.flat import flat_table, lines_with_facts
 from marketlens.plans.rfm import SEGMENT_COLUMNS, rfm_segments
@@ -172,10 +173,14 @@ def load_passed(report: DataFrame) -> DataFrame:
     return report.agg(F.bool_and("passed").alias("passed"))
 
 
-def build_customer_cohorts(spark: SparkSession, source: str | Tables, root: str | None = None) -> DataFrame:
-    """Write the customer -> cohort month table and return it as written."""
+def build_customer_cohorts(
+    spark: SparkSession, source: str | Tables, root: str | None = None, active: DataFrame | None = None
+) -> DataFrame:
+    """Write the customer -> cohort month table and return it as written.
+
+    ``active`` gives the ``active_months`` when the caller has them."""
     base = outputs_of(spark, source, root)
-    df = customer_cohorts(as_tables(spark, source))
+    df = customer_cohorts(as_tables(spark, source), active)
     publish(df, base, COHORTS)
     return read_current(spark, base, COHORTS)
 
@@ -296,8 +301,8 @@ def build_flat_export(
     # Only the header line is read: no schema inference over the data.
     header = spark.read.options(**CSV_OPTIONS).csv(current(spark, base, FLAT_EXPORT_NAME)["path"]).columns
     checks = validate_export(export, header, min_rows)
-    publish(checks, base, "flat_export_checks", fmt="json", partitions=1)
-    failed = [r for r in checks.collect() if not r["passed"]]  # four rows
+    written = publish(checks, base, "flat_export_checks", fmt="json", partitions=1)
+    failed = [r for r in spark.read.schema(checks.schema).json(written).collect() if not r["passed"]]  # four rows
     hard = [r for r in failed if r["check"] != "row_count_minimum" or strict]
     if hard:
         raise ExportValidationError("; ".join(f"{r['check']}: {r['detail']}" for r in hard))
@@ -339,19 +344,23 @@ def summary_schema(spark: SparkSession, t: Tables) -> StructType:
 
 
 def summary_document(
-    spark: SparkSession, source: str | Tables, segments: DataFrame | None = None, flat: DataFrame | None = None
+    spark: SparkSession,
+    source: str | Tables,
+    segments: DataFrame | None = None,
+    flat: DataFrame | None = None,
+    active: DataFrame | None = None,
 ) -> DataFrame:
     """One nested row: raw row counts, rounded retention averages, segment counts,
     high-value revenue share and the executive KPIs of the flat table.
 
-    ``segments`` and ``flat`` are the written tables when the caller has them."""
+    ``segments`` and ``flat`` are the written tables and ``active`` the ``active_months`` when the caller has them."""
     t = as_tables(spark, source)
     segments = rfm_segments(spark, t) if segments is None else segments
     counts = None
     for name in RAW_SCHEMAS:
         one = t.raw(name).agg(F.count(F.lit(1)).alias(name))
         counts = one if counts is None else counts.unionByName(one, allowMissingColumns=True)
-    retention = avg_retention_rounded(spark, t)
+    retention = avg_retention_rounded(spark, t, active=active)
     total, high = F.sum(cents("monetary")), F.sum(F.when(F.col("is_high_value") == 1, cents("monetary")))
     hv = segments.agg(pct_half_up(F.coalesce(high, F.lit(0)), total, 1).alias("hv_pct"))
     kpis = executive_kpis(spark, t if flat is None else flat)
@@ -378,10 +387,11 @@ def kpi_summary_document(
     root: str | None = None,
     segments: DataFrame | None = None,
     flat: DataFrame | None = None,
+    active: DataFrame | None = None,
 ) -> DataFrame:
     """Write the nested summary document as JSON and return it as written."""
     base = outputs_of(spark, source, root)
-    doc = summary_document(spark, source, segments, flat)
+    doc = summary_document(spark, source, segments, flat, active)
     publish(doc, base, SUMMARY, fmt="json", partitions=1)
     return read_current(spark, base, SUMMARY, schema=doc.schema)
 
@@ -391,15 +401,16 @@ def refresh_all_outputs(spark: SparkSession, source: str | Tables, root: str | N
 
     Each step commits a new run of its output; an interrupted refresh leaves
     the previous runs current, and rerunning it commits complete new ones.
-    Cohorts, segments and flat rows are computed once; later steps read what was written.
+    Customers' active months, cohorts, segments and flat rows are computed once; later steps read what was written.
     """
     t = as_tables(spark, source)
     base = outputs_of(spark, source, root)
-    cohorts = build_customer_cohorts(spark, t, base)
+    active = stored(active_months(t))
+    cohorts = build_customer_cohorts(spark, t, base, active)
     segments = build_rfm_segments(spark, t, base)
     publish(top_high_value_from(segments), base, TOP50, partitions=1)
     export = build_flat_export(spark, t, base, flat=lines_with_facts(t, segments, cohorts))
-    kpi_summary_document(spark, t, base, segments, export)
+    kpi_summary_document(spark, t, base, segments, export, active)
     rows = []
     for name in (COHORTS, SEGMENTS, TOP50, FLAT_EXPORT_NAME):
         rows.append((name, int(current(spark, base, name)["row_count"])))

@@ -5,7 +5,9 @@ import math
 
 import pytest
 
+from marketlens.operators.stored import stored
 from marketlens.plans import cohorts
+from marketlens.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +61,30 @@ def test_best_and_worst_curves(spark, small, counts):
         assert set(part["cohort_month"]) == months
         want = counts[counts["cohort_month"].isin(months) & (counts["period_number"] <= 9)]
         assert len(part) == len(want)
+
+
+def scans(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation [" in line and "order_purchase_timestamp" in line for line in plan.splitlines())
+
+
+def test_purchases_are_read_once(spark, odd):
+    assert scans(cohorts.avg_retention_rounded(spark, odd)) == 1
+    assert scans(cohorts.cohort_count_matrix(spark, odd)) == 1
+
+
+def test_known_months_are_not_read_again(spark, odd):
+    t = Tables(spark, odd)
+    active = stored(cohorts.active_months(t))
+    found = cohorts.customer_cohorts(t, active)
+    assert scans(found) == scans(cohorts.avg_retention_rounded(spark, t, active=active)) == 0
+    assert set(found.collect()) == set(cohorts.customer_cohorts(t).collect())
+    assert cohorts.avg_retention_rounded(spark, t, active=active).first() == cohorts.avg_retention_rounded(spark, t).first()
+
+
+def test_months_without_customer_count_for_no_cohort(spark, odd):
+    """Months made up for the test: January to March 2017."""
+    january = 2017 * 12 + 1
+    active = spark.createDataFrame([(None, january), ("a", january), ("a", january + 1), ("b", january + 1), (None, january + 2)], "customer_unique_id string, _m int")
+    found = {tuple(row) for row in cohorts._period_counts(Tables(spark, odd), active).collect()}
+    assert found == {("2017-01", 0, 1), ("2017-01", 1, 1), ("2017-02", 0, 1)}
