@@ -1,8 +1,7 @@
 -- Customers in the top fifth by spend, with the category they spent most on; ties are kept.
 WITH spend AS (
-  SELECT customer_unique_id, SUM(item_revenue(price, freight_value)) AS total_spent
-  FROM buyer_lines
-  WHERE is_sale(order_status)
+  SELECT customer_unique_id, SUM(revenue) AS total_spent
+  FROM order_sales
   GROUP BY customer_unique_id
 ),
 -- The threshold stands at position floor(0.8 n) + 1. Customers are counted by whole amounts first, then by cents within one of them.

@@ -1,12 +1,6 @@
 -- Headline totals over valid orders; every line counts its order's value.
-WITH lines AS (
-  SELECT order_id, customer_unique_id, item_revenue(price, freight_value) AS revenue
-  FROM buyer_lines
-  WHERE is_sale(order_status)
-),
-orders AS (SELECT order_id, SUM(revenue) AS value FROM lines GROUP BY order_id)
-SELECT COUNT(DISTINCT order_id) AS total_orders,
+SELECT COUNT(*) AS total_orders,
        CAST(SUM(revenue) AS DOUBLE) AS total_revenue,
-       CAST(ROUND(AVG(value), 2) AS DOUBLE) AS avg_order_value,
+       CAST(ROUND(SUM(revenue * items) / SUM(items) FILTER (WHERE revenue IS NOT NULL), 2) AS DOUBLE) AS avg_order_value,
        COUNT(DISTINCT customer_unique_id) AS unique_customers
-FROM lines JOIN orders USING (order_id)
+FROM order_sales

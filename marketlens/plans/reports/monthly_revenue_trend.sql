@@ -1,7 +1,7 @@
 -- Orders and revenue per purchase month.
 SELECT date_format(read_time(order_purchase_timestamp), 'yyyy-MM') AS order_month,
-       COUNT(DISTINCT order_id) AS total_orders,
-       CAST(SUM(item_revenue(price, freight_value)) AS DOUBLE) AS monthly_revenue
-FROM buyer_lines
-WHERE is_sale(order_status) AND read_time(order_purchase_timestamp) IS NOT NULL
+       COUNT(*) AS total_orders,
+       CAST(SUM(revenue) AS DOUBLE) AS monthly_revenue
+FROM order_sales
+WHERE read_time(order_purchase_timestamp) IS NOT NULL
 GROUP BY order_month

@@ -1,8 +1,8 @@
 -- Monthly revenue and its running total.
 WITH months AS (
-  SELECT date_format(read_time(order_purchase_timestamp), 'yyyy-MM') AS month, SUM(item_revenue(price, freight_value)) AS revenue
-  FROM buyer_lines
-  WHERE is_sale(order_status) AND read_time(order_purchase_timestamp) IS NOT NULL
+  SELECT date_format(read_time(order_purchase_timestamp), 'yyyy-MM') AS month, SUM(revenue) AS revenue
+  FROM order_sales
+  WHERE read_time(order_purchase_timestamp) IS NOT NULL
   GROUP BY month
 )
 SELECT month, CAST(revenue AS DOUBLE) AS monthly_revenue,

@@ -1,17 +1,14 @@
 -- Customers with valid orders in both 2017 and 2018, and their value over all valid orders.
-WITH orders AS (
-  SELECT order_id, customer_unique_id, YEAR(read_time(order_purchase_timestamp)) AS year
+WITH retained AS (
+  SELECT customer_unique_id
   FROM buyer_orders
-  WHERE is_sale(order_status)
-),
-retained AS (
-  SELECT customer_unique_id FROM orders WHERE year = 2017
-  INTERSECT
-  SELECT customer_unique_id FROM orders WHERE year = 2018
+  WHERE is_sale(order_status) AND YEAR(read_time(order_purchase_timestamp)) IN (2017, 2018)
+  GROUP BY customer_unique_id
+  HAVING MIN(YEAR(read_time(order_purchase_timestamp))) < MAX(YEAR(read_time(order_purchase_timestamp)))
 ),
 totals AS (
-  SELECT customer_unique_id, SUM(item_revenue(price, freight_value)) AS spent, COUNT(DISTINCT order_id) AS orders
-  FROM orders JOIN retained USING (customer_unique_id) JOIN order_lines USING (order_id)
+  SELECT customer_unique_id, SUM(revenue) AS spent, COUNT(*) AS orders
+  FROM order_sales JOIN retained USING (customer_unique_id)
   GROUP BY customer_unique_id
 )
 SELECT COUNT(*) AS retained_customer_count, CAST(ROUND(AVG(spent), 2) AS DOUBLE) AS avg_lifetime_value,

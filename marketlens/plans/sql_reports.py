run_sql_reports: write each order's sales once and let the reports read those

Symptom: run_sql_reports shuffled 90 MB and read 1,361,014 rows for 40,000 purchases.
Evidence: Eight reports added up the same order lines again, some of them twice. Three joined the raw orders or lines anew, because the shared rows left out orders without a buyer.
Fix: The shared rows keep orders without a buyer, and a further view holds what each valid order came to. The reports read these; self-joins for totals and for the largest categories are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2174 -> 1772 s, shuffle 9.49 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.51 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 445 -> 201 MB; at 6 GB of input CPU 7744 -> 5926 s, shuffle 65.63 -> 43.31 GB, spill 0.00 -> 0.00 GB, read 31.01 -> 27.79 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1961 -> 1762 s, shuffle 9.28 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.43 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 445 -> 201 MB.

@@ -7,8 +7,9 @@ SQL text can also use the library's rules as functions, so that none is written
 * ``is_sale(status)``: whether an order counts as a sale;
 * ``macro_region(state)``: the macro-region of a buyer's state.
 
-Most reports look at orders with their buyer, and at the lines of these orders. Two further views name these
-joins, ``buyer_orders`` and ``buyer_lines``; for the standing reports they are written once and then read by all.
+Most reports look at orders with their buyer, at the lines of these orders, or at what each sale came to. Further views
+name these: ``buyer_orders``, ``buyer_lines`` and ``order_sales``, and ``all_orders`` and ``all_lines``, which keep orders
+whose buyer is missing. For the standing reports their rows are written once and then read by all.
 """
 
 from __future__ import annotations
@@ -55,9 +56,19 @@ FUNCTIONS = {
 
 # View -> its rows, from the tables or the views before it.
 SHARED_VIEWS = {
-    "buyer_orders": "SELECT order_id, order_status, order_purchase_timestamp, customer_unique_id, customer_state FROM purchases JOIN buyers USING (customer_id)",
-    "buyer_lines": "SELECT buyer_orders.*, product_id, seller_id, price, freight_value FROM buyer_orders JOIN order_lines USING (order_id)",
+    "all_orders": "SELECT order_id, order_status, order_purchase_timestamp, customer_unique_id, customer_state, buyers.customer_id IS NOT NULL AS has_buyer FROM purchases LEFT JOIN buyers USING (customer_id)",
+    "all_lines": "SELECT all_orders.*, product_id, seller_id, price, freight_value FROM all_orders JOIN order_lines USING (order_id)",
+    "buyer_orders": "SELECT * EXCEPT (has_buyer) FROM all_orders WHERE has_buyer",
+    "buyer_lines": "SELECT * EXCEPT (has_buyer) FROM all_lines WHERE has_buyer",
+    "order_sales": """
+        SELECT order_id, order_purchase_timestamp, customer_unique_id, customer_state, COUNT(*) AS items,
+               SUM(item_revenue(price, freight_value)) AS revenue, SUM(exact_money(price)) AS price, COUNT(price) AS priced_items
+        FROM buyer_lines
+        WHERE is_sale(order_status)
+        GROUP BY order_id, order_purchase_timestamp, customer_unique_id, customer_state""",
 }
+# Those whose rows are written for the standing reports; the others only filter them.
+WRITTEN_VIEWS = {"all_orders", "all_lines", "order_sales"}
 
 
 def create_functions(spark: SparkSession) -> None:
@@ -82,8 +93,11 @@ def create_views(spark: SparkSession, source: str | Tables) -> None:
 def write_shared_views(spark: SparkSession, root: str) -> None:
     """Write the rows of the shared joins and let their views read what was written."""
     for name, text in SHARED_VIEWS.items():
-        publish(spark.sql(text), root, name)
-        read_current(spark, root, name).createOrReplaceTempView(name)
+        rows = spark.sql(text)
+        if name in WRITTEN_VIEWS:
+            publish(rows, root, name)
+            rows = read_current(spark, root, name)
+        rows.createOrReplaceTempView(name)
 
 
 def run_sql_reports(

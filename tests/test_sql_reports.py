@@ -45,3 +45,24 @@ def test_standing_reports_share_their_joins(spark, odd, scratch, monkeypatch):
     run_sql_reports(spark, odd, root=f"{scratch}/shared-joins")
     files = spark.sql(text).inputFiles()
     assert files and all("/shared-joins/" in file for file in files)
+
+
+def test_standing_reports_leave_orders_and_lines_unread(spark, odd, scratch):
+    """They read what was written of the shared views instead."""
+    create_views(spark, odd)
+    sql_reports.write_shared_views(spark, f"{scratch}/shared-rows")
+    for name, text in standing_reports().items():
+        files = spark.sql(text).inputFiles()
+        assert not [file for file in files if "purchases.parquet" in file or "order_lines.parquet" in file], name
+
+
+def test_sales_without_prices(spark, odd):
+    """Sales made up for the test: one order has no price at all, another lacks one."""
+    create_views(spark, odd)
+    rows = [("a", "x", 10.0), ("a", "x", None), ("b", "y", None), ("c", "y", 5.0), ("c", "y", 5.0), ("c", "y", 6.0)]
+    lines = spark.createDataFrame(rows, "order_id string, customer_unique_id string, price double")
+    lines.selectExpr("*", "0D AS freight_value", "'SP' AS customer_state", "'delivered' AS order_status", "'2017-01-01 00:00:00' AS order_purchase_timestamp").createOrReplaceTempView("buyer_lines")
+    spark.sql(sql_reports.SHARED_VIEWS["order_sales"]).createOrReplaceTempView("order_sales")
+    texts = standing_reports()
+    assert tuple(spark.sql(texts["kpi_overview"]).first()) == (3, 26.0, 13.6, 2)
+    assert tuple(spark.sql(texts["revenue_by_macro_region"]).first())[1:] == (3, 2, 26.0, 6.5)
